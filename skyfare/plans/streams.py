@@ -16,7 +16,7 @@ from skyfare.functions.offers import OFFER_FIELDS, ROUTE, parse_date
 from skyfare.operators import advice, history, model, publish
 from skyfare.session import run_dir
 from skyfare.sources.tables import read_table, stream_table
-from skyfare.sources.training_csv import TRAINING_SCHEMA, write_training_csv
+from skyfare.sources.training_csv import TRAINING_SCHEMA, csv_read_options, write_training_csv
 from skyfare.streaming import aggregates, landing, pages
 from skyfare.streaming import advice as advice_stream
 from skyfare.streaming.sinks import read_batches, read_upserts, run_until_caught_up
@@ -121,8 +121,7 @@ def stream_route_model_sums(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "model_sums")
     write_training_csv(history.build_training_set_from_history(read_table(spark, folder, "fare_offers")),
                        f"{out}/training")
-    rows = (spark.readStream.schema(TRAINING_SCHEMA).option("header", "true").option("escape", '"')
-            .csv(f"{out}/training"))
+    rows = spark.readStream.schema(TRAINING_SCHEMA).options(**csv_read_options()).csv(f"{out}/training")
     aggregates.run_upserts(aggregates.route_model_sums(rows), f"{out}/sums", f"{out}/checkpoint")
     sums = read_upserts(spark, f"{out}/sums", ROUTE)
     return model.solve_normal_equations(sums).select(*ROUTE, "b_price", "b_lag", "n")
