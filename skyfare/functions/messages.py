@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyfare.functions.offers import CAPTURE_TIME_FORMAT
+from skyfare.functions.offers import parse_capture_time
 
 # Topic naming: prefix, then origin and destination codes, then the payload kind.
 DEFAULT_TOPIC_PREFIX = "live-"
@@ -63,7 +63,7 @@ def key_capture_text(tokens: Column) -> Column:
 
 def key_capture_time(tokens: Column) -> Column:
     """Capture time of a key as a local timestamp without zone, null if it does not parse."""
-    return F.try_to_timestamp(key_capture_text(tokens), F.lit(CAPTURE_TIME_FORMAT)).cast("timestamp_ntz")
+    return parse_capture_time(key_capture_text(tokens))
 
 
 def offer_key_text(key_bytes: Column | str = "key") -> Column:

@@ -44,14 +44,21 @@ CAPTURE_TIME_FORMAT = "yyyy-MM-dd,HH:mm:ss"
 # A price is a '.'-decimal number; comma decimals, 'NaN' and empty text are not.
 PRICE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
+# White space removed by ``strip``: space, tab, newline, vertical tab, form feed, return.
+WHITESPACE = " \t\n\x0b\x0c\r"
+
+# Shapes of an ISO date and of a capture time; a cast then rejects impossible values.
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+CAPTURE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2},[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing white space (``trim`` keeps tabs and newlines)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (plain ``trim`` keeps tabs and newlines)."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def valid_price(c: Column | str = "price") -> Column:
@@ -61,13 +68,27 @@ def valid_price(c: Column | str = "price") -> Column:
 
 
 def parse_date(c: Column | str, fmt: str = DATE_FORMAT) -> Column:
-    """Parse a date, null when the text is not a real date in ``fmt``."""
-    return F.try_to_date(_col(c), fmt)
+    """Parse a date, null when the text is not a real date in ``fmt``.
+
+    The ISO format is checked by shape and cast, which is much cheaper per row
+    than a formatter; other formats use ``try_to_date``.
+    """
+    c = _col(c)
+    if fmt == DATE_FORMAT:
+        return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
+    return F.try_to_date(c, fmt)
+
+
+def parse_capture_time(c: Column | str) -> Column:
+    """``yyyy-MM-dd,HH:mm:ss`` as a local wall-clock timestamp without zone; null otherwise."""
+    c = _col(c)
+    return F.when(c.rlike(CAPTURE_TIME_PATTERN),
+                  F.regexp_replace(c, ",", " ").try_cast("timestamp_ntz"))
 
 
 def capture_time(c: Column | str = "extraction_date_time") -> Column:
     """The trimmed capture text read as a local wall-clock timestamp (no zone)."""
-    return F.try_to_timestamp(strip(c), F.lit(CAPTURE_TIME_FORMAT)).cast("timestamp_ntz")
+    return parse_capture_time(strip(c))
 
 
 def _hour(c: Column | str) -> Column:

@@ -217,7 +217,14 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     Arrow batches inside tasks; nothing else leaves the JVM.
     """
     ship_package(pages.sparkSession)
-    return pages.select(*CONTEXT_COLUMNS, "html").mapInPandas(_extract_batches, EXTRACTED_SCHEMA)
+    pages = pages.select(*CONTEXT_COLUMNS, "html")
+    if not pages.isStreaming:
+        # Parsing costs far more than moving a page, so a source with fewer
+        # splits than the cluster has cores is spread over all of them.
+        cores = pages.sparkSession.sparkContext.defaultParallelism
+        if pages.rdd.getNumPartitions() < cores:
+            pages = pages.repartition(cores)
+    return pages.mapInPandas(_extract_batches, EXTRACTED_SCHEMA)
 
 
 def offers_of(extracted: DataFrame) -> DataFrame:

@@ -98,27 +98,35 @@ BAD_JSON = "bad_json"
 MISSING_FIELD = "missing_field"
 
 
-def _field_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
-
-
 def parsed_offer_values(messages: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFrame:
     """Messages with their value parsed: the nine fields (and extras) as text, plus
     ``reason``, the first rule the message fails to land: 'null_value', 'bad_json'
-    (not a JSON object) or 'missing_field' (a field absent or not a string)."""
-    text = utf8_text("value")
-    v = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    (not a JSON object) or 'missing_field' (a field absent or not a string).
+
+    The value is parsed once into a VARIANT column and every field is read from
+    that column, so no row is parsed twice.
+    """
+    names = (*OFFER_FIELDS, *extra_fields)
+    parsed = messages.select("*", utf8_text("value").alias("raw_value")).withColumn(
+        "_v", F.try_parse_json("raw_value"))
+    # The parsed record is produced by a one-row generator: a later filter on
+    # its fields cannot be pushed below it, so the value is parsed only here.
+    record = F.struct(
+        F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)).alias("is_object"),
+        *[F.schema_of_variant(F.variant_get("_v", f"$.{n}", "variant")).alias(f"_t_{n}") for n in names],
+        *[F.variant_get("_v", f"$.{n}", "string").alias(f"_s_{n}") for n in names])
+    typed = parsed.select(*messages.columns, "raw_value", F.inline(F.array(record)))
+    is_string = {n: F.coalesce(F.col(f"_t_{n}") == F.lit("STRING"), F.lit(False)) for n in names}
     all_strings = F.lit(True)
-    for name in OFFER_FIELDS:
-        all_strings = all_strings & F.coalesce(_field_type(v, name) == F.lit("STRING"), F.lit(False))
+    for n in OFFER_FIELDS:
+        all_strings = all_strings & is_string[n]
     reason = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
-              .when(~is_object, F.lit(BAD_JSON))
+              .when(~F.col("is_object"), F.lit(BAD_JSON))
               .when(~all_strings, F.lit(MISSING_FIELD)))
-    fields = [F.when(is_object & (_field_type(v, n) == F.lit("STRING")), F.variant_get(v, f"$.{n}", "string")).alias(n)
-              for n in (*OFFER_FIELDS, *extra_fields)]
-    return messages.select("*", text.alias("raw_value"), is_object.alias("is_object"), *fields,
-                           reason.alias("reason"))
+    return typed.select(
+        *messages.columns, "raw_value", "is_object",
+        *[F.when(F.col("is_object") & is_string[n], F.col(f"_s_{n}")).alias(n) for n in names],
+        reason.alias("reason"))
 
 
 def read_evolved_offers(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfare.functions.messages import key_tokens, offer_key_text, utf8_text
-from skyfare.functions.offers import ROUTE, duration_hours, eligible, strip, valid_price
+from skyfare.functions.offers import ROUTE, duration_hours, eligible, parse_date, strip, valid_price
 from skyfare.sources.bus import landable_offers
 from skyfare.streaming.sinks import run_until_caught_up, upsert_sink
 
@@ -70,7 +70,7 @@ def distinct_snapshots_sketch(messages: DataFrame, rsd: float = 0.01) -> DataFra
     tokens = key_tokens(text)
     return (messages.select("topic", text.alias("k"), tokens.alias("t"))
             .filter(F.size("t") == 3)
-            .groupBy("topic", F.try_to_date(F.get("t", 1), "yyyy-MM-dd").alias("capture_date"))
+            .groupBy("topic", parse_date(F.get("t", 1)).alias("capture_date"))
             .agg(F.approx_count_distinct("k", rsd).alias("snapshots")))
 
 
