@@ -283,6 +283,17 @@ SQL["backtest_advice"] = (
     "o.current_price END AS correct FROM ok o LEFT JOIN later l ON o.request_id = l.request_id "
     "WHERE o.fd <= DATE '2026-05-31'")
 
+SQL["advice_accuracy_by_lag"] = (
+    "WITH " + _ADVICE + ", ok AS (SELECT *, " + _REQ_DATE + " AS fd FROM advice WHERE status = 'ok'), "
+    "later AS (SELECT o.request_id, min(s.cheapest_fare) AS later_min FROM ok o JOIN snaps s ON "
+    "o.origin = s.origin AND o.destination = s.destination AND o.fd = s.flight_date AND s.snapshot_time > "
+    "o.requested_at GROUP BY o.request_id), bt AS (SELECT o.origin, o.destination, o.lag, o.code, "
+    "CASE WHEN o.code = 0 THEN l.later_min < o.current_price ELSE l.later_min IS NULL OR l.later_min >= "
+    "o.current_price END AS correct FROM ok o LEFT JOIN later l ON o.request_id = l.request_id "
+    "WHERE o.fd <= DATE '2026-05-31') SELECT origin, destination, lag, count(*) AS requests, "
+    "count_if(code = 0) AS waits, avg(CAST(correct AS DOUBLE)) AS accuracy FROM bt WHERE correct IS NOT NULL "
+    "GROUP BY origin, destination, lag")
+
 SQL["request_volume_by_route"] = (
     "SELECT CAST(requested_at AS DATE) AS request_date, origin, destination, count(*) AS requests, "
     "count(DISTINCT flight_date) AS flight_dates FROM advice_requests GROUP BY ALL")
