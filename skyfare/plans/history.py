@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyfare.operators import fares, history
 from skyfare.session import run_dir
 from skyfare.sources.tables import read_table
-from skyfare.sources.training_csv import write_training_csv
+from skyfare.sources.training_csv import read_training_csv, write_training_csv
 
 OFFERS = "fare_offers"
 
@@ -44,10 +44,9 @@ def build_training_set_from_history(spark: SparkSession, folder: str) -> DataFra
     """
     offers = _offers(spark, folder)
     out = run_dir(spark, "training_set")
-    rows = history.build_training_set_from_history(offers)
-    write_training_csv(rows, f"{out}/training")
+    write_training_csv(history.build_training_set_from_history(offers), f"{out}/training")
     history.offer_rejects(offers).write.mode("overwrite").parquet(f"{out}/rejects")
-    return rows
+    return read_training_csv(spark, f"{out}/training")
 
 
 def dedupe_offer_history(spark: SparkSession, folder: str) -> DataFrame:

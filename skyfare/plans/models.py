@@ -129,11 +129,21 @@ _STORE_WITH_TEST = _store_with_test()
 
 
 def read_delimited_offers(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed offers from the '<#>' text export; rejected lines go to a rejects output."""
+    """Typed offers from the '<#>' text export; rejected lines go to a rejects output.
+
+    Lines are parsed once and stored partitioned by outcome; accepted rows and
+    rejects are then read back with partition pruning.
+    """
     lines = read_table(spark, folder, "offer_lines")
     out = run_dir(spark, "delimited")
-    exports.delimited_rejects(lines).write.mode("overwrite").parquet(f"{out}/rejects")
-    return exports.read_delimited_offers(lines).select(*ROUTE, *history.OFFER_COLUMNS[2:])
+    parsed = exports.parse_delimited(lines).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
+    parsed.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/parsed")
+    stored = spark.read.parquet(f"{out}/parsed")
+    (stored.filter(F.col("outcome") == "rejected")
+     .select(*ROUTE, "flight_date", "extraction_date_time", F.col("price_text").alias("price"), "reason")
+     .write.mode("overwrite").parquet(f"{out}/rejects"))
+    return stored.filter(F.col("outcome") == "accepted").select(*ROUTE, *history.OFFER_COLUMNS[2:])
 
 
 def count_offers(spark: SparkSession, folder: str) -> DataFrame:
