@@ -42,11 +42,18 @@ def _fare(price: str = "price") -> F.Column:
     return F.when(F.col("eligible"), F.col(price))
 
 
-def cheapest_fare_by_snapshot(offers: DataFrame) -> DataFrame:
-    """One row per snapshot: its offer count and cheapest eligible fare (null when none)."""
+def cheapest_fare_by_snapshot(offers: DataFrame, default: float | None = None) -> DataFrame:
+    """One row per snapshot: its offer count and cheapest eligible fare.
+
+    A snapshot without an eligible offer has a null fare, or ``default`` when
+    given (a sentinel such as 999999 for consumers that expect a number).
+    """
+    cheapest = F.min(_fare())
+    if default is not None:
+        cheapest = F.coalesce(cheapest, F.lit(float(default)))
     return (_priced(offers)
             .groupBy(*SNAPSHOT_KEY)
-            .agg(F.count(F.lit(1)).alias("offers"), F.min(_fare()).alias("cheapest_fare"))
+            .agg(F.count(F.lit(1)).alias("offers"), cheapest.alias("cheapest_fare"))
             .select(*ROUTE, parse_date("flight_date").alias("flight_date"),
                     "extraction_date_time", "offers", "cheapest_fare"))
 

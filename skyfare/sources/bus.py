@@ -31,6 +31,24 @@ KAFKA_EARLIEST = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
 BAD_KEY = "bad_key"
 
 
+def read_topic_stream(spark, servers: str, topics: str, pattern: bool = False, **options: str) -> DataFrame:
+    """A message topic as a stream from the broker, from its first retained offset.
+
+    ``topics`` is a comma-separated list, or a regular expression with
+    ``pattern=True`` (one topic per route, such as ``live-.*-htm``). Needs the
+    Spark Kafka connector on the classpath.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribePattern" if pattern else "subscribe", topics))
+    return reader.options(**{**KAFKA_EARLIEST, **options}).load()
+
+
+def write_topic(messages: DataFrame, servers: str, **options: str) -> None:
+    """Send ``topic, key, value`` records to the broker (at-least-once)."""
+    (messages.select("topic", "key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).options(**options).save())
+
+
 def read_raw_pages(messages: DataFrame) -> DataFrame:
     """One row per raw page message with route, flight date, capture text and page.
 

@@ -126,3 +126,19 @@ def test_current_fare_keeps_every_request(spark, medium):
     req = read_table(spark, medium, "advice_requests")
     got = advice.attach_current_fare(req, read_table(spark, medium, "fare_offers"))
     assert got.count() == req.count() and got.select("request_id").distinct().count() == req.count()
+
+
+def test_stale_search_counts_as_no_fare_with_max_age(spark):
+    asked = dt.datetime(2026, 3, 5, 12)
+    offers = spark.createDataFrame([_offer("2026-03-10", "2026-03-02,08:00:00", "100")], OFFER_SCHEMA)
+    req = spark.createDataFrame([(1, "MAD", "LCG", "2026-03-10", asked)], REQ_SCHEMA)
+    assert advice.advise_requests(req, offers, _models(spark)).collect()[0]["status"] == "ok"
+    assert advice.advise_requests(req, offers, _models(spark), max_age="2 days").collect()[0]["status"] == "no_fare"
+    assert advice.advise_requests(req, offers, _models(spark), max_age="4 days").collect()[0]["status"] == "ok"
+
+
+def test_sentinel_default_for_snapshots_without_fare(spark):
+    from skyfare.operators import fares
+    offers = spark.createDataFrame([_offer("2026-03-10", "2026-03-02,08:00:00", "100", airline="Renfe")], OFFER_SCHEMA)
+    assert fares.cheapest_fare_by_snapshot(offers).collect()[0]["cheapest_fare"] is None
+    assert fares.cheapest_fare_by_snapshot(offers, default=999999).collect()[0]["cheapest_fare"] == 999999.0
