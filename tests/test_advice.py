@@ -84,11 +84,11 @@ def test_advice_bodies(spark):
     assert bodies[2] == {"message": "unsupported_route"}
 
 
-def _brute(lefts, rights, after):
+def _brute(lefts, rights, after, strict=False):
     out = {}
     for lid, key, t in lefts:
         hits = [(rt, v) for rk, rt, v in rights if key is not None and rk == key and t is not None and rt is not None
-                and ((rt > t) if after else (rt <= t))]
+                and ((rt > t) if after else ((rt < t) if strict else (rt <= t)))]
         if after:
             vals = [v for _, v in hits if v is not None]
             out[lid] = min(vals) if vals else None
@@ -119,6 +119,11 @@ def test_time_lookups_match_brute_force(spark):
     assert all(v is None for k, v in want_latest.items() if k not in latest)
     assert {k: v for k, v in later.items()} == {k: v for k, v in want_later.items() if k in later}
     assert all(v is None for k, v in want_later.items() if k not in later)
+    before = {r["id"]: r["out"] for r in latest_at_or_before(L, R, "id", ["k"], "t", "rt", F.col("v"), "out",
+                                                             strict=True).collect()}
+    want_before = _brute(lefts, uniq, after=False, strict=True)
+    assert before == {k: v for k, v in want_before.items() if k in before}
+    assert all(v is None for k, v in want_before.items() if k not in before)
 
 
 def test_current_fare_keeps_every_request(spark, medium):
