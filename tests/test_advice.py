@@ -108,7 +108,11 @@ def test_time_lookups_match_brute_force(spark):
         if (k, t) not in seen:
             seen.add((k, t))
             uniq.append((k, t, v))
+    # A latest row whose value is null must win over older rows with values.
+    uniq.append(("B", base + dt.timedelta(hours=200), None))
+    uniq.append(("B", base + dt.timedelta(hours=199), 42))
     lefts = [(i, rng.choice(["A", "B", "C", None]), rng.choice(times + [None])) for i in range(120)]
+    lefts.append((500, "B", base + dt.timedelta(hours=201)))
     L = spark.createDataFrame(lefts, "id long, k string, t timestamp_ntz")
     R = spark.createDataFrame(uniq, "k string, rt timestamp_ntz, v int")
     latest = {r["id"]: r["out"] for r in latest_at_or_before(L, R, "id", ["k"], "t", "rt", F.col("v"), "out").collect()}
