@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfare.functions.offers import ROUTE
@@ -203,3 +203,70 @@ def model_summary(rows: DataFrame) -> DataFrame:
                        "r2", "adj_r2", "f_stat", "loglik", "aic", "bic", "skew", "kurtosis", "cond", "d")
     return pre.mapInPandas(_p_values, schema).select(*SUMMARY_COLUMNS)
 
+
+
+# Residuals are ordered by a seeded hash of the row; the hash range is cut into
+# 2**10 ordered buckets so consecutive pairs are found without sorting a whole route.
+_ORDER_BUCKET_SHIFT = 54
+
+
+def _omnibus_z(n: Column, skew: Column, kurt: Column) -> tuple[Column, Column]:
+    """Normal scores of the skewness (D'Agostino) and kurtosis (Anscombe-Glynn) tests."""
+    y = skew * F.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
+    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w2 = F.sqrt(2 * (beta2 - 1)) - 1
+    delta = 1 / F.sqrt(0.5 * F.ln(w2))
+    alpha = F.sqrt(2.0 / (w2 - 1))
+    y = F.when(y == 0, F.lit(1.0)).otherwise(y)
+    z_skew = delta * F.ln(y / alpha + F.sqrt((y / alpha) * (y / alpha) + 1))
+    mean = 3.0 * (n - 1) / (n + 1)
+    var = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
+    x = (kurt - mean) / F.sqrt(var)
+    root_beta1 = (6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
+                  * F.sqrt((6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3))))
+    a = 6.0 + 8.0 / root_beta1 * (2.0 / root_beta1 + F.sqrt(1 + 4.0 / (root_beta1 * root_beta1)))
+    denom = 1 + x * F.sqrt(2 / (a - 4.0))
+    term2 = F.signum(denom) * F.pow((1 - 2.0 / a) / F.abs(denom), F.lit(1 / 3.0))
+    z_kurt = ((1 - 2 / (9.0 * a)) - term2) / F.sqrt(2 / (9.0 * a))
+    return z_skew, z_kurt
+
+
+def residual_diagnostics(rows: DataFrame, seed: int = 0) -> DataFrame:
+    """Normality and autocorrelation diagnostics of every route model's residuals.
+
+    Jarque-Bera and the D'Agostino-Pearson omnibus test (each with its p-value
+    from the chi-squared law with two degrees of freedom), and Durbin-Watson
+    over the residuals ordered by a seeded hash of each row. Routes with fewer
+    than 8 rows get null normality tests. Everything is a native aggregate or a
+    window over one hash bucket, so no route is sorted in a single task.
+    """
+    coef = fit_route_models(rows).select(*ROUTE, "b_price", "b_lag")
+    order = F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns])
+    resid = (rows.join(coef, ROUTE, "inner")
+             .select(*ROUTE, (F.col("min_price") - prediction()).alias("e"), order.alias("h"))
+             .withColumn("bucket", F.shiftright("h", _ORDER_BUCKET_SHIFT)))
+    w_in = Window.partitionBy(*ROUTE, "bucket").orderBy("h")
+    within = (resid.withColumn("d", F.col("e") - F.lag("e").over(w_in))
+              .groupBy(*ROUTE, "bucket")
+              .agg(F.sum(F.col("d") * F.col("d")).alias("inner"),
+                   F.min_by("e", "h").alias("first_e"), F.max_by("e", "h").alias("last_e")))
+    w_b = Window.partitionBy(*ROUTE).orderBy("bucket")
+    steps = (within.withColumn("edge", F.col("first_e") - F.lag("last_e").over(w_b))
+             .groupBy(*ROUTE)
+             .agg((F.coalesce(F.sum("inner"), F.lit(0.0))
+                   + F.coalesce(F.sum(F.col("edge") * F.col("edge")), F.lit(0.0))).alias("diff_sq")))
+    moments = resid.groupBy(*ROUTE).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("e") * F.col("e")).alias("sse"),
+        F.skewness("e").alias("skew"), (F.kurtosis("e") + F.lit(3.0)).alias("kurtosis"))
+    n = F.col("n").cast("double")
+    jb = n / 6 * (F.col("skew") * F.col("skew") + (F.col("kurtosis") - 3) * (F.col("kurtosis") - 3) / 4)
+    z_skew, z_kurt = _omnibus_z(n, F.col("skew"), F.col("kurtosis"))
+    omnibus = z_skew * z_skew + z_kurt * z_kurt
+    enough = F.col("n") >= F.lit(8)
+    return (moments.join(steps, ROUTE, "inner")
+            .select(*ROUTE, "n",
+                    F.when(enough, jb).alias("jarque_bera"),
+                    F.when(enough, F.exp(-jb / 2)).alias("jarque_bera_p"),
+                    F.when(enough, omnibus).alias("omnibus"),
+                    F.when(enough, F.exp(-omnibus / 2)).alias("omnibus_p"),
+                    F.try_divide(F.col("diff_sq"), F.col("sse")).alias("durbin_watson")))

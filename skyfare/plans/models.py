@@ -56,6 +56,11 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
     return model.model_summary(_training_rows(spark, folder))
 
 
+def residual_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Jarque-Bera, omnibus and Durbin-Watson diagnostics of every route model's residuals."""
+    return model.residual_diagnostics(_training_rows(spark, folder))
+
+
 def load_route_models(spark: SparkSession, folder: str) -> DataFrame:
     """The current model of every route in the model store."""
     return model.current_models(read_table(spark, folder, "route_models"))

@@ -122,3 +122,50 @@ def test_current_model_is_newest_and_repeats_count_once(spark):
                                      "trained_at timestamp_ntz")
     cur = {(r["origin"], r["destination"]): r["b_price"] for r in model.current_models(df).collect()}
     assert cur == {("MAD", "LCG"): 0.2, ("LCG", "MAD"): 0.3}
+
+
+def _omnibus_reference(e):
+    """D'Agostino-Pearson K^2 written out with NumPy, as published."""
+    n = len(e)
+    m = e - e.mean()
+    b1 = (m ** 3).mean() / (m ** 2).mean() ** 1.5
+    b2 = (m ** 4).mean() / (m ** 2).mean() ** 2
+    y = b1 * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
+    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
+    w2 = -1 + math.sqrt(2 * (beta2 - 1))
+    delta = 1 / math.sqrt(0.5 * math.log(w2))
+    alpha = math.sqrt(2.0 / (w2 - 1))
+    zs = delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1))
+    e_ = 3.0 * (n - 1) / (n + 1)
+    var = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
+    x = (b2 - e_) / math.sqrt(var)
+    sb1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6.0 + 8.0 / sb1 * (2.0 / sb1 + math.sqrt(1 + 4.0 / sb1 ** 2))
+    denom = 1 + x * math.sqrt(2 / (a - 4.0))
+    t2 = math.copysign(1, denom) * ((1 - 2.0 / a) / abs(denom)) ** (1 / 3.0)
+    zk = (1 - 2 / (9.0 * a) - t2) / math.sqrt(2 / (9.0 * a))
+    return zs * zs + zk * zk, b1, b2
+
+
+def test_residual_diagnostics_match_numpy(spark):
+    rng = np.random.default_rng(5)
+    n = 2000
+    price = rng.uniform(40, 300, n)
+    lag = rng.integers(0, 40, n)
+    y = 0.6 * price + 2.0 * lag + rng.standard_t(5, n) * 10
+    df = spark.createDataFrame([("MAD", "LCG", float(p), int(l), float(v)) for p, l, v in zip(price, lag, y)],
+                               ROWS_SCHEMA)
+    d = model.residual_diagnostics(df).collect()[0]
+    from pyspark.sql import functions as F
+    order = [r["h"] for r in df.select(F.xxhash64(F.lit(0), *[F.col(c) for c in df.columns]).alias("h")).collect()]
+    x = np.column_stack([price, lag.astype(float)])
+    coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+    e = y - x @ coef
+    ordered = e[np.argsort(np.array(order), kind="stable")]
+    dw = float(np.sum(np.diff(ordered) ** 2) / np.sum(e ** 2))
+    k2, s, k = _omnibus_reference(e)
+    jb = n / 6 * (s * s + (k - 3) ** 2 / 4)
+    assert d["durbin_watson"] == pytest.approx(dw, rel=1e-9)
+    assert d["jarque_bera"] == pytest.approx(jb, rel=1e-6)
+    assert d["omnibus"] == pytest.approx(k2, rel=1e-6)
+    assert d["omnibus_p"] == pytest.approx(math.exp(-k2 / 2), rel=1e-6)
