@@ -136,3 +136,36 @@ def test_archive_hours_and_restart(spark, tmp_path):
     autumn = back.filter(F.col("message_key") == "2020-10-27,2020-10-25").select("hour").collect()
     assert sorted(r["hour"] for r in autumn) == [2, 2]
     assert back.filter(F.col("html").isNull()).count() == 1
+
+
+def test_ingest_offers_and_raw_modes_restart_cleanly(spark, small, tmp_path):
+    out = str(tmp_path)
+    for _ in range(2):
+        pages.ingest_captured_pages(stream_table(spark, small, "page_captures"), f"{out}/offers", f"{out}/rej",
+                                    f"{out}/ck")
+    from skyfare.operators import publish
+    offers = publish.decode_offer_messages(read_batches(spark, f"{out}/offers"))
+    from skyfare.operators import extract
+    raw = bus.read_raw_pages(read_table(spark, small, "page_captures")).filter(F.col("error").isNull())
+    expected = extract.offers_of(extract.extract_pages(raw))
+    assert offers.count() == expected.count()
+    assert offers.filter(F.col("message_key") != F.concat("flight_date", F.lit(","), "extraction_date_time")).count() == 0
+    pages.ingest_captured_pages(stream_table(spark, small, "page_captures"), f"{out}/raw", f"{out}/rej2",
+                                f"{out}/ck2", mode=pages.MODE_RAW)
+    raw_topic = publish.decode_raw_messages(read_batches(spark, f"{out}/raw"))
+    assert raw_topic.count() == bus.captured_pages(read_table(spark, small, "page_captures")).count()
+    assert raw_topic.filter(~F.col("topic").endswith("-htm")).count() == 0
+
+
+def test_catalog_table_sees_partitions_after_each_landing(spark, small, tmp_path):
+    import uuid
+    out = str(tmp_path)
+    name = f"offers_{uuid.uuid4().hex[:8]}"
+    landing.create_offer_table(spark, name, f"{out}/t")
+    assert spark.table(name).count() == 0
+    landing.land_offers(stream_table(spark, small, "offer_messages"), f"{out}/t", f"{out}/q", f"{out}/ck",
+                        after=landing.refresh_offer_table(spark, name))
+    landed = bus.landable_offers(read_table(spark, small, "offer_messages")).count()
+    assert spark.table(name).count() == landed
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == spark.table(name).select(
+        "origin", "destination", "flight_date").distinct().count()
