@@ -23,9 +23,14 @@ def _training_rows(spark: SparkSession, folder: str) -> DataFrame:
     return history.build_training_set_from_history(read_table(spark, folder, "fare_offers"))
 
 
+def _fitted(spark: SparkSession, folder: str) -> DataFrame:
+    """Models over all training rows, fitted from the unlabelled rows in one scan."""
+    return model.fit_route_models_unlabelled(history.training_candidates(read_table(spark, folder, "fare_offers")))
+
+
 def fit_route_models(spark: SparkSession, folder: str) -> DataFrame:
     """One least-squares model per route over all training rows."""
-    return model.fit_route_models(_training_rows(spark, folder))
+    return _fitted(spark, folder)
 
 
 def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +84,7 @@ def save_route_models(spark: SparkSession, folder: str) -> DataFrame:
     """
     store = f"{run_dir(spark, 'model_store')}/models"
     create_model_store(read_table(spark, folder, "route_models"), store)
-    fitted = model.fit_route_models(_training_rows(spark, folder)).withColumn("trained_at", F.lit(RUN_TIME))
+    fitted = _fitted(spark, folder).withColumn("trained_at", F.lit(RUN_TIME))
     save_store(fitted.select(*STORE_COLUMNS), store)
     return load_store(spark, store).select(*STORE_COLUMNS)
 

@@ -169,3 +169,16 @@ def test_residual_diagnostics_match_numpy(spark):
     assert d["jarque_bera"] == pytest.approx(jb, rel=1e-6)
     assert d["omnibus"] == pytest.approx(k2, rel=1e-6)
     assert d["omnibus_p"] == pytest.approx(math.exp(-k2 / 2), rel=1e-6)
+
+
+def test_join_free_fit_equals_labelled_fit(spark, medium):
+    from skyfare.operators.history import build_training_set_from_history, training_candidates
+    from skyfare.sources.tables import read_table
+    offers = read_table(spark, medium, "fare_offers")
+    a = {(r["origin"], r["destination"]): r for r in model.fit_route_models(build_training_set_from_history(offers)).collect()}
+    b = {(r["origin"], r["destination"]): r for r in model.fit_route_models_unlabelled(training_candidates(offers)).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert b[k]["n"] == a[k]["n"]
+        assert b[k]["b_price"] == pytest.approx(a[k]["b_price"], rel=1e-9)
+        assert b[k]["b_lag"] == pytest.approx(a[k]["b_lag"], rel=1e-8, abs=1e-12)
