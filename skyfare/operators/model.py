@@ -26,14 +26,23 @@ MODEL_COLUMNS = [*ROUTE, "b_price", "b_lag", "n", "trained_at"]
 COLLINEAR_TOLERANCE = 1e-12
 
 
-def _sums(rows: DataFrame, price: str = "price", lag: str = "lag", label: str = "min_price") -> DataFrame:
+def _sum_columns(where: Column | None = None, price: str = "price", lag: str = "lag",
+                 label: str = "min_price") -> list[Column]:
+    """Row count and cross-product sums of the normal equations, over rows matching ``where``."""
     p = F.col(price).cast("double")
     lg = F.col(lag).cast("double")
     y = F.col(label).cast("double")
-    return rows.groupBy(*ROUTE).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(p * p).alias("spp"), F.sum(p * lg).alias("spl"), F.sum(lg * lg).alias("sll"),
-        F.sum(p * y).alias("spy"), F.sum(lg * y).alias("sly"), F.sum(y * y).alias("syy"))
+
+    def only(c: Column) -> Column:
+        return c if where is None else F.when(where, c)
+
+    return [F.count(only(F.lit(1))).alias("n"),
+            F.sum(only(p * p)).alias("spp"), F.sum(only(p * lg)).alias("spl"), F.sum(only(lg * lg)).alias("sll"),
+            F.sum(only(p * y)).alias("spy"), F.sum(only(lg * y)).alias("sly"), F.sum(only(y * y)).alias("syy")]
+
+
+def _sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*ROUTE).agg(*_sum_columns())
 
 
 def solve_normal_equations(sums: DataFrame) -> DataFrame:
@@ -58,6 +67,18 @@ def fit_route_models(rows: DataFrame) -> DataFrame:
     return solve_normal_equations(_sums(rows)).select(*ROUTE, "b_price", "b_lag", "n")
 
 
+def fit_with_test_counts(split: DataFrame) -> DataFrame:
+    """Fit each route on its 'train' rows and count its 'test' rows, in one aggregation.
+
+    One row per route with at least one train row: ``b_price``, ``b_lag``,
+    ``n`` (train rows) and ``n_test``.
+    """
+    sums = split.groupBy(*ROUTE).agg(*_sum_columns(F.col("side") == "train"),
+                                     F.count_if(F.col("side") == "test").alias("n_test"))
+    return (solve_normal_equations(sums.filter(F.col("n") > 0))
+            .select(*ROUTE, "b_price", "b_lag", "n", "n_test"))
+
+
 def fit_route_models_unlabelled(candidates: DataFrame, price: str = "price", lag: str = "lag") -> DataFrame:
     """The same fit straight from unlabelled training rows, without joining labels back.
 

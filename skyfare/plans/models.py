@@ -11,7 +11,12 @@ from skyfare.functions.offers import ROUTE
 from skyfare.operators import history, model
 from skyfare.session import run_dir
 from skyfare.sources import exports
-from skyfare.sources.model_store import STORE_COLUMNS, load_store, save_route_models as save_store
+from skyfare.sources.model_store import (
+    STORE_COLUMNS,
+    STORE_WITH_TEST_SCHEMA,
+    load_store,
+    save_route_models as save_store,
+)
 from skyfare.sources.tables import read_table
 from skyfare.sources.training_csv import TRAINING_SCHEMA, read_training_csv as read_csv, write_training_csv as write_csv
 
@@ -106,38 +111,24 @@ def read_training_csv(spark: SparkSession, folder: str) -> DataFrame:
 def train_route_models(spark: SparkSession, folder: str) -> DataFrame:
     """The training job: training file, 80/20 split, per-route fit on the train side, store.
 
-    Held-out predictions are written beside the store. Returns the stored models
-    read back, with each route's test row count.
+    The fit and the test-side counts come from one aggregation over the file;
+    held-out predictions are written beside the store. Returns the stored
+    models read back, with each route's test row count.
     """
     out = run_dir(spark, "train")
     write_csv(_training_rows(spark, folder), f"{out}/training")
     rows = model.split_train_test(read_csv(spark, f"{out}/training"))
-    fitted = (model.fit_route_models(rows.filter(F.col("side") == "train"))
-              .join(rows.filter(F.col("side") == "test").groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("n_test")),
-                    ROUTE, "left")
-              .withColumn("n_test", F.coalesce("n_test", F.lit(0)).cast("bigint"))
-              .withColumn("trained_at", F.lit(RUN_TIME)))
+    fitted = model.fit_with_test_counts(rows).withColumn("trained_at", F.lit(RUN_TIME))
     save_store(fitted.select(*ROUTE, "b_price", "b_lag", "n", "n_test", "trained_at"), f"{out}/models")
-    stored = load_store(spark, f"{out}/models", _STORE_WITH_TEST)
-    test = rows.filter(F.col("side") == "test").drop("side")
-    (test.join(stored.select(*ROUTE, "b_price", "b_lag"), ROUTE, "inner")
+    stored = load_store(spark, f"{out}/models", STORE_WITH_TEST_SCHEMA)
+    (rows.filter(F.col("side") == "test").drop("side")
+     .join(stored.select(*ROUTE, "b_price", "b_lag"), ROUTE, "inner")
      .withColumn("predicted_min_price", model.prediction())
      .drop("b_price", "b_lag")
      .write.mode("overwrite").parquet(f"{out}/holdout_predictions"))
     return stored.select(*ROUTE, "b_price", "b_lag", "n", "n_test", "trained_at")
 
 
-def _store_with_test():
-    from pyspark.sql import types as T
-    from skyfare.sources.model_store import STORE_SCHEMA
-    fields = [f for f in STORE_SCHEMA.fields if f.name not in ROUTE]
-    return T.StructType(fields + [T.StructField("n_test", T.LongType())] +
-                        [f for f in STORE_SCHEMA.fields if f.name in ROUTE])
-
-
-_STORE_WITH_TEST = _store_with_test()
-
-
 def read_delimited_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Typed offers from the '<#>' text export; rejected lines go to a rejects output.
 

@@ -182,3 +182,20 @@ def test_join_free_fit_equals_labelled_fit(spark, medium):
         assert b[k]["n"] == a[k]["n"]
         assert b[k]["b_price"] == pytest.approx(a[k]["b_price"], rel=1e-9)
         assert b[k]["b_lag"] == pytest.approx(a[k]["b_lag"], rel=1e-8, abs=1e-12)
+
+
+def test_train_job_fits_exactly_its_own_train_rows(spark, medium):
+    from skyfare.plans.models import train_route_models
+    from skyfare.operators.history import build_training_set_from_history
+    from skyfare.sources.tables import read_table
+    stored = {(r["origin"], r["destination"]): r for r in train_route_models(spark, medium).collect()}
+    split = model.split_train_test(build_training_set_from_history(read_table(spark, medium, "fare_offers")))
+    want = {(r["origin"], r["destination"]): r
+            for r in model.fit_route_models(split.filter(F.col("side") == "train")).collect()}
+    tests = {(r["origin"], r["destination"]): r["c"]
+             for r in split.filter(F.col("side") == "test").groupBy("origin", "destination").agg(
+                 F.count(F.lit(1)).alias("c")).collect()}
+    assert stored.keys() == want.keys()
+    for k, r in want.items():
+        assert stored[k]["n"] == r["n"] and stored[k]["n_test"] == tests.get(k, 0)
+        assert stored[k]["b_price"] == pytest.approx(r["b_price"], rel=1e-9)
