@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfare.functions.offers import ROUTE
@@ -20,10 +20,15 @@ from skyfare.sources.model_store import (
 from skyfare.sources.tables import read_table
 from skyfare.sources.training_csv import TRAINING_SCHEMA, read_training_csv as read_csv, write_training_csv as write_csv
 
-# The run time stamped on models saved by a training run.
+# The run time stamped on models saved by a training run (local wall clock).
 RUN_TIME = dt.datetime(2026, 6, 1, 0, 0, 0)
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A timestamp literal without zone; built from text, so no clock zone shifts it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _training_rows(spark: SparkSession, folder: str) -> DataFrame:
     return history.build_training_set_from_history(read_table(spark, folder, "fare_offers"))
 
@@ -89,7 +94,7 @@ def save_route_models(spark: SparkSession, folder: str) -> DataFrame:
     """
     store = f"{run_dir(spark, 'model_store')}/models"
     create_model_store(read_table(spark, folder, "route_models"), store)
-    fitted = _fitted(spark, folder).withColumn("trained_at", F.lit(RUN_TIME))
+    fitted = _fitted(spark, folder).withColumn("trained_at", wall_clock(RUN_TIME))
     save_store(fitted.select(*STORE_COLUMNS), store)
     return load_store(spark, store).select(*STORE_COLUMNS)
 
@@ -118,7 +123,7 @@ def train_route_models(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "train")
     write_csv(_training_rows(spark, folder), f"{out}/training")
     rows = model.split_train_test(read_csv(spark, f"{out}/training"))
-    fitted = model.fit_with_test_counts(rows).withColumn("trained_at", F.lit(RUN_TIME))
+    fitted = model.fit_with_test_counts(rows).withColumn("trained_at", wall_clock(RUN_TIME))
     save_store(fitted.select(*ROUTE, "b_price", "b_lag", "n", "n_test", "trained_at"), f"{out}/models")
     stored = load_store(spark, f"{out}/models", STORE_WITH_TEST_SCHEMA)
     (rows.filter(F.col("side") == "test").drop("side")
