@@ -168,10 +168,11 @@ def parse_page(html: str | None) -> list[tuple]:
     """Offers of one page as ``(result_index, leg, price, flight_number, airline,
     departure_time, arrival_time, origin_airport, destination_airport)``.
 
-    Raises :class:`PageRejected` when the page breaks the markup.
+    Raises :class:`PageRejected` when the page breaks the markup. A missing
+    page has no result wrappers, so it gives no offers without being rejected.
     """
     if html is None:
-        raise PageRejected("no_page")
+        return []
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()

@@ -128,3 +128,7 @@ def test_round_trip_legs_pair(spark):
                                "flight_date string, extraction_date_time string, html string")
     pairs = extract.pair_round_trip_legs(extract.offers_of(extract.extract_pages(df))).collect()
     assert len(pairs) == 1 and pairs[0]["price"] == "59.90" and pairs[0]["ret_flight_number"] == "0,XX1001"
+
+
+def test_missing_page_is_empty_not_rejected():
+    assert parse_page(None) == []
