@@ -29,7 +29,7 @@ def page(groups=None, wrapper_class="result_wrapper", price="59.90", before=""):
 EXPECTED = (1, 0, "59.90", "0,XX1001", "Iberia", "22:40", "00:05 +1 día", "Madrid (MAD)", "La Coruña (LCG)")
 
 
-def test_fixture_page():
+def test_sample_page():
     assert parse_page(page()) == [EXPECTED]
 
 

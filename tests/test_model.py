@@ -124,7 +124,7 @@ def test_current_model_is_newest_and_repeats_count_once(spark):
     assert cur == {("MAD", "LCG"): 0.2, ("LCG", "MAD"): 0.3}
 
 
-def _omnibus_reference(e):
+def _omnibus_numpy(e):
     """D'Agostino-Pearson K^2 written out with NumPy, as published."""
     n = len(e)
     m = e - e.mean()
@@ -163,7 +163,7 @@ def test_residual_diagnostics_match_numpy(spark):
     e = y - x @ coef
     ordered = e[np.argsort(np.array(order), kind="stable")]
     dw = float(np.sum(np.diff(ordered) ** 2) / np.sum(e ** 2))
-    k2, s, k = _omnibus_reference(e)
+    k2, s, k = _omnibus_numpy(e)
     jb = n / 6 * (s * s + (k - 3) ** 2 / 4)
     assert d["durbin_watson"] == pytest.approx(dw, rel=1e-9)
     assert d["jarque_bera"] == pytest.approx(jb, rel=1e-6)
