@@ -35,7 +35,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyfare.session import ship_package
+from skyfare.session import session_setting, ship_package
 
 WRAPPER_CLASS = "result_wrapper"
 GROUP_CLASS = "itinerary_group"
@@ -53,6 +53,11 @@ VOID_TAGS = frozenset([
     "param", "source", "track", "wbr",
 ])
 
+# Pages per Arrow batch handed to the parser: pages run to tens of kilobytes,
+# so the default of 10,000 rows per batch could hold a gigabyte in one worker.
+PAGES_PER_BATCH = 256
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 PAGE_OK = "ok"
 PAGE_EMPTY = "empty"
 PAGE_REJECTED = "rejected"
@@ -228,6 +233,11 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     return pages.mapInPandas(_extract_batches, EXTRACTED_SCHEMA)
 
 
+def page_sized_batches(spark):
+    """Run the actions inside the block with page-sized Arrow batches for the parser."""
+    return session_setting(spark, ARROW_BATCH_SETTING, str(PAGES_PER_BATCH))
+
+
 def offers_of(extracted: DataFrame) -> DataFrame:
     """The offer rows of an extraction, with their page context."""
     return (extracted.filter(F.col("row_kind") == "offer")

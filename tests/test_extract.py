@@ -132,3 +132,11 @@ def test_round_trip_legs_pair(spark):
 
 def test_missing_page_is_empty_not_rejected():
     assert parse_page(None) == []
+
+
+def test_page_batches_are_set_only_for_the_block(spark):
+    key = extract.ARROW_BATCH_SETTING
+    before = spark.conf.get(key, None)
+    with extract.page_sized_batches(spark):
+        assert spark.conf.get(key) == str(extract.PAGES_PER_BATCH)
+    assert spark.conf.get(key, None) == before
