@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfare.functions.offers import (
+    MAX_DURATION_HOURS,
     OFFER_FIELDS,
+    RAIL_OPERATOR,
     ROUTE,
     duration_hours,
     eligible,
@@ -40,6 +42,48 @@ TRAINING_COLUMNS = [
 OFFER_COLUMNS = ROUTE + OFFER_FIELDS
 
 
+def with_dates(offers: DataFrame) -> DataFrame:
+    """Trim the capture text and add ``flight_date`` and ``extraction_date`` as dates.
+
+    The flight date replaces its text; the capture date is the first ten
+    characters of the trimmed capture text. Unparseable dates become null.
+    """
+    edt = strip("extraction_date_time")
+    return (offers.withColumn("extraction_date_time", edt)
+            .withColumn("flight_date", parse_date("flight_date"))
+            .withColumn("extraction_date", parse_date(F.substring("extraction_date_time", 1, 10))))
+
+
+def with_lag(df: DataFrame, since: str = "extraction_date", until: str = "flight_date") -> DataFrame:
+    """Add ``lag``: signed days from ``since`` to ``until``; zero and negative values pass."""
+    return df.withColumn("lag", F.datediff(F.col(until), F.col(since)))
+
+
+def with_duration(offers: DataFrame) -> DataFrame:
+    """Add ``duration``: arrival hour minus departure hour, minutes ignored."""
+    return offers.withColumn("duration", duration_hours())
+
+
+def exclude_carriers(offers: DataFrame, carriers: tuple[str, ...] = (RAIL_OPERATOR,)) -> DataFrame:
+    """Drop offers of the given carriers, by exact name; empty and null airlines stay."""
+    return offers.filter(~F.coalesce(F.col("airline").isin(*carriers), F.lit(False)))
+
+
+def exclude_overnight(offers: DataFrame) -> DataFrame:
+    """Drop offers arriving on a later day."""
+    return offers.filter(~overnight())
+
+
+def departed_before(offers: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """Keep flights before ``cutoff``, whose price history is complete."""
+    return offers.filter(F.col("flight_date") < F.lit(cutoff))
+
+
+def shorter_than(offers: DataFrame, hours: int = MAX_DURATION_HOURS) -> DataFrame:
+    """Keep offers whose ``duration`` is under ``hours``; an unknown duration fails."""
+    return offers.filter(F.coalesce(F.col("duration") < F.lit(hours), F.lit(False)))
+
+
 def derive_offer_fields(offers: DataFrame) -> DataFrame:
     """Add parsed dates, days ahead and duration to every offer; no filter.
 
@@ -100,10 +144,16 @@ def typed_offers(offers: DataFrame) -> DataFrame:
 
 
 def training_candidates(offers: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
-    """Unlabelled training rows: valid price and dates, eligible, departed before ``cutoff``."""
+    """Unlabelled training rows: valid price and dates, eligible, departed before ``cutoff``.
+
+    One lazy plan of small steps; Catalyst fuses the filters into the scan stage.
+    """
     return (typed_offers(offers)
-            .filter(F.col("reason").isNull() & F.col("eligible")
-                    & (F.col("flight_date") < F.lit(cutoff))))
+            .filter(F.col("reason").isNull())
+            .transform(exclude_carriers)
+            .transform(exclude_overnight)
+            .transform(shorter_than)
+            .transform(departed_before, cutoff))
 
 
 def offer_rejects(offers: DataFrame) -> DataFrame:

@@ -95,3 +95,18 @@ def test_delimited_lines(spark):
     reasons = sorted(r["reason"] for r in exports.delimited_rejects(df).collect())
     assert reasons == ["bad_price", "short_line", "short_line", "short_line"]
     assert exports.count_offers(df).collect()[0]["lines"] == 7
+
+
+def test_rule_steps_compose_to_the_training_rows(spark):
+    steps = (offers(spark)
+             .transform(history.exclude_carriers)
+             .transform(history.exclude_overnight)
+             .transform(history.with_duration)
+             .transform(history.shorter_than)
+             .transform(history.with_dates)
+             .transform(history.with_lag)
+             .transform(history.departed_before, dt.date(2020, 10, 18)))
+    got = sorted((r["flight_number"][2:], r["lag"], r["duration"]) for r in steps.collect())
+    assert got == [("a", 5, 1), ("b", 3, 3), ("c", 1, 1), ("g", 2, -23)]
+    kept = {r["flight_number"][2:] for r in history.exclude_carriers(offers(spark), ("Renfe", "Iberia")).collect()}
+    assert kept == {"b", "e", "g"}
