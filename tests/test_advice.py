@@ -123,6 +123,12 @@ def test_time_lookups_match_brute_force(spark):
     assert all(v is None for k, v in want_latest.items() if k not in latest)
     assert {k: v for k, v in later.items()} == {k: v for k, v in want_later.items() if k in later}
     assert all(v is None for k, v in want_later.items() if k not in later)
+    hourly = {r["id"]: r["out"] for r in latest_at_or_before(L, R, "id", ["k"], "t", "rt", F.col("v"), "out",
+                                                             unit="hour").collect()}
+    assert hourly == latest
+    later_hourly = {r["id"]: r["out"] for r in min_after(L, R, "id", ["k"], "t", "rt", F.col("v"), "out",
+                                                          unit="hour").collect()}
+    assert later_hourly == later
     before = {r["id"]: r["out"] for r in latest_at_or_before(L, R, "id", ["k"], "t", "rt", F.col("v"), "out",
                                                              strict=True).collect()}
     want_before = _brute(lefts, uniq, after=False, strict=True)
