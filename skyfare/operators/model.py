@@ -136,6 +136,24 @@ def current_models(models: DataFrame) -> DataFrame:
             .select(*ROUTE, "m.b_price", "m.b_lag", "m.n", "m.trained_at"))
 
 
+def route_model_drift(models: DataFrame) -> DataFrame:
+    """Each saved model against the route's previous save: how far the coefficients moved.
+
+    Identical repeated saves count once; a route's first save has no previous
+    one and gives no row. The window runs over a route's saves, one row per
+    training run.
+    """
+    saves = models.select(*ROUTE, "trained_at", "b_price", "b_lag", "n").distinct()
+    w = Window.partitionBy(*ROUTE).orderBy("trained_at")
+    prev = F.lag(F.struct("trained_at", "b_price", "b_lag")).over(w)
+    return (saves.withColumn("_prev", prev)
+            .filter(F.col("_prev").isNotNull())
+            .select(*ROUTE, "trained_at", F.col("_prev.trained_at").alias("previous_trained_at"),
+                    "b_price", "b_lag",
+                    (F.col("b_price") - F.col("_prev.b_price")).alias("price_change"),
+                    (F.col("b_lag") - F.col("_prev.b_lag")).alias("lag_change")))
+
+
 def predict_min_price(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Each row with the prediction of its route's current model (null without a model).
 

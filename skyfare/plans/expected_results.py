@@ -220,6 +220,13 @@ SQL["stream_route_model_sums"] = SQL["fit_route_models"]
 
 SQL["load_route_models"] = "WITH " + _CURRENT + " SELECT * FROM current_models"
 
+SQL["route_model_drift"] = (
+    "WITH s AS (SELECT DISTINCT origin, destination, trained_at, b_price, b_lag, n FROM route_models), "
+    "p AS (SELECT *, lag(trained_at) OVER w AS previous_trained_at, lag(b_price) OVER w AS pb, "
+    "lag(b_lag) OVER w AS pl FROM s WINDOW w AS (PARTITION BY origin, destination ORDER BY trained_at)) "
+    "SELECT origin, destination, trained_at, previous_trained_at, b_price, b_lag, b_price - pb AS price_change, "
+    "b_lag - pl AS lag_change FROM p WHERE previous_trained_at IS NOT NULL")
+
 SQL["predict_min_price"] = (
     "WITH " + _CURRENT + ", " + _typed() + ", " + _TRAIN + " SELECT l.origin, l.destination, l.flight_date, "
     "l.extraction_date_time, l.price, l.lag, l.min_price, m.b_price*l.price + m.b_lag*l.lag AS predicted_min_price "

@@ -76,6 +76,11 @@ def residual_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     return model.residual_diagnostics(_training_rows(spark, folder))
 
 
+def route_model_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficient changes between consecutive saves of each route's model."""
+    return model.route_model_drift(read_table(spark, folder, "route_models"))
+
+
 def load_route_models(spark: SparkSession, folder: str) -> DataFrame:
     """The current model of every route in the model store."""
     return model.current_models(read_table(spark, folder, "route_models"))
