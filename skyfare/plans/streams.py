@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyfare.functions.offers import OFFER_FIELDS, ROUTE, parse_date
 from skyfare.operators import advice, history, model, publish
-from skyfare.session import run_dir
+from skyfare.session import run_dir, spread_partitioned_write
 from skyfare.sources.tables import read_table, stream_table
 from skyfare.sources.training_csv import TRAINING_SCHEMA, csv_read_options, write_training_csv
 from skyfare.streaming import aggregates, landing, pages
@@ -160,7 +160,8 @@ def compact_history(offers: DataFrame, name: str, root: str) -> DataFrame:
     parts = [*ROUTE, "flight_date"]
     version = uuid.uuid4().hex[:12]
     path = f"{root}/v_{version}"
-    (offers.hint("rebalance", *parts).write.mode("errorifexists").partitionBy(*parts).parquet(path))
+    with spread_partitioned_write(spark):
+        offers.hint("rebalance", *parts).write.mode("errorifexists").partitionBy(*parts).parquet(path)
     table = f"{name}_v_{version}"
     cols = [c for c in history.OFFER_COLUMNS if c not in parts] + parts
     schema = ", ".join(f"`{c}` STRING" for c in cols)

@@ -59,6 +59,18 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, previous)
 
 
+# Partitioned writes create one file per task and partition value. A small input
+# coalesced into one or two tasks then writes thousands of files one by one;
+# a small floor on coalesced partitions lets it use every core, while large
+# inputs are still sized by the advisory partition size.
+MIN_WRITE_PARTITION = "64k"
+
+
+def spread_partitioned_write(spark: SparkSession):
+    """Run the writes inside the block with a small floor on coalesced partitions."""
+    return session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", MIN_WRITE_PARTITION)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
