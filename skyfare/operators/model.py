@@ -21,6 +21,11 @@ from skyfare.session import ship_package
 
 MODEL_COLUMNS = [*ROUTE, "b_price", "b_lag", "n", "trained_at"]
 
+# Rows are ordered by a seeded hash; the hash range is cut into 2**10 ordered
+# buckets so ordered work (exact splits, consecutive residuals) never sorts a
+# whole route in one task.
+_ORDER_BUCKET_SHIFT = 54
+
 # Below this relative size of the determinant the two features are treated as
 # collinear and the minimum-norm solution is used.
 COLLINEAR_TOLERANCE = 1e-12
@@ -120,9 +125,32 @@ def split_side(test_size: float = 0.2, seed: int = 0, columns: list[str] | None
     return F.when(bucket < F.lit(int(round(test_size * 1_000_000))), F.lit("test")).otherwise(F.lit("train"))
 
 
-def split_train_test(rows: DataFrame, test_size: float = 0.2, seed: int = 0) -> DataFrame:
-    """Every row once, with ``side`` 'train' or 'test'."""
-    return rows.withColumn("side", split_side(test_size, seed, rows.columns))
+def split_train_test(rows: DataFrame, test_size: float = 0.2, seed: int = 0, exact: bool = False) -> DataFrame:
+    """Every row once, with ``side`` 'train' or 'test'.
+
+    By default each row's side follows from its hash alone. With ``exact`` each
+    route's test side has exactly ``ceil(test_size * n)`` rows: the rows with
+    the lowest hashes. To find them without sorting a whole route in one task,
+    the hash range is cut into 1024 ordered buckets; a running sum over the
+    per-bucket counts marks buckets wholly in or out, and only rows of the one
+    bucket cut by the boundary are ranked, within that bucket.
+    """
+    if not exact:
+        return rows.withColumn("side", split_side(test_size, seed, rows.columns))
+    cols = rows.columns
+    keyed = (rows.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
+             .withColumn("_b", F.shiftright("_h", _ORDER_BUCKET_SHIFT)))
+    per_bucket = keyed.groupBy(*ROUTE, "_b").agg(F.count(F.lit(1)).alias("_nb"))
+    w_route = Window.partitionBy(*ROUTE)
+    w_cum = Window.partitionBy(*ROUTE).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    quota = (per_bucket
+             .withColumn("_k", F.ceil(F.sum("_nb").over(w_route) * F.lit(test_size)))
+             .withColumn("_before", F.sum("_nb").over(w_cum) - F.col("_nb"))
+             .select(*ROUTE, "_b", (F.col("_k") - F.col("_before")).alias("_need")))
+    rank = F.row_number().over(Window.partitionBy(*ROUTE, "_b").orderBy("_h"))
+    return (keyed.join(quota, [*ROUTE, "_b"], "inner")
+            .withColumn("side", F.when(rank <= F.col("_need"), F.lit("test")).otherwise(F.lit("train")))
+            .select(*cols, "side"))
 
 
 def current_models(models: DataFrame) -> DataFrame:
@@ -265,11 +293,6 @@ def model_summary(rows: DataFrame) -> DataFrame:
 
 
 
-# Residuals are ordered by a seeded hash of the row; the hash range is cut into
-# 2**10 ordered buckets so consecutive pairs are found without sorting a whole route.
-_ORDER_BUCKET_SHIFT = 54
-
-
 def _omnibus_z(n: Column, skew: Column, kurt: Column) -> tuple[Column, Column]:
     """Normal scores of the skewness (D'Agostino) and kurtosis (Anscombe-Glynn) tests."""
     y = skew * F.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))

@@ -199,3 +199,22 @@ def test_train_job_fits_exactly_its_own_train_rows(spark, medium):
     for k, r in want.items():
         assert stored[k]["n"] == r["n"] and stored[k]["n_test"] == tests.get(k, 0)
         assert stored[k]["b_price"] == pytest.approx(r["b_price"], rel=1e-9)
+
+
+def test_exact_split_sizes_and_lowest_hashes(spark, medium):
+    from skyfare.operators.history import build_training_set_from_history
+    from skyfare.sources.tables import read_table
+    rows = build_training_set_from_history(read_table(spark, medium, "fare_offers"))
+    split = model.split_train_test(rows, exact=True).cache()
+    assert split.count() == rows.count()
+    sizes = split.groupBy("origin", "destination").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("side") == "test").alias("t")).collect()
+    assert all(r["t"] == math.ceil(0.2 * r["n"]) for r in sizes)
+    h = F.xxhash64(F.lit(0), *[F.col(c) for c in rows.columns])
+    bounds = (split.withColumn("h", h).groupBy("origin", "destination")
+              .agg(F.max(F.when(F.col("side") == "test", F.col("h"))).alias("top_test"),
+                   F.min(F.when(F.col("side") == "train", F.col("h"))).alias("low_train")).collect())
+    assert all(r["top_test"] is None or r["low_train"] is None or r["top_test"] <= r["low_train"] for r in bounds)
+    again = model.split_train_test(rows.repartition(3), exact=True)
+    assert split.exceptAll(again).count() == 0
+    split.unpersist()
