@@ -9,6 +9,8 @@ timestamp, key, value`` columns).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyfare.session import is_directory
 
@@ -37,3 +39,16 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
+
+
+def read_evolved_table(spark: SparkSession, path: str, schema: T.StructType,
+                       defaults: dict[str, object] | None = None) -> DataFrame:
+    """Read Parquet files written under older and newer schemas through the newest one.
+
+    Columns an older file lacks read as null, or as the given default; columns
+    the newest schema dropped are not read at all.
+    """
+    df = spark.read.schema(schema).parquet(path)
+    for name, value in (defaults or {}).items():
+        df = df.withColumn(name, F.coalesce(F.col(name), F.lit(value).cast(schema[name].dataType)))
+    return df

@@ -95,3 +95,20 @@ def test_missing_searches(spark):
                                      "origin string, destination string, as_of date, flight_date date")
     missing = tasks.missing_searches(planned, captured)
     assert planned.count() == 12 and missing.count() == 11
+
+
+def test_files_of_older_schemas_read_through_the_newest(spark, tmp_path):
+    from pyspark.sql import types as T
+    from skyfare.sources.tables import read_evolved_table
+    # Made-up offer files: the older version has no currency column.
+    old = spark.createDataFrame([("2026-03-05", "10.00")], "flight_date string, price string")
+    new = spark.createDataFrame([("2026-04-15", "12.00", "EUR")], "flight_date string, price string, currency string")
+    old.write.parquet(str(tmp_path / "v=1"))
+    new.write.parquet(str(tmp_path / "v=2"))
+    schema = T.StructType([T.StructField("flight_date", T.StringType()), T.StructField("price", T.StringType()),
+                           T.StructField("currency", T.StringType())])
+    rows = {r["flight_date"]: r["currency"] for r in read_evolved_table(spark, str(tmp_path), schema).collect()}
+    assert rows == {"2026-03-05": None, "2026-04-15": "EUR"}
+    filled = {r["flight_date"]: r["currency"]
+              for r in read_evolved_table(spark, str(tmp_path), schema, {"currency": "EUR"}).collect()}
+    assert filled == {"2026-03-05": "EUR", "2026-04-15": "EUR"}
