@@ -6,7 +6,7 @@ import pytest
 
 from skyfare.operators import fares, history, model
 from skyfare.sources.tables import read_table
-from tests.compare import rows_of_spark
+from tests.compare import same_rows, spark_rows
 
 OPERATORS = {
     "cheapest_fare_by_snapshot": fares.cheapest_fare_by_snapshot,
@@ -26,4 +26,5 @@ def test_same_result_on_repartitioned_input(spark, medium, name):
     offers = read_table(spark, medium, "fare_offers")
     a = OPERATORS[name](offers)
     b = OPERATORS[name](offers.repartition(7))
-    assert rows_of_spark(a, a.columns, 6) == rows_of_spark(b, b.columns, 6)
+    ok, why = same_rows(spark_rows(a, a.columns), spark_rows(b, b.columns))
+    assert ok, why
