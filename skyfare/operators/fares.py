@@ -21,7 +21,7 @@ from skyfare.functions.offers import (
     strip,
     valid_price,
 )
-from skyfare.operators.asof import latest_at_or_before
+from skyfare.operators.asof import previous_in_time
 
 SNAPSHOT_KEY = [*ROUTE, "flight_date", "extraction_date_time"]
 
@@ -93,19 +93,13 @@ def daily_cheapest_fares(offers: DataFrame) -> DataFrame:
 def fare_drop_events(offers: DataFrame) -> DataFrame:
     """Each search whose cheapest fare fell below that of the search just before it.
 
-    The previous search of a route and flight date is found with the time
-    lookup of :mod:`skyfare.operators.asof`, partitioned by capture day, so a
-    route-date with very many searches is still spread over many tasks.
+    The previous search of a route and flight date comes from
+    :func:`skyfare.operators.asof.previous_in_time`, which works per capture
+    day, so a route-date with very many searches is still spread over many tasks.
     """
-    snaps = (snapshot_fares(offers).filter(F.col("snapshot_time").isNotNull())
-             .withColumn("_sid", F.concat_ws("\u0001", *ROUTE, F.col("flight_date").cast("string"),
-                                             "extraction_date_time")))
-    keys = [*ROUTE, "flight_date"]
-    previous = latest_at_or_before(snaps.select("_sid", *keys, "snapshot_time"), snaps, "_sid", keys,
-                                   "snapshot_time", "snapshot_time", F.col("cheapest_fare"), "previous_fare",
-                                   strict=True)
-    return (snaps.join(previous.select("_sid", "previous_fare"), "_sid", "inner")
-            .filter(F.col("cheapest_fare") < F.col("previous_fare"))
+    snaps = snapshot_fares(offers).filter(F.col("snapshot_time").isNotNull())
+    keyed = previous_in_time(snaps, [*ROUTE, "flight_date"], "snapshot_time", "cheapest_fare", "previous_fare")
+    return (keyed.filter(F.col("cheapest_fare") < F.col("previous_fare"))
             .select(*ROUTE, "flight_date", "extraction_date_time", "previous_fare",
                     F.col("cheapest_fare").alias("fare"),
                     (F.col("previous_fare") - F.col("cheapest_fare")).alias("fare_drop")))

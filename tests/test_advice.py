@@ -157,3 +157,24 @@ def test_sentinel_default_for_snapshots_without_fare(spark):
     offers = spark.createDataFrame([_offer("2026-03-10", "2026-03-02,08:00:00", "100", airline="Renfe")], OFFER_SCHEMA)
     assert fares.cheapest_fare_by_snapshot(offers).collect()[0]["cheapest_fare"] is None
     assert fares.cheapest_fare_by_snapshot(offers, default=999999).collect()[0]["cheapest_fare"] == 999999.0
+
+
+def test_previous_in_time_matches_brute_force(spark):
+    from skyfare.operators.asof import previous_in_time
+    rng = random.Random(9)
+    base = dt.datetime(2026, 3, 1)
+    rows, seen = [], set()
+    for i in range(300):
+        k = rng.choice(["A", "B", "C"])
+        t = base + dt.timedelta(minutes=rng.randrange(0, 6 * 24 * 60))
+        if (k, t) in seen:
+            continue
+        seen.add((k, t))
+        rows.append((i, k, t, rng.choice([None, *range(10, 60)])))
+    df = spark.createDataFrame(rows, "id long, k string, t timestamp_ntz, v int")
+    got = {r["id"]: r["prev"] for r in previous_in_time(df, ["k"], "t", "v", "prev").collect()}
+    want = {}
+    for i, k, t, v in rows:
+        earlier = [(t2, v2) for _, k2, t2, v2 in rows if k2 == k and t2 < t]
+        want[i] = max(earlier)[1] if earlier else None
+    assert got == want
