@@ -39,17 +39,35 @@ def _beta_fraction(a: float, b: float, x: float) -> float:
     return h
 
 
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b) for a, b > 0 and 0 <= x <= 1."""
+def _log_beta(a: float, b: float) -> float:
+    """ln B(a, b). For b = 1/2 and large a the gamma ratio comes from its
+    asymptotic series, since subtracting two huge ``lgamma`` values loses digits."""
+    if b == 0.5 and a > 1e3:
+        ratio = 0.5 * math.log(a) - 1.0 / (8.0 * a) + 1.0 / (192.0 * a ** 3)
+        return math.lgamma(0.5) - ratio
+    return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+
+
+def regularized_beta(a: float, b: float, x: float, one_minus_x: float | None = None) -> float:
+    """I_x(a, b) for a, b > 0 and 0 <= x <= 1.
+
+    ``one_minus_x`` may be given when it is known more precisely than ``1 - x``.
+    """
+    y = 1.0 - x if one_minus_x is None else one_minus_x
     if x <= 0.0:
         return 0.0
-    if x >= 1.0:
+    if y <= 0.0:
         return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
+    log_front = a * math.log1p(-y) + b * math.log(y) - _log_beta(a, b) if x > 0.5 else \
+        a * math.log(x) + b * math.log1p(-x) - _log_beta(a, b)
     if x < (a + 1.0) / (a + b + 2.0):
         return math.exp(log_front) * _beta_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_fraction(b, a, 1.0 - x) / b
+    return 1.0 - math.exp(log_front) * _beta_fraction(b, a, y) / b
+
+
+# Above this many degrees of freedom the t law is the normal law to within
+# t**4 / (4 * dof) relative, and the normal tail is used.
+NORMAL_DOF = 1e9
 
 
 def student_t_two_sided(t: float | None, dof: float | None) -> float | None:
@@ -58,4 +76,7 @@ def student_t_two_sided(t: float | None, dof: float | None) -> float | None:
         return None
     if math.isinf(t):
         return 0.0
-    return regularized_beta(dof / 2.0, 0.5, dof / (dof + t * t))
+    if dof > NORMAL_DOF:
+        return math.erfc(abs(t) / math.sqrt(2.0))
+    t2 = t * t
+    return regularized_beta(dof / 2.0, 0.5, dof / (dof + t2), t2 / (dof + t2))

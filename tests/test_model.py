@@ -218,3 +218,10 @@ def test_exact_split_sizes_and_lowest_hashes(spark, medium):
     again = model.split_train_test(rows.repartition(3), exact=True)
     assert split.exceptAll(again).count() == 0
     split.unpersist()
+
+
+def test_student_t_approaches_the_normal_tail():
+    for dof in (1e5, 1e7, 1e9, 1e12):
+        for t in (0.3, 1.2, 1.96, 5.0):
+            normal = math.erfc(t / math.sqrt(2))
+            assert student_t_two_sided(t, dof) == pytest.approx(normal, rel=(1 + t ** 4) / dof + 1e-12)
