@@ -169,3 +169,20 @@ def test_catalog_table_sees_partitions_after_each_landing(spark, small, tmp_path
     assert spark.table(name).count() == landed
     assert spark.sql(f"SHOW PARTITIONS {name}").count() == spark.table(name).select(
         "origin", "destination", "flight_date").distinct().count()
+
+
+def test_request_stream_is_independent_of_batching(spark, small, tmp_path):
+    requests = read_table(spark, small, "advice_requests")
+    folder = tmp_path / "requests"
+    for i in range(3):
+        requests.filter(F.pmod(F.col("request_id"), F.lit(3)) == i).write.parquet(str(folder / f"part{i}"))
+    out = str(tmp_path)
+    offers = read_table(spark, small, "fare_offers")
+    models = read_table(spark, small, "route_models")
+    stream = (spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(str(folder)))
+    advice_stream.advise_request_stream(stream, advice.snapshots_for_lookup(offers), models, f"{out}/a", f"{out}/ck")
+    got = read_batches(spark, f"{out}/a").select(*advice.ADVICE_COLUMNS)
+    assert spark.read.parquet(f"{out}/a").select("batch_id").distinct().count() >= 3
+    want = advice.advise_requests(requests, offers, models)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
