@@ -78,10 +78,13 @@ def test_model_sums_equal_batch_fit(spark, medium, tmp_path):
     from skyfare.sources.training_csv import TRAINING_SCHEMA, csv_read_options, write_training_csv
     out = str(tmp_path)
     rows = history.build_training_set_from_history(read_table(spark, medium, "fare_offers"))
-    write_training_csv(rows, f"{out}/train")
-    stream = spark.readStream.schema(TRAINING_SCHEMA).options(**csv_read_options()).csv(f"{out}/train")
+    # Several files, so the stream below runs several micro-batches.
+    write_training_csv(rows.repartition(6), f"{out}/train")
+    stream = (spark.readStream.schema(TRAINING_SCHEMA).options(**csv_read_options())
+              .option("maxFilesPerTrigger", "2").csv(f"{out}/train"))
     aggregates.run_upserts(aggregates.route_model_sums(stream), f"{out}/s", f"{out}/ck")
     aggregates.run_upserts(aggregates.route_model_sums(stream), f"{out}/s", f"{out}/ck")
+    assert spark.read.parquet(f"{out}/s").select("batch_id").distinct().count() >= 2
     streamed = {(r["origin"], r["destination"]): r for r in model.solve_normal_equations(
         read_upserts(spark, f"{out}/s", ["origin", "destination"])).collect()}
     batch = {(r["origin"], r["destination"]): r for r in model.fit_route_models(rows).collect()}
