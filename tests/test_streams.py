@@ -189,3 +189,26 @@ def test_request_stream_is_independent_of_batching(spark, small, tmp_path):
     assert spark.read.parquet(f"{out}/a").select("batch_id").distinct().count() >= 3
     want = advice.advise_requests(requests, offers, models)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_running_aggregates_are_independent_of_batching(spark, small, tmp_path):
+    messages = read_table(spark, small, "offer_messages")
+    folder = tmp_path / "messages"
+    for i in range(3):
+        messages.filter(F.pmod(F.col("offset"), F.lit(3)) == i).write.parquet(str(folder / f"part{i}"))
+
+    def stream():
+        return (spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", "1")
+                .option("recursiveFileLookup", "true").parquet(str(folder)))
+
+    out = str(tmp_path)
+    aggregates.run_upserts(aggregates.running_cheapest_fare(stream()), f"{out}/f", f"{out}/ckf")
+    aggregates.run_upserts(aggregates.message_copies(stream()), f"{out}/c", f"{out}/ckc")
+    assert spark.read.parquet(f"{out}/f").select("batch_id").distinct().count() >= 3
+    fares = read_upserts(spark, f"{out}/f", ["origin", "destination", "flight_date"])
+    want = aggregates.running_cheapest_fare(messages)
+    assert fares.count() == want.count() and fares.exceptAll(want.select(*fares.columns)).count() == 0
+    copies = read_upserts(spark, f"{out}/c", ["topic", "key", "value"])
+    want_copies = aggregates.message_copies(messages)
+    assert copies.count() == want_copies.count()
+    assert copies.exceptAll(want_copies.select(*copies.columns)).count() == 0
