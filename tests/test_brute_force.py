@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import json
 import math
 
 import numpy as np
@@ -44,7 +45,6 @@ def test_snapshot_sketch_stream_within_five_percent(spark, medium):
     for r in read_table(spark, medium, "offer_messages").select("topic", "key").collect():
         if r["key"] is None:
             continue
-        import json
         try:
             text = json.loads(bytes(r["key"]).decode("utf-8", "replace")).get("key")
         except ValueError:
