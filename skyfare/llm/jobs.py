@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import packing, token_files
+from ..session import run_dir
+from . import decontamination, near_duplicates, packing, quality_rules, token_files, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +29,35 @@ def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack_documents(_table(spark, folder, "documents"), size=4096, end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure all documents, choose thresholds from the labelled ones and say which documents to keep."""
+    measures = quality_rules.measure(_table(spark, folder, "documents"))
+    stored = f"{run_dir(spark, 'quality')}/measures"
+    measures.withColumn("row", F.struct("row.doc_id", "row.lang")).write.parquet(stored)
+    measures = spark.read.parquet(stored)
+    thresholds = quality_rules.choose_thresholds(measures, _table(spark, folder, "labels"))
+    return quality_rules.judge(measures, thresholds).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def find_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the passages of all benchmark items in all documents."""
+    found = decontamination.find_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    items = decontamination.matched_items()
+    return found.select("row.doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC records and describe the records read back."""
+    index = warc.write_archives(_table(spark, folder, "pages"))
+    return warc.read_records(spark, index).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def class_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class all documents by near-duplicate links; the smallest id of each class is kept."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))

@@ -32,7 +32,7 @@ def shared_file(uri: str, mode: str):
     from pyarrow import fs
 
     store, path = fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
-    return store.open_output_stream(path) if mode == "w" else store.open_input_file(path)
+    return store.open_output_stream(path, compression=None) if mode == "w" else store.open_input_file(path)
 
 
 def make_folder(uri: str) -> None:
