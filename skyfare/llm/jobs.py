@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir
-from . import decontamination, near_duplicates, packing, quality_rules, token_files, warc
+from . import (decontamination, near_duplicates, packing, quality_rules, suffix_dedup, token_files, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +61,9 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def class_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Class all documents by near-duplicate links; the smallest id of each class is kept."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove repeated strings of 200 bytes from all documents and describe what is left."""
+    cleaned = suffix_dedup.remove_repeats(_table(spark, folder, "documents"))
+    return cleaned.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
