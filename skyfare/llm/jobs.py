@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir
-from . import (decontamination, near_duplicates, packing, quality_rules, suffix_dedup, token_files, warc)
+from . import (decontamination, near_duplicates, packing, page_text, paragraph_dedup, passage_classifier,
+               quality_rules, suffix_dedup, token_files, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +68,22 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Remove repeated strings of 200 bytes from all documents and describe what is left."""
     cleaned = suffix_dedup.remove_repeats(_table(spark, folder, "documents"))
     return cleaned.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of all pages."""
+    return page_text.extract_texts(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the quality of all documents by a model learned from labelled ones."""
+    documents = _table(spark, folder, "documents")
+    model = passage_classifier.learn(documents, _table(spark, folder, "labels"))
+    return passage_classifier.score(documents, model).select(
+        "doc_id", passage_classifier.held_out().alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def find_duplicate_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """All paragraphs of documents that have a near duplicate, with their cluster."""
+    return paragraph_dedup.duplicate_paragraphs(_table(spark, folder, "documents"))

@@ -35,6 +35,19 @@ SLACK = 4.5
 CHUNK, BLOCK = 4096, 1024
 
 
+def band_keys(samples: np.ndarray, rows: int) -> np.ndarray:
+    """One key for each band of ``rows`` samples."""
+    out = np.zeros((len(samples), samples.shape[1] // rows), np.uint64)
+    for r in range(rows):
+        out = mix(out + samples[:, r::rows])
+    return out.view(np.int64)
+
+
+def set_hash(items: np.ndarray) -> np.uint64:
+    """A hash of a set of hashes."""
+    return np.bitwise_xor.reduce(mix(items + np.uint64(1)))
+
+
 def odd_sketches(samples: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
     """Parity bitmaps of rows of samples, as rows of 64-bit words."""
     place = (mix(samples + np.arange(samples.shape[1], dtype=np.uint64)) % np.uint64(bits)).astype(np.int64)
@@ -66,7 +79,7 @@ def local_parts(near: np.ndarray) -> np.ndarray:
     return part
 
 
-def _buckets(bands: DataFrame) -> DataFrame:
+def shared_buckets(bands: DataFrame) -> DataFrame:
     """Rows of (key, id) whose key occurs more than once, dealt into chunks of at most ``CHUNK`` rows."""
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -109,36 +122,38 @@ def similar_sketches(signatures: DataFrame, most_bits: int) -> DataFrame:
         return pa.table({"a": ids[linked], "b": ids[part[linked]]})
 
     bands = signatures.select("id", F.posexplode("bands")).select(F.xxhash64("pos", "col").alias("key"), "id")
-    return (_buckets(bands).join(signatures.select("id", "sketch"), "id").groupBy("key", "chunk")
+    return (shared_buckets(bands).join(signatures.select("id", "sketch"), "id").groupBy("key", "chunk")
             .applyInArrow(compare, "a long, b long").distinct())
 
 
+def link_similar(ids: np.ndarray, items: list[np.ndarray], percent: int) -> pa.Table:
+    """Links (a, b) that join the ids whose sets share ``percent`` per cent, found exactly by a product of matrices."""
+    sizes = np.array([len(x) for x in items], np.int64)
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    _, column, seen = np.unique(np.concatenate(items), return_inverse=True, return_counts=True)
+    shared = seen > 1
+    column, owner = (np.cumsum(shared) - 1)[column[shared[column]]], owner[shared[column]]
+    by_column = np.argsort(column, kind="stable")
+    column, owner = column[by_column], owner[by_column]
+    common = np.zeros((len(ids), len(ids)), np.float32)
+    for k in range(0, int(shared.sum()), 2048):
+        low, high = np.searchsorted(column, (k, k + 2048))
+        part = np.zeros((len(ids), min(2048, int(shared.sum()) - k)), np.float32)
+        part[owner[low:high], column[low:high] - k] = 1
+        common += part @ part.T
+    part = local_parts(100 * common >= percent * (sizes[:, None] + sizes[None] - common))
+    linked = part != np.arange(len(ids))
+    return pa.table({"a": ids[linked], "b": ids[part[linked]]})
+
+
 def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join all ids whose full sets are similar, inside each cluster of ``sets`` (cluster, id, items).
 
     Clusters are compared block by block; a block holds about ``BLOCK`` sets.
     """
     def compare(table: pa.Table) -> pa.Table:
-        ids = table.column("id").to_numpy()
         items = [np.frombuffer(x, np.uint64) for x in table.column("items").to_pylist()]
-        sizes = np.array([len(x) for x in items], np.int64)
-        order = np.concatenate(items)
-        owner = np.repeat(np.arange(len(ids)), sizes)
-        _, column, seen = np.unique(order, return_inverse=True, return_counts=True)
-        shared = seen > 1
-        column, owner = (np.cumsum(shared) - 1)[column[shared[column]]], owner[shared[column]]
-        by_column = np.argsort(column, kind="stable")
-        column, owner = column[by_column], owner[by_column]
-        common = np.zeros((len(ids), len(ids)), np.float32)
-        for k in range(0, int(shared.sum()), 2048):
-            low, high = np.searchsorted(column, (k, k + 2048))
-            part = np.zeros((len(ids), min(2048, int(shared.sum()) - k)), np.float32)
-            part[owner[low:high], column[low:high] - k] = 1
-            common += part @ part.T
-        near = 100 * common >= percent * (sizes[:, None] + sizes[None] - common)
-        part = local_parts(near)
-        linked = part != np.arange(len(ids))
-        return pa.table({"a": ids[linked], "b": ids[part[linked]]})
+        return link_similar(table.column("id").to_numpy(), items, percent)
 
     sizes = sets.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
@@ -170,12 +185,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
             whole = np.zeros(len(sets), np.uint64)
             if full:
                 drawn = min_hashes([sets[k] for k in full], samples)
-                joined = np.zeros((len(full), BANDS), np.uint64)
-                for r in range(BAND_ROWS):
-                    joined = mix(joined + drawn[:, r::BAND_ROWS])
-                for k, row, sketch in zip(full, joined.view(np.int64), odd_sketches(drawn)):
+                for k, row, sketch in zip(full, band_keys(drawn, BAND_ROWS), odd_sketches(drawn)):
                     bands[k], sketches[k] = row, sketch.tobytes()
-                    whole[k] = np.bitwise_xor.reduce(mix(sets[k] + np.uint64(1)))
+                    whole[k] = set_hash(sets[k])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole.view(np.int64)),
                  pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],

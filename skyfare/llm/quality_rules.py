@@ -73,11 +73,13 @@ def measure(docs: DataFrame) -> DataFrame:
         F.array().cast("array<bigint>"))).drop("hashes")
     counted = windows.withColumn("n_repeat_words", _repeated_words(F.col("windows"), REPEAT_WORDS)).drop("windows")
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
-    return counted.select(
-        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    measures = F.struct(
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         ((F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))).alias("base_failed"),
         share("n_marks", "n_words").alias("marks_per_word"), share("n_repeat_words", "n_words").alias("repeat_share"),
         share("n_dup_lines", "n_lines").alias("dup_line_share"))
+    # a generator is a fence: filters on the measures are not moved below it, where they would compute them again
+    return counted.select("row", F.explode(F.array(measures)).alias("m")).select("row", "m.*")
 
 
 def _log_factorial(n: Column) -> Column:

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_dir
@@ -146,6 +146,11 @@ def _repeated_in_bucket(table: pa.Table) -> pa.Table:
                      "mixed": pa.array([p[_in(mixed, p)].tobytes() for p in parts], pa.binary())})
 
 
+def valid_text(column: str) -> Column:
+    """The bytes as text, without characters that a cut has split."""
+    return F.replace(F.make_valid_utf8(F.col(column).cast("string")), F.lit("\ufffd"), F.lit(""))
+
+
 def remove_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     """Remove every byte of ``text`` that a ``depth``-byte string covers which also starts elsewhere.
 
