@@ -162,9 +162,10 @@ def carrier_price_ranking(offers: DataFrame) -> DataFrame:
                    .groupBy(*ROUTE, "airline")
                    .agg(F.count(F.lit(1)).alias("offers"),
                         F.min("price").alias("min_price"),
-                        F.avg("price").alias("avg_price")))
-    w = Window.partitionBy(*ROUTE).orderBy("avg_price")
-    return per_airline.withColumn("price_rank", F.rank().over(w).cast("int"))
+                        F.avg(F.col("price").cast("decimal(20,6)")).alias("exact")))
+    w = Window.partitionBy(*ROUTE).orderBy("exact")  # a sum of decimals does not depend on the order of rows
+    return per_airline.select(*ROUTE, "airline", "offers", "min_price", F.col("exact").cast("double").alias("avg_price"),
+                              F.rank().over(w).cast("int").alias("price_rank"))
 
 
 def dedupe_offer_history(offers: DataFrame) -> DataFrame:
@@ -209,5 +210,10 @@ def approx_top_carriers(offers: DataFrame, share: float = 0.10) -> DataFrame:
 
 
 def sample_offers(offers: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
-    """A repeatable Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return offers.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A repeatable Bernoulli sample: each row kept independently with probability ``fraction``.
+
+    ``offers`` is a table read from files. The choice hashes the row's place in
+    its file, so it depends neither on how files are split nor on cluster size.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return offers.filter(F.pmod(place, F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40))))

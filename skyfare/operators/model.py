@@ -300,8 +300,7 @@ def _omnibus_z(n: Column, skew: Column, kurt: Column) -> tuple[Column, Column]:
     w2 = F.sqrt(2 * (beta2 - 1)) - 1
     delta = 1 / F.sqrt(0.5 * F.ln(w2))
     alpha = F.sqrt(2.0 / (w2 - 1))
-    y = F.when(y == 0, F.lit(1.0)).otherwise(y)
-    z_skew = delta * F.ln(y / alpha + F.sqrt((y / alpha) * (y / alpha) + 1))
+    z_skew = delta * F.asinh(y / alpha)
     mean = 3.0 * (n - 1) / (n + 1)
     var = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
     x = (kurt - mean) / F.sqrt(var)

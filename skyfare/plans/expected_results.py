@@ -366,7 +366,7 @@ SQL["late_offer_messages"] = (
     "AS capture_time FROM k), d AS (SELECT *, CAST(floor((epoch_us(\"timestamp\") - "
     "epoch_us(timezone('Europe/Madrid', capture_time))) / 1000000) AS BIGINT) AS delay_seconds FROM c "
     "WHERE capture_time IS NOT NULL) SELECT topic, \"partition\", \"offset\", capture_time, delay_seconds FROM d "
-    "WHERE delay_seconds > 3600")
+    "WHERE epoch_us(\"timestamp\") - epoch_us(timezone('Europe/Madrid', capture_time)) > 3600000000")
 
 
 def expected_sql() -> dict[str, str]:

@@ -28,8 +28,8 @@ MESSAGES = "offer_messages"
 def land_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Land the offer topic into a table partitioned by route and flight date; quarantine the rest."""
     out = run_dir(spark, "land_offers")
-    landing.land_offers(stream_table(spark, folder, MESSAGES), f"{out}/offers", f"{out}/quarantine",
-                        f"{out}/checkpoint")
+    landing.land_offers(stream_table(spark, folder, MESSAGES, landing.FILES_PER_BATCH), f"{out}/offers",
+                        f"{out}/quarantine", f"{out}/checkpoint")
     return landing.read_landed(spark, f"{out}/offers")
 
 
@@ -42,8 +42,8 @@ def register_offer_table(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "offer_table")
     name = f"landed_offers_{uuid.uuid4().hex[:12]}"
     landing.create_offer_table(spark, name, f"{out}/offers")
-    landing.land_offers(stream_table(spark, folder, MESSAGES), f"{out}/offers", f"{out}/quarantine",
-                        f"{out}/checkpoint", after=landing.refresh_offer_table(spark, name))
+    landing.land_offers(stream_table(spark, folder, MESSAGES, landing.FILES_PER_BATCH), f"{out}/offers",
+                        f"{out}/quarantine", f"{out}/checkpoint", after=landing.refresh_offer_table(spark, name))
     return (spark.table(name).groupBy(*ROUTE, "flight_date").agg(F.count(F.lit(1)).alias("offers"))
             .select(*ROUTE, parse_date("flight_date").alias("flight_date"), "offers"))
 
@@ -55,7 +55,7 @@ def _published(spark: SparkSession, topic: str) -> DataFrame:
 def replay_raw_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Republish the offers of every raw page with the page's dates; the offer topic read back."""
     out = run_dir(spark, "replay")
-    pages.replay_raw_pages(stream_table(spark, folder, PAGES), f"{out}/offer_topic", f"{out}/rejects",
+    pages.replay_raw_pages(stream_table(spark, folder, PAGES, landing.FILES_PER_BATCH), f"{out}/offer_topic", f"{out}/rejects",
                            f"{out}/checkpoint")
     return _published(spark, f"{out}/offer_topic")
 
@@ -63,7 +63,7 @@ def replay_raw_pages(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_captured_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Stamp, extract and publish captured pages as offer messages; the offer topic read back."""
     out = run_dir(spark, "ingest")
-    pages.ingest_captured_pages(stream_table(spark, folder, PAGES), f"{out}/offer_topic", f"{out}/rejects",
+    pages.ingest_captured_pages(stream_table(spark, folder, PAGES, landing.FILES_PER_BATCH), f"{out}/offer_topic", f"{out}/rejects",
                                 f"{out}/checkpoint")
     return _published(spark, f"{out}/offer_topic")
 
@@ -168,6 +168,7 @@ def compact_history(offers: DataFrame, name: str, root: str) -> DataFrame:
     spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet PARTITIONED BY ({', '.join(parts)}) "
               f"LOCATION '{path}'")
     spark.catalog.recoverPartitions(table)
-    select = ", ".join(f"`{c}`" for c in [*ROUTE, *OFFER_FIELDS])
+    # an empty partition value is stored as null
+    select = ", ".join(f"coalesce(`{c}`, '') AS `{c}`" if c in parts else f"`{c}`" for c in [*ROUTE, *OFFER_FIELDS])
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {select} FROM {table}")
     return spark.table(name)

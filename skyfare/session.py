@@ -23,7 +23,7 @@ _shipped: set[str] = set()
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job output and checkpoints, read from the session.
 
-    A local session without ``spark.checkpoint.dir`` is given a private folder;
+    A local session without ``spark.checkpoint.dir`` is given a folder under its warehouse;
     a cluster session without it is an error, because a machine-local folder
     is not visible to every executor.
     """
@@ -34,7 +34,7 @@ def shared_dir(spark: SparkSession) -> str:
         return path.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    path = tempfile.mkdtemp(prefix="skyfare-")
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/skyfare-{uuid.uuid4().hex}"
     spark.conf.set(_CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
     return path
@@ -77,22 +77,16 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the cluster file system."""
-    p, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is an existing folder on the cluster file system."""
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file on the cluster file system."""
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right under ``path``; none if it does not exist."""
     p, fs = _hadoop_path(spark, path)
-    fs.create(p, True).close()
+    return sorted(f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()) if fs.exists(p) else []
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -103,10 +103,12 @@ def late_offer_messages(messages: DataFrame, min_delay_seconds: int = 3600) -> D
     """Offer messages that reached the bus more than ``min_delay_seconds`` after capture."""
     tokens = key_tokens(offer_key_text("key"))
     capture = key_capture_time(tokens)
-    delay = F.floor((F.unix_micros("timestamp") - epoch_micros_of_local(capture)) / F.lit(1_000_000))
+    micros = F.unix_micros("timestamp") - epoch_micros_of_local(capture)
+    delay = F.floor(micros / F.lit(1_000_000))
     return (messages.select("topic", "partition", "offset", capture.alias("capture_time"),
-                            delay.cast("bigint").alias("delay_seconds"))
-            .filter(F.col("capture_time").isNotNull() & (F.col("delay_seconds") > F.lit(min_delay_seconds))))
+                            delay.cast("bigint").alias("delay_seconds"), micros.alias("_micros"))
+            .filter(F.col("capture_time").isNotNull() & (F.col("_micros") > F.lit(min_delay_seconds * 1_000_000)))
+            .drop("_micros"))
 
 
 # ---- offer message values -------------------------------------------------------------
@@ -125,8 +127,12 @@ def parsed_offer_values(messages: DataFrame, extra_fields: tuple[str, ...] = ())
     that column, so no row is parsed twice.
     """
     names = (*OFFER_FIELDS, *extra_fields)
-    parsed = messages.select("*", utf8_text("value").alias("raw_value")).withColumn(
-        "_v", F.try_parse_json("raw_value"))
+    # The parser stops after the first value. As the first of two array elements,
+    # a value with more text behind it no longer leaves the second in its place.
+    framed = F.try_parse_json(F.concat(F.lit("["), "raw_value", F.lit(',"end"]')))
+    alone = (F.variant_get("_framed", "$[1]", "string") == "end") & F.variant_get("_framed", "$[2]", "variant").isNull()
+    parsed = (messages.select("*", utf8_text("value").alias("raw_value")).withColumn("_framed", framed)
+              .withColumn("_v", F.when(alone, F.variant_get("_framed", "$[0]", "variant"))))
     # The parsed record is produced by a one-row generator: a later filter on
     # its fields cannot be pushed below it, so the value is parsed only here.
     record = F.struct(

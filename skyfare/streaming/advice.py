@@ -16,5 +16,5 @@ def advise_request_stream(requests: DataFrame, snapshots: DataFrame, models: Dat
     stream starts (not recomputed from raw offers per batch). Batch ``n``
     overwrites its own folder, so a replay never emits a request twice.
     """
-    sink = batch_folder_sink(path, lambda batch, _: advise(batch, snapshots, models))
+    sink = batch_folder_sink(path, checkpoint, lambda batch, _: advise(batch, snapshots, models))
     run_until_caught_up(requests.writeStream.foreachBatch(sink), checkpoint)

@@ -18,7 +18,7 @@ from skyfare.streaming.sinks import run_until_caught_up, upsert_sink
 
 def run_upserts(aggregate: DataFrame, path: str, checkpoint: str) -> None:
     """Run an update-mode aggregate until caught up, upserting changed keys under ``path``."""
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert_sink(path))
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert_sink(path, checkpoint))
     run_until_caught_up(writer, checkpoint)
 
 

@@ -212,3 +212,62 @@ def test_running_aggregates_are_independent_of_batching(spark, small, tmp_path):
     want_copies = aggregates.message_copies(messages)
     assert copies.count() == want_copies.count()
     assert copies.exceptAll(want_copies.select(*copies.columns)).count() == 0
+
+
+def test_two_checkpoints_into_one_output_keep_both_inputs(spark, small, tmp_path):
+    from skyfare.operators import publish
+    messages, captures = (read_table(spark, small, n) for n in ("offer_messages", "page_captures"))
+    out = str(tmp_path)
+    for half in range(2):
+        for name, table in (("m", messages), ("p", captures)):
+            table.filter(F.pmod(F.col("offset"), F.lit(2)) == half).write.parquet(f"{out}/{name}{half}")
+        landing.land_offers(spark.readStream.schema(messages.schema).parquet(f"{out}/m{half}"), f"{out}/t", f"{out}/q",
+                            f"{out}/land{half}")
+        pages.ingest_captured_pages(spark.readStream.schema(captures.schema).parquet(f"{out}/p{half}"), f"{out}/raw",
+                                    f"{out}/rej", f"{out}/ingest{half}", mode=pages.MODE_RAW)
+        pages.archive_raw_pages(spark.readStream.schema(captures.schema).parquet(f"{out}/p{half}"), f"{out}/arch",
+                                f"{out}/archive{half}")
+    landed, want = landing.read_landed(spark, f"{out}/t"), bus.landable_offers(messages)
+    assert landed.count() == want.count() and landed.exceptAll(want).count() == 0
+    assert publish.decode_raw_messages(read_batches(spark, f"{out}/raw")).count() == bus.captured_pages(captures).count()
+    assert pages.read_archive(spark, f"{out}/arch").count() == captures.count()
+
+
+def test_running_aggregate_refuses_a_second_checkpoint(spark, small, tmp_path):
+    out = str(tmp_path)
+    counts = aggregates.hourly_capture_counts(stream_table(spark, small, "offer_messages"))
+    aggregates.run_upserts(counts, f"{out}/c", f"{out}/ck1")
+    with pytest.raises(Exception, match="another checkpoint"):
+        aggregates.run_upserts(counts, f"{out}/c", f"{out}/ck2")
+
+
+def test_replay_republishes_the_offers_of_each_page(spark, small, tmp_path):
+    from skyfare.operators import extract, publish
+    out = str(tmp_path)
+    pages.replay_raw_pages(stream_table(spark, small, "page_captures"), f"{out}/topic", f"{out}/rej", f"{out}/ck")
+    raw = bus.read_raw_pages(read_table(spark, small, "page_captures")).filter(F.col("error").isNull())
+    fields = ["flight_date", "extraction_date_time", "price", "flight_number", "airline", "departure_time", "arrival_time",
+              "origin_airport", "destination_airport"]
+    got = publish.decode_offer_messages(read_batches(spark, f"{out}/topic")).select(*fields)
+    want = extract.offers_of(extract.extract_pages(raw)).select(*[F.col(c).cast("string") for c in fields])
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def _message(spark, values, key=b'{"key": "2026-04-03,2026-04-01,10:00:00"}', at=dt.datetime(2026, 4, 1, 8, 0)):
+    """Made-up offer messages with the given values."""
+    rows = [("live-AAA-BBB-json", 0, i, at.replace(tzinfo=dt.timezone.utc), key, v) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary")
+
+
+def test_message_rules_at_their_edges(spark, tmp_path):
+    import json
+    offer = {n: "x" for n in landing.OFFER_FIELDS} | {"flight_date": ""}
+    good = json.dumps(offer).encode()
+    messages = _message(spark, [good, good + b" junk", good + b"," + good, good + b',"end"', b"[1]", None])
+    assert [r["reason"] for r in bus.parsed_offer_values(messages).orderBy("offset").collect()] == [
+        None, "bad_json", "bad_json", "bad_json", "bad_json", "null_value"]
+    landing.land_batch(messages, 0, f"{tmp_path}/t", f"{tmp_path}/q")
+    assert [r["flight_date"] for r in landing.read_landed(spark, f"{tmp_path}/t").collect()] == [""]
+    for micros, late in ((0, 0), (500_000, 1)):  # an hour, and half a second more, after the capture in Madrid
+        at = dt.datetime(2026, 4, 1, 9, 0, 0, micros)
+        assert bus.late_offer_messages(_message(spark, [good], at=at)).count() == late
