@@ -80,7 +80,7 @@ def local_parts(near: np.ndarray) -> np.ndarray:
 
 
 def shared_buckets(bands: DataFrame) -> DataFrame:
-    """Rows of (key, id) whose key occurs more than once, dealt into chunks of at most ``CHUNK`` rows."""
+    """Distinct rows of (key, id) whose key has several ids, dealt into chunks of at most ``CHUNK`` rows."""
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -102,6 +102,8 @@ def shared_buckets(bands: DataFrame) -> DataFrame:
         for batch in batches:
             keys = np.concatenate([keys, batch.column("key").to_numpy()])
             ids = np.concatenate([ids, batch.column("id").to_numpy()])
+            fresh = np.append(True, (np.diff(keys) != 0) | (np.diff(ids) != 0))[:len(keys)]
+            keys, ids = keys[fresh], ids[fresh]
             yield cut(final=False)
         yield cut(final=True)
 

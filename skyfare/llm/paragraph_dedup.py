@@ -3,7 +3,7 @@
 Paragraphs are the lines of a text. Each one's word shingles give MinHash bands;
 their number is tuned so that similar paragraphs almost surely share one. In each
 bucket of colliding paragraphs the exact Jaccard similarity of the full sets
-decides. Components of links are clusters, of which the first paragraph stays.
+decides. Paragraphs of equal sets are one node, known by the set's hash. Components of links are clusters, of which the first paragraph stays.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from .near_duplicates import MIN_PERCENT, SHINGLE_WORDS, band_keys, link_similar
 MIN_WORDS = 16
 RECALL = 0.999
 BAND_ROWS = 4
-_PARAGRAPHS = "id long, doc_id long, paragraph int, n_words int, whole long, bands array<long>, items binary"
+_PARAGRAPHS = "id long, doc_id long, paragraph int, n_words int, whole long, bands array<long>"
 
 
 def bands_for(percent: int, rows: int = BAND_ROWS, recall: float = RECALL) -> int:
@@ -48,47 +48,56 @@ def duplicate_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, words: int
     folder = run_dir(spark, "paragraphs")
     bands = bands_for(percent)
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def paragraph_sets(batch: pa.RecordBatch) -> tuple[list, list[np.ndarray]]:
+        """(doc_id, place, words) and the shingles of all paragraphs that are long enough."""
+        places, lines = [], []
+        for name, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch, "text")):
+            for place, line in enumerate(text.split("\n")):
+                if len(line) >= 2 * min_words - 1 and (size := len(line.split())) >= min_words:
+                    places.append((name, place, size))
+                    lines.append(line)
+        found = [(p, s) for p, s in zip(places, shingle_sets(lines, words)) if len(s)]
+        return [p for p, _ in found], [s for _, s in found]
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 40
         for batch in slices(batches, "text"):
-            names, places, lines, sizes = [], [], [], []
-            for name, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch, "text")):
-                for place, line in enumerate(text.split("\n")):
-                    if len(line) >= 2 * min_words - 1 and (size := len(line.split())) >= min_words:
-                        names.append(name)
-                        places.append(place)
-                        lines.append(line)
-                        sizes.append(size)
-            sets = shingle_sets(lines, words)
-            usable = [k for k, s in enumerate(sets) if len(s)]
-            if usable:
-                keep = [sets[k] for k in usable]
+            places, sets = paragraph_sets(batch)
+            if sets:
+                names, numbers, sizes = zip(*places)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(number + np.arange(len(keep))), pa.array([names[k] for k in usable], pa.int64()),
-                     pa.array([places[k] for k in usable], pa.int32()), pa.array([sizes[k] for k in usable], pa.int32()),
-                     pa.array(np.array([set_hash(s) for s in keep]).view(np.int64)),
-                     pa.array(list(band_keys(min_hashes(keep, bands * BAND_ROWS), BAND_ROWS)), pa.list_(pa.int64())),
-                     pa.array([s.tobytes() for s in keep], pa.binary())],
-                    ["id", "doc_id", "paragraph", "n_words", "whole", "bands", "items"])
-                number += len(keep)
-
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(split, _PARAGRAPHS)
-     .write.parquet(f"{folder}/paragraphs"))
+                    [pa.array(number + np.arange(len(sets))), pa.array(names, pa.int64()), pa.array(numbers, pa.int32()),
+                     pa.array(sizes, pa.int32()), pa.array(np.array([set_hash(s) for s in sets]).view(np.int64)),
+                     pa.array(list(band_keys(min_hashes(sets, bands * BAND_ROWS), BAND_ROWS)), pa.list_(pa.int64()))],
+                    ["id", "doc_id", "paragraph", "n_words", "whole", "bands"])
+                number += len(sets)
+
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = {set_hash(s): s for s in paragraph_sets(batch)[1]}
+            if sets:
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(list(sets)).view(np.int64)),
+                                                  pa.array([s.tobytes() for s in sets.values()], pa.binary())], ["id", "items"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts.mapInArrow(sign, _PARAGRAPHS).write.parquet(f"{folder}/paragraphs")
     stored = spark.read.schema(_PARAGRAPHS).parquet(f"{folder}/paragraphs")
-    same = stored.groupBy("whole").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    copies = stored.select("whole", "id").join(same.filter("n > 1"), "whole").filter("id != first").select(
-        F.col("id").alias("a"), F.col("first").alias("b"))
-    keys = stored.select("id", F.posexplode("bands")).select(F.xxhash64("pos", "col").alias("key"), "id")
-    single = keys.join(copies.select(F.col("a").alias("id")), "id", "left_anti")
+    keys = stored.select(F.col("whole").alias("id"), F.posexplode("bands")).select(F.xxhash64("pos", "col").alias("key"), "id")
+    shared_buckets(keys).write.parquet(f"{folder}/buckets")
+    buckets = spark.read.parquet(f"{folder}/buckets")
+    sets = texts.mapInArrow(full_sets, "id long, items binary").join(buckets.select("id").distinct(), "id", "left_semi")
 
     def compare(table: pa.Table) -> pa.Table:
         items = [np.frombuffer(x, np.uint64) for x in table.column("items").to_pylist()]
         return link_similar(table.column("id").to_numpy(), items, percent)
 
-    similar = (shared_buckets(single).join(stored.select("id", "items"), "id").groupBy("key", "chunk")
+    similar = (buckets.join(sets.dropDuplicates(["id"]), "id").groupBy("key", "chunk")
                .applyInArrow(compare, "a long, b long"))
-    parts = connected_components(similar.union(copies))
-    found = stored.select("id", "doc_id", "paragraph", "n_words").join(parts, F.col("id") == F.col("node"))
+    parts = connected_components(similar)
+    repeated = stored.groupBy("whole").agg(F.count("*").alias("n")).filter("n > 1").join(
+        parts, F.col("whole") == F.col("node"), "left_anti").select("whole", F.col("whole").alias("component"))
+    parts = parts.select(F.col("node").alias("whole"), "component").union(repeated)
+    found = stored.select("id", "doc_id", "paragraph", "n_words", "whole").join(parts, "whole")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "paragraph", "id")
     first = found.groupBy("component").agg(F.min(place).alias("stays"))
     return found.join(first, "component").select(
