@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from itertools import repeat
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -87,8 +88,10 @@ class WordTokenizer:
         index, plain, other, cut = self._index, {}, [], []
         for word in words:
             stem = word[:-1] if word[-1:] in TAILS else word
-            if stem.isalpha() and "\u03a3" not in stem:  # the lower case of sigma depends on its place
-                stem = stem.lower()
+            lower = stem.lower()
+            # left out: letters that normalisation splits, and sigma, whose lower case depends on its place
+            if stem.isalpha() and (stem.isascii() or lower.isalpha() and is_normalized("NFC", stem) and "\u03a3" not in stem):
+                stem = lower
                 if stem not in index:
                     plain[stem] = None
                 if stem != word:
