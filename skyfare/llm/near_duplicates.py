@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_dir
@@ -33,6 +33,8 @@ SKETCH_BITS = 512
 #: Standard deviations that an estimate may lie below the threshold before a pair is dropped.
 SLACK = 4.5
 CHUNK, BLOCK = 4096, 1024
+#: Bits of the broadcast map of clustered ids: 8 MB, whatever the size of the corpus.
+MAP_BITS = 1 << 26
 
 
 def band_keys(samples: np.ndarray, rows: int) -> np.ndarray:
@@ -165,6 +167,23 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
             .applyInArrow(compare, "a long, b long"))
 
 
+def likely_members(texts: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` is a ``node`` of ``clusters``, and few others.
+
+    The nodes are hashed to a bitmap of fixed size, which every task gets. So texts without a
+    candidate are dropped where they are read, before the join on ids moves any text.
+    """
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(MAP_BITS)) + 1
+
+    bitmap = clusters.groupBy(F.bitmap_bucket_number(slot("node")).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot("node"))).alias("bits"))
+    place = F.bitmap_bit_position(slot("doc_id"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (place % 8).cast("int")) == 1
+    return texts.join(F.broadcast(bitmap), (F.bitmap_bucket_number(slot("doc_id")) == F.col("bucket")) & marked, "left_semi")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """Class every document: (doc_id, n_shingles, component_id, kept), a row for each row of ``docs``.
 
@@ -213,7 +232,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
             yield pa.RecordBatch.from_arrays([batch.column("cluster"), batch.column("id"),
                                               pa.array([s.tobytes() for s in sets], pa.binary())], ["cluster", "id", "items"])
 
-    members = texts.join(clusters, F.col("doc_id") == F.col("node")).select(
+    members = likely_members(texts, clusters).join(clusters, F.col("doc_id") == F.col("node")).select(
         F.col("component").alias("cluster"), F.col("doc_id").alias("id"), "text")
     members.mapInArrow(collect_sets, "cluster long, id long, items binary").write.parquet(f"{folder}/sets")
     links = linked_sets(spark.read.parquet(f"{folder}/sets"), percent)
