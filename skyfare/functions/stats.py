@@ -1,7 +1,7 @@
 """Distribution functions the model summary needs and Spark SQL lacks.
 
-Only the Student t distribution is needed: two-sided p-values of the fitted
-coefficients. It is computed through the regularized incomplete beta function,
+Only the Student t distribution is needed: two-sided p-values and intervals of
+the fitted coefficients. It is computed through the regularized incomplete beta function,
 evaluated with its continued fraction (Lentz's method).
 """
 
@@ -35,8 +35,8 @@ def _beta_fraction(a: float, b: float, x: float) -> float:
         step = d * c
         h *= step
         if abs(step - 1.0) < _EPS:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"the beta fraction does not converge for a={a}, b={b}, x={x}")
 
 
 def _log_beta(a: float, b: float) -> float:
@@ -65,9 +65,19 @@ def regularized_beta(a: float, b: float, x: float, one_minus_x: float | None = N
     return 1.0 - math.exp(log_front) * _beta_fraction(b, a, y) / b
 
 
-# Above this many degrees of freedom the t law is the normal law to within
-# t**4 / (4 * dof) relative, and the normal tail is used.
-NORMAL_DOF = 1e9
+# From this many degrees of freedom on, t is turned into the normal score of equal
+# probability. Both ways agree there within 1e-9, so p-values do not jump.
+NORMAL_SCORE_DOF = 1e4
+
+
+def _normal_score(t: float, dof: float) -> float:
+    """Hill's expansion (1970) of the normal score that has the tail probability of ``t``."""
+    a = dof - 0.5
+    b = 48.0 * a * a
+    z = math.sqrt(a * math.log1p(t * t / dof))
+    first = (z ** 3 + 3.0 * z) / b
+    second = (4.0 * z ** 7 + 33.0 * z ** 5 + 240.0 * z ** 3 + 855.0 * z) / (10.0 * b * b)
+    return z + first - second
 
 
 def student_t_two_sided(t: float | None, dof: float | None) -> float | None:
@@ -76,7 +86,25 @@ def student_t_two_sided(t: float | None, dof: float | None) -> float | None:
         return None
     if math.isinf(t):
         return 0.0
-    if dof > NORMAL_DOF:
-        return math.erfc(abs(t) / math.sqrt(2.0))
+    if dof >= NORMAL_SCORE_DOF:
+        return math.erfc(_normal_score(t, dof) / math.sqrt(2.0))
     t2 = t * t
     return regularized_beta(dof / 2.0, 0.5, dof / (dof + t2), t2 / (dof + t2))
+
+
+def student_t_quantile(p: float, dof: float) -> float:
+    """The value that Student's t with ``dof`` degrees of freedom stays below with probability ``p`` > 1/2.
+
+    Newton's method from zero: the upper tail is convex there, so the steps
+    approach the quantile from below and never pass it.
+    """
+    log_scale = -_log_beta(0.5 * dof, 0.5) - 0.5 * math.log(dof)
+    tail = 1.0 - p
+    t = 0.0
+    for _ in range(500):
+        density = math.exp(log_scale - 0.5 * (dof + 1.0) * math.log1p(t * t / dof))
+        step = (0.5 * student_t_two_sided(t, dof) - tail) / density
+        t += step
+        if abs(step) <= 1e-12 * t:
+            break
+    return t

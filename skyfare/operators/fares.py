@@ -105,6 +105,19 @@ def fare_drop_events(offers: DataFrame) -> DataFrame:
                     (F.col("previous_fare") - F.col("cheapest_fare")).alias("fare_drop")))
 
 
+def route_price_alerts(alerts: DataFrame, offers: DataFrame) -> DataFrame:
+    """Every search since an alert was created whose cheapest fare lies below the alert's price.
+
+    Offers are reduced to one row per search before the join on route and flight
+    date. Alerts without a route, a date or a proper price match nothing.
+    """
+    valid = alerts.filter(F.col("max_price").isNotNull() & ~F.isnan("max_price"))
+    fares = snapshot_fares(offers).select(*ROUTE, "flight_date", "extraction_date_time", "snapshot_time", "cheapest_fare")
+    return (fares.join(valid, [*ROUTE, "flight_date"])
+            .filter((F.col("snapshot_time") >= F.col("created_at")) & (F.col("cheapest_fare") < F.col("max_price")))
+            .select("alert_id", *ROUTE, "flight_date", "extraction_date_time", "cheapest_fare", "max_price"))
+
+
 def fare_volatility(offers: DataFrame) -> DataFrame:
     """Spread of the cheapest fare of each route and flight date across its searches."""
     return (snapshot_fares(offers)

@@ -28,6 +28,7 @@ from skyfare.functions.offers import (
     strip,
     valid_price,
 )
+from skyfare.session import stored
 
 # Flights departing before this day have a complete price history.
 DEFAULT_CUTOFF = dt.date(2026, 5, 20)
@@ -183,11 +184,11 @@ def min_price_by_date(rows: DataFrame) -> DataFrame:
 def label_min_price(rows: DataFrame) -> DataFrame:
     """Attach each row's route-date minimum; keeps the row count.
 
-    Aggregate-then-join: only the partial minimums are shuffled, and the joined
-    side has one row per route-date, so adaptive execution can broadcast it
-    once its measured size is small.
+    Aggregate-then-join: only the partial minimums are shuffled. They are stored,
+    one row per route-date, so the join is planned with their real size and the
+    rows themselves are not shuffled while the minimums are small.
     """
-    mins = min_price_by_date(rows)
+    mins = stored(min_price_by_date(rows), "minima")
     return rows.join(mins, [*ROUTE, "flight_date"], "inner")
 
 

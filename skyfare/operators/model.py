@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfare.functions.offers import ROUTE
-from skyfare.functions.stats import student_t_two_sided
-from skyfare.session import ship_package
+from skyfare.functions.stats import student_t_quantile, student_t_two_sided
+from skyfare.session import ship_package, stored
 
 MODEL_COLUMNS = [*ROUTE, "b_price", "b_lag", "n", "trained_at"]
 
@@ -30,6 +30,9 @@ _ORDER_BUCKET_SHIFT = 54
 # collinear and the minimum-norm solution is used.
 COLLINEAR_TOLERANCE = 1e-12
 
+# A residual sum of squares up to this share of the label's is rounding: the fit is exact.
+EXACT_FIT = 1e-12
+
 
 def _sum_columns(where: Column | None = None, price: str = "price", lag: str = "lag",
                  label: str = "min_price") -> list[Column]:
@@ -212,7 +215,7 @@ def holdout_error_by_route(rows: DataFrame, test_size: float = 0.2, seed: int =
     split = split_train_test(rows, test_size, seed)
     train = split.filter(F.col("side") == "train")
     test = split.filter(F.col("side") == "test")
-    models = fit_route_models(train).withColumnRenamed("n", "n_train")
+    models = stored(fit_route_models(train).withColumnRenamed("n", "n_train"), "coefficients")
     return (test.join(models, ROUTE, "inner")
             .withColumn("e", prediction() - F.col("min_price"))
             .groupBy(*ROUTE, "n_train")
@@ -238,22 +241,63 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def model_summary(rows: DataFrame) -> DataFrame:
-    """Fit statistics of every route model as a table, one row per route.
+def _fit_with_residuals(rows: DataFrame) -> DataFrame:
+    """Per route: the sums and coefficients of the fit, and the moments of its residuals.
 
-    Two passes over the rows, both partial aggregates: the sums for the fit,
-    then the residual moments. Only the Student t p-values need Python; they
-    run on the one-row-per-route result.
+    Two passes over the rows, both partial aggregates. The coefficients are
+    stored in between, so the second pass joins them without moving the rows.
     """
-    ship_package(rows.sparkSession)
-    fit = solve_normal_equations(_sums(rows))
-    coef = fit.select(*ROUTE, "b_price", "b_lag")
-    resid = (rows.join(coef, ROUTE, "inner")
+    fit = stored(solve_normal_equations(_sums(rows)), "coefficients")
+    resid = (rows.join(fit.select(*ROUTE, "b_price", "b_lag"), ROUTE, "inner")
              .withColumn("e", F.col("min_price") - prediction())
              .groupBy(*ROUTE)
              .agg(F.sum(F.col("e") * F.col("e")).alias("sse"),
                   F.skewness("e").alias("skew"),
                   (F.kurtosis("e") + F.lit(3.0)).alias("kurtosis")))
+    return fit.join(resid, ROUTE, "inner")
+
+
+def model_confidence_intervals(rows: DataFrame) -> DataFrame:
+    """95 per cent intervals of every route model's coefficients, and the p-value of its F statistic.
+
+    All five are null for routes with at most two rows, with collinear
+    features, or with a fit that is exact up to rounding. Only the quantiles of
+    Student's t need Python; they run on the one-row-per-route result.
+    """
+    ship_package(rows.sparkSession)
+    d = F.col("n").cast("double") - 2
+    s2 = F.try_divide(F.col("sse"), d)
+    defined = ((F.col("n") > 2) & (F.col("det") > F.lit(COLLINEAR_TOLERANCE) * F.col("spp") * F.col("sll"))
+               & (F.col("sse") > F.lit(EXACT_FIT) * F.col("syy")))
+    f_stat = F.try_divide(F.col("syy") - F.col("sse"), 2 * s2)
+    stats = _fit_with_residuals(rows).select(
+        *ROUTE, "n", "b_price", "b_lag",
+        F.when(defined, F.sqrt(F.try_divide(s2 * F.col("sll"), F.col("det")))).alias("se_price"),
+        F.when(defined, F.sqrt(F.try_divide(s2 * F.col("spp"), F.col("det")))).alias("se_lag"),
+        F.when(defined, F.exp(-d / 2 * F.log1p(2 * f_stat / d))).alias("f_pvalue"),
+        F.when(defined, d).alias("d"), F.lit(None).cast("double").alias("q"))
+
+    def quantiles(frames):
+        for pdf in frames:
+            pdf["q"] = [None if pd.isna(dof) else student_t_quantile(0.975, dof) for dof in pdf["d"]]
+            yield pdf
+
+    q = F.col("q")
+    return (stats.mapInPandas(quantiles, stats.schema)
+            .select(*ROUTE, "n",
+                    (F.col("b_price") - q * F.col("se_price")).alias("price_low"),
+                    (F.col("b_price") + q * F.col("se_price")).alias("price_high"),
+                    (F.col("b_lag") - q * F.col("se_lag")).alias("lag_low"),
+                    (F.col("b_lag") + q * F.col("se_lag")).alias("lag_high"),
+                    "f_pvalue"))
+
+
+def model_summary(rows: DataFrame) -> DataFrame:
+    """Fit statistics of every route model as a table, one row per route.
+
+    Only the Student t p-values need Python; they run on the one-row-per-route result.
+    """
+    ship_package(rows.sparkSession)
     n = F.col("n").cast("double")
     d = n - F.lit(2.0)
     ok = F.col("n") > F.lit(2)
@@ -263,7 +307,7 @@ def model_summary(rows: DataFrame) -> DataFrame:
     half_tr = (F.col("spp") + F.col("sll")) / 2
     gap = F.sqrt(F.greatest(half_tr * half_tr - F.col("det"), F.lit(0.0)))
     cond = F.sqrt(F.try_divide(half_tr + gap, half_tr - gap))
-    stats = fit.join(resid, ROUTE, "inner").select(
+    stats = _fit_with_residuals(rows).select(
         *ROUTE, "n", "b_price", "b_lag", "det",
         F.when(ok, F.sqrt(F.try_divide(s2 * F.col("sll"), F.col("det")))).alias("se_price"),
         F.when(ok, F.sqrt(F.try_divide(s2 * F.col("spp"), F.col("det")))).alias("se_lag"),
@@ -322,7 +366,7 @@ def residual_diagnostics(rows: DataFrame, seed: int = 0) -> DataFrame:
     than 8 rows get null normality tests. Everything is a native aggregate or a
     window over one hash bucket, so no route is sorted in a single task.
     """
-    coef = fit_route_models(rows).select(*ROUTE, "b_price", "b_lag")
+    coef = stored(fit_route_models(rows).select(*ROUTE, "b_price", "b_lag"), "coefficients")
     order = F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns])
     resid = (rows.join(coef, ROUTE, "inner")
              .select(*ROUTE, (F.col("min_price") - prediction()).alias("e"), order.alias("h"))

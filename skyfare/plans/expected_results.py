@@ -185,6 +185,12 @@ SQL["fare_drop_events"] = (
     "AND snapshot_time IS NOT NULL) SELECT origin, destination, flight_date, extraction_date_time, previous_fare, "
     "cheapest_fare AS fare, previous_fare - cheapest_fare AS fare_drop FROM s WHERE cheapest_fare < previous_fare")
 
+SQL["route_price_alerts"] = (
+    "WITH " + _typed() + ", " + _SNAPS + " SELECT a.alert_id, a.origin, a.destination, a.flight_date, "
+    "s.extraction_date_time, s.cheapest_fare, a.max_price FROM fare_alerts a, snaps s WHERE a.origin = s.origin "
+    "AND a.destination = s.destination AND a.flight_date = s.flight_date AND s.snapshot_time >= a.created_at "
+    "AND s.cheapest_fare < a.max_price AND NOT isnan(a.max_price)")
+
 SQL["fare_volatility"] = (
     "WITH " + _typed() + ", " + _SNAPS + " SELECT origin, destination, flight_date, count(*) AS snapshots, "
     "min(cheapest_fare) AS min_fare, max(cheapest_fare) AS max_fare, max(cheapest_fare) - min(cheapest_fare) "

@@ -74,6 +74,11 @@ def fare_drop_events(spark: SparkSession, folder: str) -> DataFrame:
     return fares.fare_drop_events(_offers(spark, folder))
 
 
+def route_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches that found a fare below the price of a buyer's alert (``fare_alerts``)."""
+    return fares.route_price_alerts(read_table(spark, folder, "fare_alerts"), _offers(spark, folder))
+
+
 def fare_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """Spread of cheapest fares per route and flight date."""
     return fares.fare_volatility(_offers(spark, folder))

@@ -71,6 +71,11 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
     return model.model_summary(_training_rows(spark, folder))
 
 
+def model_confidence_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """95 per cent intervals of every route model's coefficients, and its F statistic's p-value."""
+    return model.model_confidence_intervals(_training_rows(spark, folder))
+
+
 def residual_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     """Jarque-Bera, omnibus and Durbin-Watson diagnostics of every route model's residuals."""
     return model.residual_diagnostics(_training_rows(spark, folder))

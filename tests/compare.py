@@ -12,7 +12,7 @@ from collections import defaultdict
 import duckdb
 
 TABLES = ["fare_offers", "offer_lines", "offer_messages", "page_captures", "advice_requests",
-          "flight_routes", "route_models"]
+          "flight_routes", "route_models", "fare_alerts"]
 
 REL_TOL = 1e-9
 ABS_TOL = 1e-9

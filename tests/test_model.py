@@ -94,6 +94,43 @@ def test_summary_matches_numpy(spark):
     assert 0.0 <= s["p_price"] <= 1.0
 
 
+def test_student_t_does_not_jump_where_the_method_changes():
+    from skyfare.functions import stats
+    dof = stats.NORMAL_SCORE_DOF
+    for t in (0.1, 1.0, 1.96, 3.0, 6.0, 12.0):
+        exact = stats.regularized_beta(dof / 2, 0.5, dof / (dof + t * t), t * t / (dof + t * t))
+        assert student_t_two_sided(t, dof) == pytest.approx(exact, rel=1e-9)
+
+
+def test_student_t_quantiles_are_the_published_ones():
+    from skyfare.functions.stats import student_t_quantile
+    published = {1: 12.7062047362, 2: 4.30265272991, 10: 2.22813885196, 30: 2.04227245630, 1e15: 1.95996398454}
+    for dof, value in published.items():
+        assert student_t_quantile(0.975, dof) == pytest.approx(value, rel=1e-10)
+
+
+def test_confidence_intervals_match_numpy_and_need_a_proper_fit(spark):
+    rng = np.random.default_rng(3)
+    price, lag = rng.uniform(40, 300, 32), rng.integers(0, 40, 32)
+    label = 0.7 * price + 1.5 * lag + rng.normal(0, 12, 32)
+    noisy = [("MAD", "LCG", float(p), int(g), float(v)) for p, g, v in zip(price, lag, label)]
+    exact = [("MAD", "BCN", float(p), int(g), 0.5 * p + 2.0 * g) for p, g in ((100, 2), (60, 3), (80, 1), (90, 5))]
+    collinear = [("MAD", "SVQ", 10.0 * g, g, v) for g, v in ((1, 9.0), (2, 17.0), (3, 28.0))]
+    few = [("MAD", "VLC", 50.0, 1, 40.0), ("MAD", "VLC", 70.0, 5, 40.0)]
+    df = spark.createDataFrame(noisy + exact + collinear + few, ROWS_SCHEMA)
+    got = {r["destination"]: r for r in model.model_confidence_intervals(df).collect()}
+    x = np.column_stack([price, lag.astype(float)])
+    coef = np.linalg.lstsq(x, label, rcond=None)[0]
+    sse, syy = float(((label - x @ coef) ** 2).sum()), float(label @ label)
+    reach = 2.04227245630 * np.sqrt(np.diag(sse / 30 * np.linalg.inv(x.T @ x)))
+    low, high = coef - reach, coef + reach
+    r = got["LCG"]
+    assert [r["price_low"], r["lag_low"], r["price_high"], r["lag_high"]] == pytest.approx([*low, *high], rel=1e-7)
+    assert r["f_pvalue"] == pytest.approx((sse / syy) ** 15, rel=1e-6)
+    assert {k: r["n"] for k, r in got.items()} == {"LCG": 32, "BCN": 4, "SVQ": 3, "VLC": 2}
+    assert all(v is None for k in ("BCN", "SVQ", "VLC") for v in got[k][3:])
+
+
 def test_small_routes_have_null_statistics(spark):
     df = spark.createDataFrame([("MAD", "LCG", 100.0, 2, 70.0), ("MAD", "LCG", 60.0, 3, 60.0)], ROWS_SCHEMA)
     s = model.model_summary(df).collect()[0]
