@@ -143,6 +143,19 @@ def test_current_fare_keeps_every_request(spark, medium):
     assert got.count() == req.count() and got.select("request_id").distinct().count() == req.count()
 
 
+def test_only_requested_routes_and_dates_are_looked_up(spark):
+    requests = spark.createDataFrame(
+        [(1, "MAD", "LCG", "2026-3-10", T0), (2, "MAD", "LCG", "2026-03-10", T0), (3, "LCG", "MAD", "soon", T0),
+         (4, None, "LCG", "2026-03-11", T0)], REQ_SCHEMA)
+    offers = spark.createDataFrame(
+        [_offer("2026-03-10", "2026-01-01,10:00:00", "50")] * 2 + [
+            _offer("2026-03-11", "2026-01-01,10:00:00", "60"), _offer("soon", "2026-01-01,10:00:00", "70", route=("LCG", "MAD")),
+            _offer("2026-03-10", "2026-01-01,10:00:00", "80", route=("LCG", "MAD"))], OFFER_SCHEMA)
+    kept = advice.requested_offers(offers, requests)
+    assert kept.columns == offers.columns
+    assert [r["price"] for r in kept.collect()] == ["50", "50"]
+
+
 def test_stale_search_counts_as_no_fare_with_max_age(spark):
     asked = dt.datetime(2026, 3, 5, 12)
     offers = spark.createDataFrame([_offer("2026-03-10", "2026-03-02,08:00:00", "100")], OFFER_SCHEMA)
