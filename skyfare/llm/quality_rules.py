@@ -2,11 +2,12 @@
 
 Every document is measured with built-in functions only. A base rule drops very
 short and very repetitive documents. Each further rule compares a measure with a
-threshold of the document's stratum (its language). The threshold is the
-strictest one for which labelled good documents prove, by an exact binomial
-bound, that no more than the allowed share of good documents is rejected.
-Thresholds are tried from the mildest on and the first failure ends the search,
-so that only the number of rules and strata needs a (Bonferroni) correction.
+threshold of the document's stratum (its language). The thresholds of all rules
+are tightened together. The strictest setting stays for which labelled good
+documents prove, by an exact binomial bound, that all rules together reject no
+more than the allowed share of good documents. Settings are tried in a fixed
+order from the mildest on and the first failure ends the search, so that only
+the number of strata needs a (Bonferroni) correction.
 """
 
 from __future__ import annotations
@@ -27,6 +28,11 @@ RULES = {
     "repeat_share": [0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03, 0.01],
     "dup_line_share": [0.9, 0.7, 0.5, 0.4, 0.3, 0.2, 0.1, 0.05],
 }
+_STEPS = len(RULES["marks_per_word"]) - 1
+#: Joint thresholds of all rules, in the order in which they are tried. The rules on repeats tighten
+#: later than the one on marks, because the base rule already bounds repeats.
+SETTINGS = [(marks, *[RULES[rule][k * k * (len(RULES[rule]) - 1) // _STEPS**2] for rule in ("repeat_share", "dup_line_share")])
+            for k, marks in enumerate(RULES["marks_per_word"])]
 MAX_FALSE_REJECTION = 0.05
 CONFIDENCE = 0.95
 
@@ -108,29 +114,31 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 
 def choose_thresholds(measures: DataFrame, labels: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION,
                       confidence: float = CONFIDENCE) -> DataFrame:
-    """The strictest proven threshold of each rule and stratum; a row for each stratum (null if none is proven).
+    """The thresholds of the strictest proven setting; a row for each stratum that has one.
 
     The holdout is every labelled good document that passes the base rule, one
-    row for each id. The allowed share is divided among the rules, so that all
-    rules together keep within it, with the given confidence for all strata.
+    row for each id. All rules together keep within the allowed share, with the
+    given confidence for all strata. A stratum with too few labelled documents to
+    prove even the mildest setting has no row.
     """
     good = labels.filter("quality = 1").select(F.col("doc_id").alias("labelled")).distinct()
     held = (measures.filter(~F.col("base_failed")).select(
         F.col("row.doc_id").alias("labelled"), F.coalesce(F.col("row.lang"), F.lit("")).alias("stratum"), *RULES)
         .join(good, "labelled", "left_semi"))
+    rejects = lambda setting: reduce(lambda a, b: a | b, [F.col(rule) > limit for rule, limit in zip(RULES, setting)])
     counts = held.groupBy("stratum").agg(F.count("*").alias("n"), *[
-        F.count_if(F.col(rule) > limit).alias(f"{rule}_{k}") for rule, limits in RULES.items()
-        for k, limit in enumerate(limits)])
-    tests = counts.select("stratum", "n", F.count("*").over(Window.partitionBy()).alias("strata"), F.explode(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(k).alias("step"), F.lit(limit).alias("threshold"),
-                 F.col(f"{rule}_{k}").alias("rejected")) for rule, limits in RULES.items()
-        for k, limit in enumerate(limits)])).alias("t")).select("stratum", "n", "strata", "t.*")
-    chance = binomial_tail(F.col("rejected"), F.col("n"), max_false_rejection / len(RULES))
-    tests = tests.withColumn("failed", chance > (1 - confidence) / (len(RULES) * F.col("strata")))
-    so_far = Window.partitionBy("stratum", "rule").orderBy("step")
+        F.count_if(rejects(setting)).alias(f"rejected_{k}") for k, setting in enumerate(SETTINGS)])
+    # counted in a step of its own: beside the generator, the window would count its rows
+    counts = counts.withColumn("strata", F.count("*").over(Window.partitionBy()))
+    tests = counts.select("stratum", "n", "strata", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("step"), F.col(f"rejected_{k}").alias("rejected"),
+                 *[F.lit(limit).alias(f"max_{rule}") for rule, limit in zip(RULES, setting)])
+        for k, setting in enumerate(SETTINGS)])).alias("t")).select("stratum", "n", "strata", "t.*")
+    chance = binomial_tail(F.col("rejected"), F.col("n"), max_false_rejection)
+    tests = tests.withColumn("failed", chance > (1 - confidence) / F.col("strata"))
+    so_far = Window.partitionBy("stratum").orderBy("step")
     proven = tests.withColumn("failed", F.max("failed").over(so_far)).filter(~F.col("failed"))
-    return proven.groupBy("stratum").agg(*[F.min(F.when(F.col("rule") == rule, F.col("threshold"))).alias(f"max_{rule}")
-                                           for rule in RULES])
+    return proven.groupBy("stratum").agg(*[F.min(f"max_{rule}").alias(f"max_{rule}") for rule in RULES])
 
 
 def judge(measures: DataFrame, thresholds: DataFrame) -> DataFrame:
