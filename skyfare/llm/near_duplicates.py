@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import run_dir
-from .batches import prepare, slices, texts_of
+from ..session import run_dir, stored
+from .batches import prepare, slices, texts_of, whole_row
 from .components import connected_components
 from .hashing import min_hashes, mix, shingle_sets
 
@@ -243,6 +243,16 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """``docs`` without the documents that ``near_duplicates`` does not keep; rows without an id stay."""
-    gone = near_duplicates(docs, words, percent).filter("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    """One row of ``docs`` for each group of near duplicates: that of the smallest ``doc_id``.
+
+    Every row counts as a document of its own, so that of rows that repeat as a
+    whole, or that have no id, one stays as well. Rows without words all stay.
+    """
+    rows = stored(docs.select(whole_row(docs), F.monotonically_increasing_id().alias("number")), "numbered")
+    groups = stored(near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), words, percent).select(
+        F.col("doc_id").alias("number"), F.col("component_id").alias("component")), "groups")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
+    stays = (groups.join(rows.select("number", F.col("row.doc_id").alias("doc_id")), "number")
+             .groupBy("component").agg(F.min(place).alias("first")).select("first.number"))
+    gone = stored(groups.select("number").join(stays, "number", "left_anti"), "gone")
+    return rows.join(gone, "number", "left_anti").select("row.*")
