@@ -113,8 +113,11 @@ def shared_buckets(bands: DataFrame) -> DataFrame:
             .mapInArrow(runs, "key long, chunk long, id long"))
 
 
-def similar_sketches(signatures: DataFrame, most_bits: int) -> DataFrame:
-    """Links (a, b) that join all ids of ``signatures`` (id, bands, sketch) that share a band and a like sketch."""
+def similar_sketches(signatures: DataFrame, most_bits: int, repeated: bool = False) -> DataFrame:
+    """Links (a, b) that join the ids of ``signatures`` (id, bands, sketch) that share a band and a like sketch.
+
+    In a bucket of several chunks, only ids of one chunk are linked. With ``repeated``, equal rows may occur.
+    """
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
@@ -126,7 +129,8 @@ def similar_sketches(signatures: DataFrame, most_bits: int) -> DataFrame:
         return pa.table({"a": ids[linked], "b": ids[part[linked]]})
 
     bands = signatures.select("id", F.posexplode("bands")).select(F.xxhash64("pos", "col").alias("key"), "id")
-    return (shared_buckets(bands).join(signatures.select("id", "sketch"), "id").groupBy("key", "chunk")
+    sketches = signatures.select("id", "sketch").dropDuplicates(["id"]) if repeated else signatures.select("id", "sketch")
+    return (shared_buckets(bands).join(sketches, "id").groupBy("key", "chunk")
             .applyInArrow(compare, "a long, b long").distinct())
 
 

@@ -1,9 +1,11 @@
 """Removal of near-duplicate paragraphs.
 
 Paragraphs are the lines of a text. Each one's word shingles give MinHash bands;
-their number is tuned so that similar paragraphs almost surely share one. In each
-bucket of colliding paragraphs the exact Jaccard similarity of the full sets
-decides. Paragraphs of equal sets are one node, known by the set's hash. Components of links are clusters, of which the first paragraph stays.
+their number is tuned so that similar paragraphs almost surely share one. Paragraphs
+that share a band and have like sketches form loose groups, and inside a group the
+exact Jaccard similarity of the full sets decides, however large the group is.
+Paragraphs of equal sets are one node, known by the set's hash. Components of links
+are clusters, of which the first paragraph stays.
 """
 
 from __future__ import annotations
@@ -21,12 +23,13 @@ from ..session import run_dir
 from .batches import prepare, slices, texts_of
 from .components import connected_components
 from .hashing import min_hashes, shingle_sets
-from .near_duplicates import MIN_PERCENT, SHINGLE_WORDS, band_keys, link_similar, set_hash, shared_buckets
+from .near_duplicates import (MIN_PERCENT, SHINGLE_WORDS, band_keys, likely_members, linked_sets, max_differing_bits,
+                              odd_sketches, set_hash, similar_sketches)
 
 MIN_WORDS = 16
 RECALL = 0.999
 BAND_ROWS = 4
-_PARAGRAPHS = "id long, doc_id long, paragraph int, n_words int, whole long, bands array<long>"
+_PARAGRAPHS = "id long, doc_id long, paragraph int, n_words int, whole long, bands array<long>, sketch binary"
 
 
 def bands_for(percent: int, rows: int = BAND_ROWS, recall: float = RECALL) -> int:
@@ -65,35 +68,38 @@ def duplicate_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, words: int
             places, sets = paragraph_sets(batch)
             if sets:
                 names, numbers, sizes = zip(*places)
+                whole = np.array([set_hash(s) for s in sets])
+                # of equal sets in a batch, the first is signed
+                firsts = np.unique(whole, return_index=True)[1].tolist()
+                drawn = min_hashes([sets[k] for k in firsts], bands * BAND_ROWS)
+                keys: list = [None] * len(sets)
+                sketches: list = [None] * len(sets)
+                for k, row, sketch in zip(firsts, band_keys(drawn, BAND_ROWS), odd_sketches(drawn)):
+                    keys[k], sketches[k] = row, sketch.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(number + np.arange(len(sets))), pa.array(names, pa.int64()), pa.array(numbers, pa.int32()),
-                     pa.array(sizes, pa.int32()), pa.array(np.array([set_hash(s) for s in sets]).view(np.int64)),
-                     pa.array(list(band_keys(min_hashes(sets, bands * BAND_ROWS), BAND_ROWS)), pa.list_(pa.int64()))],
-                    ["id", "doc_id", "paragraph", "n_words", "whole", "bands"])
+                     pa.array(sizes, pa.int32()), pa.array(whole.view(np.int64)), pa.array(keys, pa.list_(pa.int64())),
+                     pa.array(sketches, pa.binary())],
+                    ["id", "doc_id", "paragraph", "n_words", "whole", "bands", "sketch"])
                 number += len(sets)
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct sets of each batch; the hash of a set is its ``doc_id``."""
         for batch in slices(batches, "text"):
             sets = {set_hash(s): s for s in paragraph_sets(batch)[1]}
             if sets:
                 yield pa.RecordBatch.from_arrays([pa.array(np.array(list(sets)).view(np.int64)),
-                                                  pa.array([s.tobytes() for s in sets.values()], pa.binary())], ["id", "items"])
+                                                  pa.array([s.tobytes() for s in sets.values()], pa.binary())], ["doc_id", "items"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts.mapInArrow(sign, _PARAGRAPHS).write.parquet(f"{folder}/paragraphs")
     stored = spark.read.schema(_PARAGRAPHS).parquet(f"{folder}/paragraphs")
-    keys = stored.select(F.col("whole").alias("id"), F.posexplode("bands")).select(F.xxhash64("pos", "col").alias("key"), "id")
-    shared_buckets(keys).write.parquet(f"{folder}/buckets")
-    buckets = spark.read.parquet(f"{folder}/buckets")
-    sets = texts.mapInArrow(full_sets, "id long, items binary").join(buckets.select("id").distinct(), "id", "left_semi")
-
-    def compare(table: pa.Table) -> pa.Table:
-        items = [np.frombuffer(x, np.uint64) for x in table.column("items").to_pylist()]
-        return link_similar(table.column("id").to_numpy(), items, percent)
-
-    similar = (buckets.join(sets.dropDuplicates(["id"]), "id").groupBy("key", "chunk")
-               .applyInArrow(compare, "a long, b long"))
-    parts = connected_components(similar)
+    signed = stored.filter("bands is not null").select(F.col("whole").alias("id"), "bands", "sketch")
+    groups = connected_components(similar_sketches(signed, max_differing_bits(bands * BAND_ROWS, percent), repeated=True))
+    sets = likely_members(texts.mapInArrow(full_sets, "doc_id long, items binary"), groups).dropDuplicates(["doc_id"])
+    sets.join(groups, F.col("doc_id") == F.col("node")).select(
+        F.col("component").alias("cluster"), F.col("doc_id").alias("id"), "items").write.parquet(f"{folder}/sets")
+    parts = connected_components(linked_sets(spark.read.parquet(f"{folder}/sets"), percent))
     repeated = stored.groupBy("whole").agg(F.count("*").alias("n")).filter("n > 1").join(
         parts, F.col("whole") == F.col("node"), "left_anti").select("whole", F.col("whole").alias("component"))
     parts = parts.select(F.col("node").alias("whole"), "component").union(repeated)
