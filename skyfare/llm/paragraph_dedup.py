@@ -26,7 +26,7 @@ from .hashing import min_hashes, shingle_sets
 from .near_duplicates import (MIN_PERCENT, SHINGLE_WORDS, band_keys, likely_members, linked_sets, max_differing_bits,
                               odd_sketches, set_hash, similar_sketches)
 
-MIN_WORDS = 16
+MIN_WORDS = SHINGLE_WORDS
 RECALL = 0.999
 BAND_ROWS = 4
 _PARAGRAPHS = "id long, doc_id long, paragraph int, n_words int, whole long, bands array<long>, sketch binary"
@@ -41,8 +41,8 @@ def duplicate_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, words: int
                          percent: int = MIN_PERCENT) -> DataFrame:
     """Every paragraph that has a near duplicate: (doc_id, paragraph, n_words, cluster, first_doc_id, removed).
 
-    ``paragraph`` is the number of the line in the text, from 0. Shorter
-    paragraphs than ``min_words`` words are common phrases and stay. Null and
+    ``paragraph`` is the number of the line in the text, from 0. Paragraphs
+    of fewer than ``min_words`` words hold no whole shingle by default, and stay. Null and
     empty texts have no paragraphs. In each cluster the paragraph of the smallest
     ``doc_id`` and number stays; of rows that repeat it, one stays.
     """
