@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 from . import (decontamination, near_duplicates, packing, page_text, paragraph_dedup, passage_classifier,
-               quality_rules, suffix_dedup, token_files, warc)
+               quality_rules, suffix_dedup, token_files, url_reputation, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +87,21 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def find_duplicate_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """All paragraphs of documents that have a near duplicate, with their cluster."""
     return paragraph_dedup.duplicate_paragraphs(_table(spark, folder, "documents"))
+
+
+#: Rules for URLs that need no judgement, by host and path.
+URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
+             ("net/es/", "block"), ("net/fr/", "block"))
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block the URL of every page, by rules and by the reputation of hosts.
+
+    A page's path ends with the number of the document that it shows; the labels of that document
+    are the page's outcome. It is bad if its quality is low or its text is toxic.
+    """
+    pages = _table(spark, folder, "pages")
+    number = F.regexp_extract(url_reputation.host_and_path(F.col("url"))[1], r"/(\d{1,18})(\.html|/)?$", 1).try_cast("long")
+    outcomes = pages.select("url", number.alias("doc_id")).join(_table(spark, folder, "labels"), "doc_id").select(
+        "url", (F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("bad"))
+    return url_reputation.judge_urls(pages, outcomes, URL_RULES)
