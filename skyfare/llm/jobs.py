@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir
-from . import (decontamination, near_duplicates, packing, page_text, paragraph_dedup, passage_classifier,
+from . import (decontamination, lexical_search, near_duplicates, packing, page_text, paragraph_dedup, passage_classifier,
                quality_rules, suffix_dedup, token_files, url_reputation, warc)
 
 
@@ -105,3 +105,8 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     outcomes = pages.select("url", number.alias("doc_id")).join(_table(spark, folder, "labels"), "doc_id").select(
         "url", (F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("bad"))
     return url_reputation.judge_urls(pages, outcomes, URL_RULES)
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=10)
