@@ -27,7 +27,7 @@ TOP = 10
 #: Bytes of query text that one pass over the documents searches for.
 BLOCK_BYTES = 4 << 20
 #: Postings of one shard, and the size from which intervals are scored document by document.
-SHARD_POSTINGS, LEAF = 1 << 20, 128
+SHARD_POSTINGS, LEAF = 1 << 20, 256
 _NO_ID = np.iinfo(np.int64).max
 _TOKENS = "doc_id long, n_terms long, terms binary, counts binary"
 _FOUND = "query int, doc_id long, score long"
@@ -57,67 +57,61 @@ class Shard:
     def __init__(self, ids: np.ndarray, terms: np.ndarray, docs: np.ndarray, impacts: np.ndarray, n_terms: int):
         order = np.lexsort((docs, terms))
         self.ids, self.docs, self.impacts = ids, docs[order], impacts[order]
+        self.keys = terms[order].astype(np.int64) * len(ids) + self.docs
         self.starts = np.searchsorted(terms[order], np.arange(n_terms + 1))
-        longest = int(np.diff(self.starts).max(initial=0))
-        # best[k][i]: the place of the greatest impact among the 2**k postings from i on
-        self.best = [np.arange(len(docs), dtype=np.int32)]
-        while 2 << len(self.best) - 1 <= longest:
-            last, step = self.best[-1], 1 << len(self.best) - 1
-            left, right = last[:-step], last[step:]
-            self.best.append(np.where(self.impacts[left] >= self.impacts[right], left, right))
+        levels = int(np.diff(self.starts).max(initial=1)).bit_length()
+        # best[k, i]: the place of the greatest impact among the 2**k postings from i on
+        self.best = np.tile(np.arange(len(docs), dtype=np.int32), (levels, 1))
+        for k in range(1, levels):
+            left, right = self.best[k - 1, :-(1 << k - 1)], self.best[k - 1, 1 << k - 1:]
+            self.best[k, :len(left)] = np.where(self.impacts[left] >= self.impacts[right], left, right)
 
     def greatest(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Places of the greatest impact of each range of postings; no range is empty."""
         level = np.frexp(high - low)[1] - 1
-        out = np.empty(len(low), np.int64)
-        for k in np.unique(level).tolist():
-            at = level == k
-            left, right = self.best[k][low[at]], self.best[k][high[at] - (1 << k)]
-            out[at] = np.where(self.impacts[left] >= self.impacts[right], left, right)
-        return out
+        left, right = self.best[level, low], self.best[level, high - (1 << level)]
+        return np.where(self.impacts[left] >= self.impacts[right], left, right)
 
     def search(self, terms: np.ndarray, scores: np.ndarray, ids: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``top`` best of the given results and the documents of this shard, by score and then id."""
-        low, high = self.starts[terms], self.starts[terms + 1]
         waiting: list = []
 
-        def add(first: int, last: int, low: np.ndarray, high: np.ndarray) -> None:
+        def add(first: int, last: int, terms: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
             """Put the documents ``first`` to ``last`` in line, unless their bound is too small."""
             some = high > low
             if some.any():
-                low, high = low[some], high[some]
+                terms, low, high = terms[some], low[some], high[some]
                 peaks = self.greatest(low, high)
-                bound = int(self.impacts[peaks].sum())
+                impacts = self.impacts[peaks]
+                bound = int(impacts.sum())
                 if len(scores) < top or bound >= scores[-1]:
-                    heapq.heappush(waiting, (-bound, first, last, low, high, int(peaks[np.argmax(self.impacts[peaks])])))
+                    heapq.heappush(waiting, (-bound, first, last, terms, low, high, int(self.docs[peaks[impacts.argmax()]])))
 
         def score(first: int, low: np.ndarray, high: np.ndarray, size: int) -> None:
             """Score all documents of an interval whose postings are given."""
             nonlocal scores, ids
             total = np.zeros(size, np.int64)
-            for a, b in zip(low.tolist(), high.tolist()):  # a posting list names a document once
-                total[self.docs[a:b] - first] += self.impacts[a:b]
+            held = high - low
+            places = np.repeat(high - np.cumsum(held), held) + np.arange(held.sum())
+            np.add.at(total, self.docs[places] - first, self.impacts[places])
             good = np.flatnonzero(total >= (scores[-1] if len(scores) == top else 1))
             if len(good):
                 scores, ids = np.append(scores, total[good]), np.append(ids, self.ids[first + good])
                 best = np.lexsort((ids, -scores))[:top]
                 scores, ids = scores[best], ids[best]
 
-        add(0, len(self.ids), low, high)
+        add(0, len(self.ids), terms, self.starts[terms], self.starts[terms + 1])
         while waiting:
-            bound, first, last, low, high, peak = heapq.heappop(waiting)
+            bound, first, last, terms, low, high, split = heapq.heappop(waiting)
             if len(scores) == top and -bound < scores[-1]:
                 break
             if last - first <= LEAF:
                 score(first, low, high, last - first)
                 continue
-            split = int(self.docs[peak])
-            at = np.fromiter((a + np.searchsorted(self.docs[a:b], split) for a, b in zip(low.tolist(), high.tolist())), np.int64, len(low))
-            after = at + ((at < high) & (self.docs[np.minimum(at, len(self.docs) - 1)] == split))
-            held = after > at
-            score(split, at[held], after[held], 1)
-            add(first, split, low, at)
-            add(split + 1, last, after, high)
+            at, after = np.searchsorted(self.keys, terms * len(self.ids) + np.array([[split], [split + 1]]))
+            score(split, at, after, 1)
+            add(first, split, terms, low, at)
+            add(split + 1, last, terms, after, high)
         return scores, ids
 
 
@@ -174,9 +168,10 @@ def _search_block(docs: DataFrame, texts: list[str], top: int) -> DataFrame:
             tf = counts.astype(np.int64)
             impacts = weights[terms] * (1_000_000_000 * tf // (1000 * tf + 8 * norm[owner]))
             ids = table.column("doc_id").fill_null(_NO_ID).to_numpy()
-            # documents of like terms and lengths next to each other make the bounds of intervals tight
+            # documents of the same most frequent term, often of one language, lie next to each other,
+            # short ones first: so the bounds of intervals are tight
             first = np.zeros(len(table), np.int64)
-            np.maximum.at(first, owner, impacts * len(known) + terms)
+            np.maximum.at(first, owner, tf * len(known) + terms)
             order = np.lexsort((norm, first % len(known)))
             place = np.empty(len(order), np.int64)
             place[order] = np.arange(len(order))
