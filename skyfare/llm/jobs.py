@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 from . import (decontamination, lexical_search, near_duplicates, packing, page_text, paragraph_dedup, passage_classifier,
-               quality_rules, suffix_dedup, token_files, url_reputation, warc)
+               quality_rules, suffix_dedup, token_files, tokenizer_alignment, url_reputation, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,3 +110,8 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return lexical_search.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=10)
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of two tokenizers in all documents."""
+    return tokenizer_alignment.align_tokens(_table(spark, folder, "documents"))
