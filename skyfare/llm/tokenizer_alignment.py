@@ -27,7 +27,7 @@ BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # the split pattern of the byte-level vocabulary
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # the fast encoder takes quadratic time for parts as long as these
-_LONG_PART = re.compile(r"\S{2000}|\s{2000}")
+_LONG_PART, _LONG_BLANK = 2000, re.compile(r"\s{2000}")
 _SLICES = ("slice long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
            "digests array<string>, links binary, pairs binary, counts binary")
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
@@ -74,7 +74,8 @@ class ByteTokenizer:
                                        mergeable_ranks={t: i for i, t in enumerate(tokens) if t})
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(self._plain.encode(t, add_special_tokens=False).ids, np.int64) if _LONG_PART.search(t)
+        return [np.array(self._plain.encode(t, add_special_tokens=False).ids, np.int64)
+                if max(map(len, t.split()), default=0) >= _LONG_PART or _LONG_BLANK.search(t)
                 else self._fast.encode_to_numpy(t, disallowed_special=()).astype(np.int64) for t in texts]
 
 
@@ -160,7 +161,8 @@ def align(texts: list[str], first: ByteTokenizer, second: PieceTokenizer) -> dic
     a_group, b_group = np.cumsum(a_cut) - a_cut, np.searchsorted(cuts, b_ends)
     b_cut = np.diff(b_group, append=len(cuts)) > 0
     # every stretch between neighbouring ends of either list is the overlap of one pair
-    ends = np.union1d(a_ends, b_ends)
+    ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    ends = ends[np.diff(ends, prepend=-1) > 0]
     pairs = a[np.searchsorted(a_ends, ends)] * len(second.table.sizes) + b[np.searchsorted(b_ends, ends)]
 
     def per_text(numbers: np.ndarray) -> np.ndarray:
@@ -169,8 +171,8 @@ def align(texts: list[str], first: ByteTokenizer, second: PieceTokenizer) -> dic
         return out
 
     # the groups as text: ids of the first list, a bar, ids of the second, and a semicolon before the next group
-    a_place = np.arange(len(a)) + np.searchsorted(b_group, a_group)
-    b_place = np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")
+    a_place = np.arange(len(a)) + np.append(0, np.flatnonzero(b_cut) + 1)[a_group]
+    b_place = np.arange(len(b)) + (np.flatnonzero(a_cut) + 1)[b_group]
     width = max(first.table.digits.shape[1], second.table.digits.shape[1])
     signs = np.zeros((len(a) + len(b), width + 1), np.uint8)
     for table, tokens, place, cut, sign in ((first.table, a, a_place, a_cut, b"|"), (second.table, b, b_place, b_cut, b";")):
