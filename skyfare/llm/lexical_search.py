@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import run_dir, stored
+from ..session import stored
 from .batches import binary_pieces, prepare, slices, texts_of
 from .hashing import RangeHash
 
@@ -207,12 +207,9 @@ def search_documents(docs: DataFrame, queries: DataFrame, top: int = TOP) -> Dat
     """
     spark = docs.sparkSession
     prepare(spark)
-    folder = run_dir(spark, "search")
-    size = queries.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
-    (queries.select("item_id", "text", F.monotonically_increasing_id().alias("number"))
-     .withColumn("block", F.pmod(F.xxhash64("number"), F.lit(blocks))).write.partitionBy("block").parquet(f"{folder}/queries"))
-    given = spark.read.parquet(f"{folder}/queries")
+    blocks = 1 + (queries.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    given = stored(queries.select("item_id", "text", F.monotonically_increasing_id().alias("number"))
+                   .withColumn("block", F.pmod(F.xxhash64("number"), F.lit(blocks))), "queries")
     found = None
     for block in range(blocks):
         rows = given.filter(F.col("block") == block).select("number", "text").collect()

@@ -79,8 +79,9 @@ def _weight(groups: DataFrame) -> float:
 def host_reputation(hosts: DataFrame, outcomes: DataFrame, limit: float = MAX_BAD_SHARE) -> DataFrame:
     """Reputation of every host of ``hosts`` or ``outcomes``: (host, n, bad, bad_share, certainty).
 
-    ``hosts`` has a column host without repeats; ``outcomes`` (url, bad) are labelled pages. Rows with null ``bad`` count for nothing. ``bad_share`` is the expected share of bad pages, ``certainty`` the
-    probability that it lies above ``limit``. A host without labelled pages takes over what its domain suggests.
+    ``hosts`` has a column host without repeats; ``outcomes`` (url, bad) are labelled pages. Rows with null ``bad``
+    count for nothing. ``bad_share`` is the expected share of bad pages, ``certainty`` the probability that it lies
+    above ``limit``. A host without labelled pages takes over what its domain suggests.
     """
     prepare(hosts.sparkSession)
     counted = (outcomes.filter("bad is not null").groupBy(host_and_path(F.col("url"))[0].alias("host"))
@@ -89,12 +90,15 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, limit: float = MAX_BA
     known = stored(hosts.join(counted, "host", "full").select(
         "host", domain.alias("domain"), suffix.alias("suffix"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n", "bad")]), "hosts")
     totals = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
+    # what a group expects comes from the others of the level above, never from its own pages
     n, bad = known.agg(*totals).first()
-    level = known.groupBy("suffix").agg(*totals).withColumn("prior", F.lit(((bad or 0) + 0.5) / ((n or 0) + 1)))
+    others = (F.lit(bad or 0) - F.col("bad") + 0.5) / (F.lit(n or 0) - F.col("n") + 1)
+    level = known.groupBy("suffix").agg(*totals).withColumn("prior", others)
     for key, below in (("suffix", known.groupBy("domain", "suffix").agg(*totals)), ("domain", known)):
         weight = _weight(level)
-        share = (F.col("prior") * weight + F.col("bad")) / (F.col("n") + weight)
-        level = stored(below.join(stored(level.select(key, share.alias("prior")), key), key), f"below-{key}")
+        above = stored(level.select(key, F.col("n").alias("all_n"), F.col("bad").alias("all_bad"), F.col("prior").alias("above")), key)
+        others = (F.col("above") * weight + F.col("all_bad") - F.col("bad")) / (F.col("all_n") - F.col("n") + weight)
+        level = stored(below.join(above, key).withColumn("prior", others).drop("all_n", "all_bad", "above"), f"below-{key}")
     weight = _weight(level)
 
     def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
