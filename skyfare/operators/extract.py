@@ -112,6 +112,14 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Skip a section such as ``<![if x]>`` whatever its name, as browsers do; the page stays readable."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            return len(self.rawdata) if end < 0 else end + 1
+
 
 def _find_all(node: _Node, tag: str, cls: str | None = None) -> list[_Node]:
     found = []

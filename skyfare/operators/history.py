@@ -28,6 +28,7 @@ from skyfare.functions.offers import (
     strip,
     valid_price,
 )
+from skyfare.operators.asof import lowest_from_here
 from skyfare.session import stored
 
 # Flights departing before this day have a complete price history.
@@ -144,8 +145,8 @@ def typed_offers(offers: DataFrame) -> DataFrame:
     )
 
 
-def training_candidates(offers: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
-    """Unlabelled training rows: valid price and dates, eligible, departed before ``cutoff``.
+def eligible_priced_offers(offers: DataFrame) -> DataFrame:
+    """Offers with valid price and dates that the fare rules count, whatever their flight date.
 
     One lazy plan of small steps; Catalyst fuses the filters into the scan stage.
     """
@@ -153,8 +154,12 @@ def training_candidates(offers: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) ->
             .filter(F.col("reason").isNull())
             .transform(exclude_carriers)
             .transform(exclude_overnight)
-            .transform(shorter_than)
-            .transform(departed_before, cutoff))
+            .transform(shorter_than))
+
+
+def training_candidates(offers: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """Unlabelled training rows: eligible priced offers of flights departed before ``cutoff``."""
+    return eligible_priced_offers(offers).transform(departed_before, cutoff)
 
 
 def offer_rejects(offers: DataFrame) -> DataFrame:
@@ -197,6 +202,24 @@ def build_training_set_from_history(offers: DataFrame, cutoff: dt.date = DEFAULT
     return label_min_price(training_candidates(offers, cutoff)).select(*TRAINING_COLUMNS)
 
 
+def unreachable_label_report(offers: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """Per route, how far the training label rests on fares that a buyer could no longer get.
+
+    A row's reachable fare is the lowest price of its route and flight date in its own search or a
+    later one. It is the same for all rows of a search, so rows are first reduced to searches.
+    """
+    searches = (training_candidates(offers, cutoff)
+                .groupBy(*ROUTE, "flight_date", "extraction_date_time")
+                .agg(F.count(F.lit(1)).alias("n"), F.min("price").alias("price"))
+                .withColumn("day", F.substring("extraction_date_time", 1, 10)))
+    judged = lowest_from_here(searches, [*ROUTE, "flight_date"], "day", "extraction_date_time", "price", "reachable", "label")
+    gap = F.col("reachable") - F.col("label")
+    return judged.groupBy(*ROUTE).agg(
+        F.sum("n").alias("training_rows"),
+        F.sum(F.when(gap > 0, F.col("n")).otherwise(F.lit(0))).alias("unreachable"),
+        (F.sum(F.col("n") * gap) / F.sum("n")).alias("avg_gap"))
+
+
 def departed_min_prices(offers: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """Lowest eligible fare ever seen per route and departed flight date."""
     return min_price_by_date(training_candidates(offers, cutoff))

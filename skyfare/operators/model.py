@@ -87,24 +87,35 @@ def fit_with_test_counts(split: DataFrame) -> DataFrame:
             .select(*ROUTE, "b_price", "b_lag", "n", "n_test"))
 
 
-def fit_route_models_unlabelled(candidates: DataFrame, price: str = "price", lag: str = "lag") -> DataFrame:
-    """The same fit straight from unlabelled training rows, without joining labels back.
+def route_date_sums(candidates: DataFrame, price: str = "price", lag: str = "lag") -> DataFrame:
+    """Sums of unlabelled training rows per route and flight date, with their lowest price ``y``.
 
     The label is the minimum price of the row's route and flight date, constant
-    within that group, so ``sum(price * label)`` is the sum over groups of
-    ``label * sum(price)``. One aggregate per route-date (with the minimum) and
-    one per route give every sum: a single scan and no join.
+    within that group, so ``sum(price * label)`` is ``label * sum(price)``.
     """
     p = F.col(price).cast("double")
     lg = F.col(lag).cast("double")
-    groups = candidates.groupBy(*ROUTE, "flight_date").agg(
+    return candidates.groupBy(*ROUTE, "flight_date").agg(
         F.count(F.lit(1)).alias("gn"), F.sum(p).alias("gp"), F.sum(lg).alias("gl"),
         F.sum(p * p).alias("gpp"), F.sum(p * lg).alias("gpl"), F.sum(lg * lg).alias("gll"),
         F.min(p).alias("y"))
-    sums = groups.groupBy(*ROUTE).agg(
+
+
+def total_sums(route_dates: DataFrame, keys: list[str]) -> DataFrame:
+    """The sums of the normal equations per ``keys``, from those of :func:`route_date_sums`."""
+    return route_dates.groupBy(*keys).agg(
         F.sum("gn").alias("n"), F.sum("gpp").alias("spp"), F.sum("gpl").alias("spl"), F.sum("gll").alias("sll"),
         F.sum(F.col("y") * F.col("gp")).alias("spy"), F.sum(F.col("y") * F.col("gl")).alias("sly"),
         F.sum(F.col("gn") * F.col("y") * F.col("y")).alias("syy"))
+
+
+def fit_route_models_unlabelled(candidates: DataFrame, price: str = "price", lag: str = "lag") -> DataFrame:
+    """The same fit straight from unlabelled training rows, without joining labels back.
+
+    One aggregate per route-date (with the minimum) and one per route give
+    every sum: a single scan and no join.
+    """
+    sums = total_sums(route_date_sums(candidates, price, lag), ROUTE)
     return solve_normal_equations(sums).select(*ROUTE, "b_price", "b_lag", "n")
 
 

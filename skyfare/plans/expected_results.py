@@ -375,6 +375,50 @@ SQL["late_offer_messages"] = (
     "WHERE epoch_us(\"timestamp\") - epoch_us(timezone('Europe/Madrid', capture_time)) > 3600000000")
 
 
+# Models of every Monday, fitted on the flights before it, and the labelled offers of any flight date.
+_WEEKLY = (
+    "el AS (SELECT origin, destination, fd, price_d AS p, date_diff('day', ed, fd) AS l, "
+    "min(price_d) OVER (PARTITION BY origin, destination, fd) AS y FROM typed "
+    "WHERE price_d IS NOT NULL AND fd IS NOT NULL AND ed IS NOT NULL AND elig), "
+    "cut AS (SELECT CAST(unnest(generate_series(DATE '2026-03-09', DATE '2026-05-25', INTERVAL 7 DAY)) AS DATE) AS c), "
+    "wsum AS (SELECT origin, destination, c, count(*) AS n, sum(p*p) AS pp, sum(p*l) AS pl, sum(CAST(l AS DOUBLE)*l) AS ll, "
+    "sum(p*y) AS py, sum(l*y) AS ly FROM el JOIN cut ON fd < c GROUP BY origin, destination, c), "
+    "wfit AS (SELECT origin, destination, c, n, "
+    "CASE WHEN pp*ll - pl*pl <= 1e-12*pp*ll THEN py/(pp+ll) ELSE (py*ll - ly*pl)/(pp*ll - pl*pl) END AS bp, "
+    "CASE WHEN pp*ll - pl*pl <= 1e-12*pp*ll THEN ly/(pp+ll) ELSE (ly*pp - py*pl)/(pp*ll - pl*pl) END AS bl FROM wsum)"
+)
+
+SQL["weekly_retraining_backtest"] = (
+    "WITH " + _typed() + ", " + _WEEKLY + ", err AS (SELECT f.origin, f.destination, f.c, f.n, bp*p + bl*l - y AS e "
+    "FROM wfit f JOIN el ON f.origin = el.origin AND f.destination = el.destination AND fd BETWEEN c AND c + 6) "
+    "SELECT origin, destination, c AS cutoff, max(n) AS n_train, count(*) AS n_test, sqrt(avg(e*e)) AS rmse, "
+    "avg(abs(e)) AS mae FROM err GROUP BY origin, destination, c")
+
+SQL["simulate_buyer_savings"] = (
+    "WITH " + _typed() + ", " + _SNAPS + ", " + _WEEKLY + ", seen AS (SELECT *, CAST(snapshot_time AS DATE) AS cd FROM snaps "
+    "WHERE cheapest_fare IS NOT NULL AND snapshot_time IS NOT NULL AND CAST(snapshot_time AS DATE) <= flight_date), "
+    "said AS (SELECT s.*, round(bp*cheapest_fare + bl*date_diff('day', cd, flight_date), 6) >= cheapest_fare AS buy "
+    "FROM seen s JOIN wfit f ON s.origin = f.origin AND s.destination = f.destination "
+    "AND f.c = (SELECT max(c) FROM cut WHERE c <= s.cd)), "
+    "turn AS (SELECT *, row_number() OVER (PARTITION BY origin, destination, flight_date "
+    "ORDER BY NOT buy, CASE WHEN buy THEN snapshot_time END, snapshot_time DESC) AS k FROM said) "
+    "SELECT origin, destination, flight_date, count(*) AS searches, arg_min(cheapest_fare, snapshot_time) AS first_fare, "
+    "max(CASE WHEN k = 1 THEN cheapest_fare END) AS paid_fare, min(cheapest_fare) AS lowest_fare, "
+    "max(CASE WHEN k = 1 THEN extraction_date_time END) AS bought_at, bool_or(buy) AS advised FROM turn "
+    "GROUP BY origin, destination, flight_date")
+
+SQL["unreachable_label_report"] = (
+    "WITH " + _typed() + ", " + _TRAIN + ", reach AS (SELECT *, min(price) OVER (PARTITION BY origin, destination, flight_date "
+    "ORDER BY extraction_date_time DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS r FROM labelled) "
+    "SELECT origin, destination, count(*) AS training_rows, count(*) FILTER (min_price < r) AS unreachable, "
+    "avg(r - min_price) AS avg_gap FROM reach GROUP BY origin, destination")
+
+SQL["strict_export_import"] = (
+    "WITH " + _LINES + ", judged AS (SELECT *, nf >= 9 AND (" + _PRICE + ") IS NOT NULL AS good FROM lines) "
+    "SELECT origin, destination, CASE WHEN bool_and(good) THEN 'ok' ELSE 'failed' END AS status, "
+    "CASE WHEN bool_and(good) THEN count(*) ELSE 0 END AS offers FROM judged GROUP BY origin, destination")
+
+
 def expected_sql() -> dict[str, str]:
     """Every job name with its DuckDB SQL."""
     return dict(SQL)

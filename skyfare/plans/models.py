@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfare.functions.offers import ROUTE
-from skyfare.operators import history, model
-from skyfare.session import run_dir
+from skyfare.operators import backtest, history, model
+from skyfare.session import run_dir, stored as store_rows
 from skyfare.sources import exports
 from skyfare.sources.model_store import (
     STORE_COLUMNS,
@@ -182,3 +182,25 @@ def build_training_set(spark: SparkSession, folder: str) -> DataFrame:
     short.unionByName(history.offer_rejects(offers)).write.mode("overwrite").parquet(f"{out}/rejects")
     write_csv(history.build_training_set_from_history(offers), f"{out}/training")
     return read_csv(spark, f"{out}/training", TRAINING_SCHEMA)
+
+
+def weekly_retraining_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of weekly retrained models on the flights of the week after each cutoff."""
+    return backtest.weekly_retraining_backtest(read_table(spark, folder, "fare_offers"))
+
+
+def simulate_buyer_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """What buyers who follow the advice pay per route and flight date; totals per route are written too."""
+    savings = store_rows(backtest.simulate_buyer_savings(read_table(spark, folder, "fare_offers")), "savings")
+    backtest.savings_by_route(savings).write.parquet(f"{run_dir(spark, 'savings')}/by_route")
+    return savings
+
+
+def unreachable_label_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route, training rows whose label is a fare of an earlier search that never came back."""
+    return history.unreachable_label_report(read_table(spark, folder, "fare_offers"))
+
+
+def strict_export_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the text export all or nothing per route; a row per route says whether it was imported."""
+    return exports.import_whole_routes(read_table(spark, folder, "offer_lines"), f"{run_dir(spark, 'strict_import')}/offers")

@@ -130,7 +130,11 @@ def parsed_offer_values(messages: DataFrame, extra_fields: tuple[str, ...] = ())
     # The parser stops after the first value. As the first of two array elements,
     # a value with more text behind it no longer leaves the second in its place.
     framed = F.try_parse_json(F.concat(F.lit("["), "raw_value", F.lit(',"end"]')))
-    alone = (F.variant_get("_framed", "$[1]", "string") == "end") & F.variant_get("_framed", "$[2]", "variant").isNull()
+    # Text that closes this array itself would break an object around it, so such text must fit both.
+    closes = F.col("raw_value").contains('"end"]')
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), "raw_value", F.lit("}"))).isNotNull()
+    alone = ((F.variant_get("_framed", "$[1]", "string") == "end") & F.variant_get("_framed", "$[2]", "variant").isNull()
+             & F.when(closes, in_object).otherwise(F.lit(True)))
     parsed = (messages.select("*", utf8_text("value").alias("raw_value")).withColumn("_framed", framed)
               .withColumn("_v", F.when(alone, F.variant_get("_framed", "$[0]", "variant"))))
     # The parsed record is produced by a one-row generator: a later filter on

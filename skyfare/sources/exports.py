@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfare.functions.offers import OFFER_FIELDS, ROUTE, strip, valid_price
+from skyfare.session import spread_partitioned_write, stored
 
 FIELD_SEPARATOR = "<#>"
 # The route folder of an export file: '<origin>_<destination>/part-file'.
@@ -67,3 +68,30 @@ def delimited_rejects(lines: DataFrame) -> DataFrame:
     """Rejected lines with the reason, for a rejects output."""
     return (parse_delimited(lines).filter(F.col("reason").isNotNull())
             .select(*ROUTE, "flight_date", "extraction_date_time", F.col("price_text").alias("price"), "reason"))
+
+
+def import_statuses(parsed: DataFrame) -> DataFrame:
+    """One row per route of parsed lines: 'failed' if any line was rejected, else 'ok', and the offers to keep.
+
+    A route with a bad line keeps none of its offers, wherever that line stands; lines of files
+    outside a route folder cannot be imported either.
+    """
+    whole = (F.col("bad") == 0) & F.col("origin").isNotNull() & F.col("destination").isNotNull()
+    return (parsed.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("lines"), F.count("reason").alias("bad"))
+            .select(*ROUTE, F.when(whole, F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
+                    F.when(whole, F.col("lines")).otherwise(F.lit(0)).alias("offers")))
+
+
+def import_whole_routes(lines: DataFrame, table: str) -> DataFrame:
+    """Import the text export route by route, all or nothing, into the offer table at ``table``.
+
+    A complete route replaces what the table held of it. A route with a bad line writes
+    nothing and leaves its earlier import as it was. Returns a row per route with its status.
+    """
+    parsed = stored(parse_delimited(lines), "parsed_lines")
+    statuses = stored(import_statuses(parsed), "import_statuses")
+    with spread_partitioned_write(lines.sparkSession):
+        (parsed.join(statuses.filter(F.col("status") == "ok").select(*ROUTE), ROUTE, "left_semi").drop("reason", "price_text")
+         .hint("rebalance", *ROUTE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*ROUTE).parquet(table))
+    return statuses

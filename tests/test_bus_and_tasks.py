@@ -112,3 +112,20 @@ def test_files_of_older_schemas_read_through_the_newest(spark, tmp_path):
     filled = {r["flight_date"]: r["currency"]
               for r in read_evolved_table(spark, str(tmp_path), schema, {"currency": "EUR"}).collect()}
     assert filled == {"2026-03-05": "EUR", "2026-04-15": "EUR"}
+
+
+def test_text_after_an_object_does_not_land(spark):
+    """Made-up values: one good offer, and the same with text that closes a frame around it."""
+    import json
+
+    from skyfare.functions.offers import OFFER_FIELDS
+    from skyfare.sources.bus import parsed_offer_values
+
+    good = json.dumps({n: "x" for n in OFFER_FIELDS})
+    inner = json.dumps({n: '"end"]' for n in OFFER_FIELDS})
+    values = {good: None, inner: None, f" {good}\n": None, good + ',"end"] junk': "bad_json", good + ',"end":1} junk': "bad_json",
+              good + " junk": "bad_json", good + ',"end"]': "bad_json", "[" + good + "]": "bad_json", good + good: "bad_json"}
+    rows = spark.createDataFrame([("live-A-B-json", 0, k, None, None, v.encode()) for k, v in enumerate(values)],
+                                 "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
+    got = {r.raw_value: r.reason for r in parsed_offer_values(rows).collect()}
+    assert got == values

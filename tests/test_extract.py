@@ -140,3 +140,18 @@ def test_page_batches_are_set_only_for_the_block(spark):
     with extract.page_sized_batches(spark):
         assert spark.conf.get(key) == str(extract.PAGES_PER_BATCH)
     assert spark.conf.get(key, None) == before
+
+
+def test_unknown_marked_section_does_not_reject_a_page():
+    """Pages with sections that no browser knows keep their offers."""
+    from skyfare.operators.extract import parse_page
+
+    assert parse_page("<p><![foo[x]]></p><![ <b>") == []
+    with_section = parse_page(f"<![if !IE]>{ONE_RESULT}<![endif]>")
+    assert with_section == parse_page(ONE_RESULT) and len(with_section) == 1
+
+
+#: A made-up page with one result.
+ONE_RESULT = ('<div class="result_wrapper"><div data-price="10.5"><div class="itinerary_group"><div class="itinerary_row" '
+              'data-flight-number="0,AB1"><div class="od-resultpage-segment-info-tip"><div>08:00 - 09:00</div><div>1h</div>'
+              '<div><span>A (AAA)</span><span>B (BBB)</span></div></div></div></div></div></div>')
