@@ -419,6 +419,24 @@ SQL["strict_export_import"] = (
     "CASE WHEN bool_and(good) THEN count(*) ELSE 0 END AS offers FROM judged GROUP BY origin, destination")
 
 
+SQL["keep_current_fares"] = (
+    "WITH " + _MSG + ", landed AS (SELECT origin, destination, " + _NINE + " FROM msg2 WHERE is_object AND all_strings), "
+    + _typed("landed") + ", found AS (SELECT origin, destination, fd_text AS flight_date, edt AS extraction_date_time, "
+    "min(CASE WHEN elig THEN price_d END) AS cheapest_fare FROM typed "
+    "WHERE TRY_STRPTIME(edt, '%Y-%m-%d,%H:%M:%S') IS NOT NULL GROUP BY origin, destination, fd_text, edt) "
+    "SELECT * FROM found QUALIFY row_number() OVER (PARTITION BY origin, destination, flight_date "
+    "ORDER BY extraction_date_time DESC) = 1")
+
+SQL["check_offer_schemas"] = (
+    "WITH " + _MSG + ", t AS (SELECT topic, json_type(j, '$.currency') AS c, json_type(j, '$.price') AS p "
+    "FROM msg2 WHERE is_object AND all_strings), "
+    "bad AS (SELECT 'optional_currency' AS schema, topic, coalesce(c NOT IN ('VARCHAR', 'NULL'), false) AS b FROM t UNION ALL "
+    "SELECT 'required_currency', topic, c IS DISTINCT FROM 'VARCHAR' FROM t UNION ALL SELECT 'no_airline', topic, false FROM t "
+    "UNION ALL SELECT 'numeric_price', topic, p NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') FROM t) "
+    "SELECT schema, topic, count(*) AS messages, count(*) FILTER (b) AS unreadable, NOT bool_or(b) AS compatible "
+    "FROM bad GROUP BY schema, topic")
+
+
 def expected_sql() -> dict[str, str]:
     """Every job name with its DuckDB SQL."""
     return dict(SQL)

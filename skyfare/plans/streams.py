@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from skyfare.functions.offers import OFFER_FIELDS, ROUTE, parse_date
 from skyfare.operators import advice, history, model, publish
-from skyfare.session import run_dir, spread_partitioned_write
+from skyfare.session import run_dir, spread_partitioned_write, stored
+from skyfare.sources import schemas
+from skyfare.sources.bus import landable_offers
 from skyfare.sources.tables import read_table, stream_table
 from skyfare.sources.training_csv import TRAINING_SCHEMA, csv_read_options, write_training_csv
 from skyfare.streaming import aggregates, landing, pages
 from skyfare.streaming import advice as advice_stream
-from skyfare.streaming.sinks import read_batches, read_upserts, run_until_caught_up
+from skyfare.streaming.replay import replay_by_arrival
+from skyfare.streaming.sinks import merge_sink, read_batches, read_merged, read_upserts, run_until_caught_up
 
 PAGES = "page_captures"
 MESSAGES = "offer_messages"
@@ -71,7 +74,7 @@ def ingest_captured_pages(spark: SparkSession, folder: str) -> DataFrame:
 def archive_raw_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the raw topic as JSON by topic and local capture hour; the archive read back."""
     out = run_dir(spark, "archive")
-    pages.archive_raw_pages(stream_table(spark, folder, PAGES), f"{out}/archive", f"{out}/checkpoint")
+    pages.archive_raw_pages(stream_table(spark, folder, PAGES, landing.FILES_PER_BATCH), f"{out}/archive", f"{out}/checkpoint")
     return pages.read_archive(spark, f"{out}/archive")
 
 
@@ -84,12 +87,40 @@ def hourly_capture_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_counts_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly offer counts whose windows close two hours after the latest event time seen."""
+    """Offer messages per topic and hour of capture, without those that arrived over two hours late.
+
+    The topic is replayed in the order of arrival, a week at a time.
+    """
     out = run_dir(spark, "hourly_watermark")
-    agg = aggregates.hourly_counts_with_watermark(stream_table(spark, folder, MESSAGES))
-    writer = agg.writeStream.outputMode("append").format("parquet").option("path", f"{out}/counts")
-    run_until_caught_up(writer, f"{out}/checkpoint")
-    return spark.read.schema(agg.schema).parquet(f"{out}/counts")
+
+    def count(messages: DataFrame) -> None:
+        counts = aggregates.hourly_counts_with_watermark(aggregates.with_captured_at(messages), event_time="captured_at")
+        aggregates.run_upserts(counts, f"{out}/counts", f"{out}/checkpoint")
+
+    replay_by_arrival(read_table(spark, folder, MESSAGES), count)
+    return read_upserts(spark, f"{out}/counts", ["topic", "window_start", "window_end"])
+
+
+def keep_current_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest search of every route and flight date with its cheapest fare, kept while messages stream in."""
+    out = run_dir(spark, "current_fares")
+    messages = stream_table(spark, folder, MESSAGES, landing.FILES_PER_BATCH)
+    sink = merge_sink(f"{out}/fares", f"{out}/checkpoint", aggregates.merge_current_fares)
+    run_until_caught_up(messages.writeStream.foreachBatch(sink), f"{out}/checkpoint")
+    return read_merged(spark, f"{out}/fares", f"{out}/checkpoint")
+
+
+def check_offer_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each candidate schema can read all stored messages of each topic.
+
+    For every schema, the messages of topics that accept it are landed; refused topics land nothing.
+    """
+    out = run_dir(spark, "schemas")
+    messages = read_table(spark, folder, MESSAGES)
+    checked = stored(schemas.check_offer_schemas(messages, schemas.CANDIDATES), "schemas")
+    for name in schemas.CANDIDATES:
+        landable_offers(schemas.accepted_messages(messages, checked, name)).write.parquet(f"{out}/{name}")
+    return checked
 
 
 def dedupe_offer_messages_stream(spark: SparkSession, folder: str) -> DataFrame:

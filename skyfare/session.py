@@ -94,6 +94,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def has_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the cluster file system."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders right under ``path``; none if it does not exist."""
     p, fs = _hadoop_path(spark, path)

@@ -118,11 +118,12 @@ BAD_JSON = "bad_json"
 MISSING_FIELD = "missing_field"
 
 
-def parsed_offer_values(messages: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFrame:
+def parsed_offer_values(messages: DataFrame, extra_fields: tuple[str, ...] = (), types: bool = False) -> DataFrame:
     """Messages with their value parsed: the nine fields (and extras) as text, plus
     ``reason``, the first rule the message fails to land: 'null_value', 'bad_json'
     (not a JSON object) or 'missing_field' (a field absent or not a string).
 
+    With ``types``, a column ``type_<field>`` names the stored type of each field, null if it is absent.
     The value is parsed once into a VARIANT column and every field is read from
     that column, so no row is parsed twice.
     """
@@ -154,6 +155,7 @@ def parsed_offer_values(messages: DataFrame, extra_fields: tuple[str, ...] = ())
     return typed.select(
         *messages.columns, "raw_value", "is_object",
         *[F.when(F.col("is_object") & is_string[n], F.col(f"_s_{n}")).alias(n) for n in names],
+        *[F.col(f"_t_{n}").alias(f"type_{n}") for n in names if types],
         reason.alias("reason"))
 
 

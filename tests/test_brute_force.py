@@ -15,6 +15,7 @@ from skyfare.operators import model
 from skyfare.operators.extract import PageRejected, parse_page
 from skyfare.plans import history, pages, streams
 from skyfare.sources.tables import read_table
+from skyfare.streaming.aggregates import with_captured_at
 
 
 def test_holdout_error_by_route(spark, medium):
@@ -60,16 +61,24 @@ def test_snapshot_sketch_stream_within_five_percent(spark, medium):
     assert all(abs(got[k] - len(v)) <= 0.05 * len(v) for k, v in exact.items())
 
 
-def test_watermarked_counts_never_exceed_exact_hourly_counts(spark, medium):
-    got = streams.hourly_counts_with_watermark(spark, medium).collect()
-    exact = collections.Counter()
-    for r in read_table(spark, medium, "offer_messages").select(
-            "topic", F.date_trunc("hour", "timestamp").alias("h")).collect():
-        exact[(r["topic"], r["h"])] += 1
-    assert got
-    for r in got:
-        assert r["window_end"] - r["window_start"] == dt.timedelta(hours=1)
-        assert 1 <= r["messages"] <= exact[(r["topic"], r["window_start"])]
+def test_watermarked_counts_lack_exactly_the_late_messages(spark, medium):
+    """Counts of all messages but those whose hour had closed before their week of arrival began."""
+    got = {(r["topic"], r["window_start"]): r["messages"] for r in streams.hourly_counts_with_watermark(spark, medium).collect()}
+    rows = (with_captured_at(read_table(spark, medium, "offer_messages")).filter("captured_at is not null")
+            .select("topic", F.date_trunc("week", "timestamp").alias("week"), "captured_at",
+                    F.date_trunc("hour", "captured_at").alias("hour")).collect())
+    closed, exact, late = None, collections.Counter(), 0
+    for week in sorted({r["week"] for r in rows}):
+        arrived = [r for r in rows if r["week"] == week]
+        for r in arrived:
+            if closed is None or r["hour"] + dt.timedelta(hours=1) > closed:
+                exact[(r["topic"], r["hour"])] += 1
+            else:
+                late += 1
+        newest = max(r["captured_at"] for r in arrived) - dt.timedelta(hours=2)
+        closed = newest if closed is None else max(closed, newest)
+    assert late > 0
+    assert got == exact
 
 
 def test_page_report_matches_page_by_page_parse(spark, medium):

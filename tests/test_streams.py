@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyfare.operators import advice, history, model
-from skyfare.sources import bus
+from skyfare.sources import bus, schemas
 from skyfare.sources.tables import read_table, stream_table
 from skyfare.streaming import aggregates, landing, pages
 from skyfare.streaming import advice as advice_stream
-from skyfare.streaming.sinks import read_batches, read_upserts
+from skyfare.streaming.replay import replay_by_arrival
+from skyfare.streaming.sinks import merge_sink, read_batches, read_merged, read_upserts, run_until_caught_up
 
 
 def _copy_table(data_folder, name, target):
@@ -260,7 +262,6 @@ def _message(spark, values, key=b'{"key": "2026-04-03,2026-04-01,10:00:00"}', at
 
 
 def test_message_rules_at_their_edges(spark, tmp_path):
-    import json
     offer = {n: "x" for n in landing.OFFER_FIELDS} | {"flight_date": ""}
     good = json.dumps(offer).encode()
     messages = _message(spark, [good, good + b" junk", good + b"," + good, good + b',"end"', b"[1]", None])
@@ -271,3 +272,69 @@ def test_message_rules_at_their_edges(spark, tmp_path):
     for micros, late in ((0, 0), (500_000, 1)):  # an hour, and half a second more, after the capture in Madrid
         at = dt.datetime(2026, 4, 1, 9, 0, 0, micros)
         assert bus.late_offer_messages(_message(spark, [good], at=at)).count() == late
+
+
+def _offer_message(k: int, key: str, value: dict, arrived: str):
+    """A made-up offer message of route A-B."""
+    return ("live-A-B-json", 0, k, dt.datetime.fromisoformat(f"{arrived}+00:00"), json.dumps({"key": key}).encode(), json.dumps(value).encode())
+
+
+MESSAGES = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
+
+
+def test_late_message_is_dropped_and_one_on_time_is_kept(spark, tmp_path):
+    """Captures at 10:00 local time, 09:00 UTC; the second day's messages close all hours of the first."""
+    rows = [_offer_message(0, "2026-01-20,2026-01-05,10:00:00", {}, "2026-01-05 09:00:05"),
+            _offer_message(1, "2026-01-20,2026-01-06,10:00:00", {}, "2026-01-06 09:00:05"),
+            _offer_message(2, "2026-01-20,2026-01-05,10:30:00", {}, "2026-01-07 09:00:00"),  # two days late
+            _offer_message(3, "2026-01-20,2026-01-06,10:40:00", {}, "2026-01-07 09:00:00")]  # its hour is still open
+
+    def count(messages):
+        counts = aggregates.hourly_counts_with_watermark(aggregates.with_captured_at(messages), event_time="captured_at")
+        aggregates.run_upserts(counts, f"{tmp_path}/c", f"{tmp_path}/ck")
+
+    replay_by_arrival(spark.createDataFrame(rows, MESSAGES), count, period="day")
+    got = read_upserts(spark, f"{tmp_path}/c", ["topic", "window_start", "window_end"]).collect()
+    assert sorted((r.window_start.day, r.window_start.hour, r.messages) for r in got) == [(5, 9, 1), (6, 9, 2)]
+
+
+def test_current_fares_do_not_depend_on_order_batches_or_restarts(spark, tmp_path):
+    """Made-up searches: an older one never fills in, and a late message of the latest one counts."""
+    base = {n: "x" for n in landing.OFFER_FIELDS} | {"flight_date": "2026-02-01", "departure_time": "08:00", "arrival_time": "09:00"}
+    offers = [("2026-01-05,10:00:00", "50", "x"), (" 2026-01-06,10:00:00", "90", "x"), ("2026-01-06,10:00:00", "80.5", "x"),
+              ("2026-01-06,10:00:00", "10", "Renfe"), ("2026-01-04,10:00:00", "5", "x"), ("2026-13-06,10:00:00", "1", "x"), ("2026-01-06,10:00:00", "80.5", "x")]
+    other = [("2026-01-05,10:00:00", "50", "x"), ("2026-01-06,10:00:00", "n/a", "x")]
+    rows = [_offer_message(k, "", base | {"extraction_date_time": e, "price": p, "airline": a}, "2026-01-07 00:00:00")
+            for k, (e, p, a) in enumerate(offers)]
+    rows += [_offer_message(50 + k, "", base | {"flight_date": "2026-02-02", "extraction_date_time": e, "price": p, "airline": a}, "2026-01-07 00:00:00")
+             for k, (e, p, a) in enumerate(other)]
+    want = {("2026-02-01", "2026-01-06,10:00:00", 80.5), ("2026-02-02", "2026-01-06,10:00:00", None)}
+    for turn, order in enumerate((rows, rows[::-1], rows[3:] + rows[:3])):
+        out = f"{tmp_path}/{turn}"
+        for part in (order[:4], order[4:7], order[7:]):  # each part arrives after the stream has stopped
+            spark.createDataFrame(part, MESSAGES).write.mode("append").parquet(f"{out}/m")
+            source = spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", "1").parquet(f"{out}/m")
+            run_until_caught_up(source.writeStream.foreachBatch(
+                merge_sink(f"{out}/f", f"{out}/ck", aggregates.merge_current_fares)), f"{out}/ck")
+        got = read_merged(spark, f"{out}/f", f"{out}/ck")
+        assert {(r.flight_date, r.extraction_date_time, r.cheapest_fare) for r in got.collect()} == want
+        assert got.count() == 2
+
+
+def test_refused_schema_lands_nothing_for_its_topic(spark):
+    """Made-up messages: one topic always has a currency, the other once lacks it, and a third is new."""
+    nine = {n: "x" for n in landing.OFFER_FIELDS}
+    rows = [("live-A-B-json", 0, 0, None, None, json.dumps(nine | {"currency": "EUR"}).encode()),
+            ("live-A-C-json", 0, 0, None, None, json.dumps(nine | {"currency": "EUR"}).encode()),
+            ("live-A-C-json", 0, 1, None, None, json.dumps(nine | {"currency": None}).encode()),
+            ("live-A-C-json", 0, 2, None, None, b"no json")]
+    messages = spark.createDataFrame(rows, MESSAGES)
+    checked = schemas.check_offer_schemas(messages, schemas.CANDIDATES)
+    got = {(r.schema, r.topic): (r.messages, r.unreadable, r.compatible) for r in checked.collect()}
+    assert got[("required_currency", "live-A-B-json")] == (1, 0, True)
+    assert got[("required_currency", "live-A-C-json")] == (2, 1, False)
+    assert got[("optional_currency", "live-A-C-json")] == (2, 0, True)
+    assert got[("numeric_price", "live-A-B-json")] == (1, 1, False)
+    fresh = messages.union(spark.createDataFrame([("live-B-C-json", 0, 0, None, None, b"{}")], MESSAGES))
+    topics = {r.topic for r in schemas.accepted_messages(fresh, checked, "required_currency").collect()}
+    assert topics == {"live-A-B-json", "live-B-C-json"}
