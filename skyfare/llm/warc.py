@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import run_dir
+from ..session import run_dir, stored
 from .batches import prepare, slices
 from .token_files import make_folder, shared_file
 
@@ -29,6 +29,8 @@ RECORDS = ("page_id long, url string, record_type string, payload_bytes long, pa
 _FILE_BYTES = 1 << 30
 _GAP_BYTES = 64 << 10
 _RANGE_BYTES = 8 << 20
+#: Compressed bytes that one task reads.
+_TASK_BYTES = 4 << 20
 
 
 def payload_digest(payload: bytes) -> str:
@@ -40,11 +42,11 @@ def _clean(value: str | None) -> str:
     return " ".join((value or "").split())
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, revisit: bool = False,
-           refers_to: int | None = None) -> bytes:
-    """One WARC record; a revisit keeps the HTTP header of the page but not its payload."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    block = http + (b"" if revisit else payload)
+def record(page_id: int | None, url: str | None, payload: bytes | None, digest: str, size: int, refers_to: int | None = None) -> bytes:
+    """One WARC record; without payload it is a revisit, which keeps only the HTTP header of the page."""
+    revisit = payload is None
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
+    block = http + (payload or b"")
     head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
             f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>", f"WARC-Target-URI: {_clean(url)}",
             "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Payload-Digest: sha1:{digest}",
@@ -71,45 +73,61 @@ def parse(raw: bytes) -> dict:
             "refers_to": number.get("WARC-Refers-To"), "payload": payload if kind == "response" else None}
 
 
+def records_to_write(pages: DataFrame) -> DataFrame:
+    """A row for each record: (page_id, url, sha, size, html, refers_to), html null for revisits.
+
+    Every choice follows from the contents of the rows, so it is the same whenever a task runs
+    again, in whatever order the rows come. Rows that repeat as a whole are counted, and the count is
+    written as that many records, one of them a response if the payload has no better one.
+    """
+    sha, size = F.unhex(F.sha1(F.col("html").cast("binary"))), F.octet_length("html").cast("long")
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
+    rows = rows.select("*", sha.alias("sha"), size.alias("size"))
+    keys = rows.groupBy("sha", "size", "page_id", "url").agg(F.count("*").alias("n"))
+    best = F.max(F.struct("page_id", "url")).alias("best")  # null ids come last
+    shared = stored(keys.groupBy("sha").agg(F.sum("n").alias("copies"), best).filter("copies > 1").select("sha", "best"), "shared")
+    is_best = F.struct("page_id", "url") == F.col("best")
+    joined = rows.join(shared, "sha", "left")
+    fields = ["page_id", "url", "sha", "size", "html"]
+    alone = joined.filter("best is null").select(*fields)
+    chosen = joined.filter(is_best).groupBy("page_id", "url", "sha", "size").agg(F.first("html").alias("html")).select(*fields)
+    more = F.col("n") - F.when(is_best, 1).otherwise(0)
+    revisits = keys.join(shared, "sha").select("*", more.alias("more")).filter("more > 0").select(
+        *fields[:4], F.lit(None).cast("string").alias("html"), F.col("best.page_id").alias("refers_to"),
+        F.explode(F.sequence(F.lit(1).cast("long"), "more"))).drop("col")
+    return alone.union(chosen).withColumn("refers_to", F.lit(None).cast("long")).union(revisits)
+
+
 def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
     """Write every row of ``pages`` (page_id, url, html) and return the index.
 
     Of the pages with equal payload, the one with the largest ``page_id`` is the
-    response; rows that repeat this id are told apart by an own row number, so
-    one of them stays the response. Null html is the empty payload; null ids and
+    response; of rows that repeat this id, one is. Null html is the empty payload; null ids and
     URLs are kept as null and empty. Other columns are ignored.
     """
     spark = pages.sparkSession
     prepare(spark)
     folder = folder or run_dir(spark, "warc")
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"),
-                        F.monotonically_increasing_id().alias("row"))
-    rows = rows.withColumn("sha", F.unhex(F.sha1(F.col("html").cast("binary"))))
-    first = (rows.groupBy("sha").agg(F.max(F.struct("page_id", "row")).alias("first"), F.count("*").alias("copies"))
-             .filter("copies > 1"))
-    first = first.select("sha", F.col("first.page_id").alias("first_id"), F.col("first.row").alias("first_row"))
-    revisit = F.col("first_row").isNotNull() & (F.col("row") != F.col("first_row"))
-    marked = rows.join(first, "sha", "left").select(
-        "page_id", "url", "html", revisit.alias("revisit"), F.when(revisit, F.col("first_id")).alias("refers_to"))
+    marked = records_to_write(pages)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, path, at = None, "", 0
         for batch in slices(batches, "html"):
             index = []
-            for page_id, url, html, revisit, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+            for page_id, url, sha, size, html, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
                 if out is None or at > _FILE_BYTES:
                     if out is not None:
                         out.close()
                     make_folder(f"{folder}/archives")
                     path, at = f"{folder}/archives/{uuid.uuid4().hex}.warc.gz", 0
                     out = shared_file(path, "w")
-                payload = html.encode("utf-8", "surrogatepass")
-                digest = payload_digest(payload)
+                payload = None if html is None else html.encode("utf-8", "surrogatepass")
+                digest = base64.b32encode(sha).decode()
                 packer = zlib.compressobj(1, zlib.DEFLATED, 31)
-                member = packer.compress(record(page_id, url, payload, digest, revisit, refers_to)) + packer.flush()
+                member = packer.compress(record(page_id, url, payload, digest, size, refers_to)) + packer.flush()
                 out.write(member)
                 index.append({"file": path, "offset": at, "length": len(member), "url": url, "digest": digest,
-                              "page_id": page_id, "record_type": "revisit" if revisit else "response"})
+                              "page_id": page_id, "record_type": "revisit" if html is None else "response"})
                 at += len(member)
             yield pa.RecordBatch.from_pylist(index, pa.schema([
                 ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("url", pa.string()),
@@ -138,8 +156,9 @@ def ranges(rows: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int, li
 
 
 def read_records(spark: SparkSession, index: DataFrame) -> DataFrame:
-    """Read the records of the given index rows."""
+    """Read the records of the given index rows; tasks are as many as their bytes call for, not the index's."""
     prepare(spark)
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // _TASK_BYTES
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream, opened = None, ""
@@ -159,5 +178,5 @@ def read_records(spark: SparkSession, index: DataFrame) -> DataFrame:
         if stream is not None:
             stream.close()
 
-    return (index.select("file", "offset", "length").repartitionByRange("file", "offset")
+    return (index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
             .sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS))
