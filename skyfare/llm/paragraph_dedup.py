@@ -1,35 +1,40 @@
 """Removal of near-duplicate paragraphs.
 
-Paragraphs are the lines of a text. Each one's word shingles give MinHash bands;
-their number is tuned so that similar paragraphs almost surely share one. Paragraphs
-that share a band and have like sketches form loose groups, and inside a group the
-exact Jaccard similarity of the full sets decides, however large the group is.
-Paragraphs of equal sets are one node, known by the set's hash. Components of links
-are clusters, of which the first paragraph stays.
+A repeated passage often lies inside a longer line, or spans several. So paragraphs are cut where the
+words themselves decide, wherever lines end: a passage is cut in the same way in every text that holds it.
+Each paragraph's word shingles give MinHash bands; their number is tuned so that similar
+paragraphs almost surely share one. Paragraphs that share a band and have like sketches form loose
+groups, and inside a group the exact Jaccard similarity of the full sets decides, however
+large the group is. Components of links are clusters, of which the first paragraph stays.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import run_dir
-from .batches import prepare, slices, texts_of
+from ..session import run_dir, stored
+from .batches import binary_pieces, prepare, slices, texts_of
 from .components import connected_components
-from .hashing import min_hashes, shingle_sets
+from .hashing import min_hashes, mix, word_hashes
 from .near_duplicates import (MIN_PERCENT, SHINGLE_WORDS, band_keys, likely_members, linked_sets, max_differing_bits,
-                              odd_sketches, set_hash, similar_sketches)
+                              odd_sketches, similar_sketches)
 
-MIN_WORDS = SHINGLE_WORDS
+#: A cut is the least hash among so many words before and after it: paragraphs have 9 words or more, 17 on average.
+REACH = 8
+#: Neighbouring duplicate paragraphs with fewer words in all are short repeats, such as headings.
+MIN_WORDS = 16
 RECALL = 0.999
-BAND_ROWS = 4
-_PARAGRAPHS = "id long, doc_id long, paragraph int, n_words int, whole long, bands array<long>, sketch binary"
+BAND_ROWS = 3
+_PARAGRAPHS = "id long, doc_id long, paragraph int, first_word int, n_words int, whole long, bands array<long>, sketch binary"
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def bands_for(percent: int, rows: int = BAND_ROWS, recall: float = RECALL) -> int:
@@ -37,85 +42,147 @@ def bands_for(percent: int, rows: int = BAND_ROWS, recall: float = RECALL) -> in
     return math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** rows))
 
 
-def duplicate_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, words: int = SHINGLE_WORDS,
-                         percent: int = MIN_PERCENT) -> DataFrame:
-    """Every paragraph that has a near duplicate: (doc_id, paragraph, n_words, cluster, first_doc_id, removed).
+def cut_paragraphs(words: np.ndarray, counts: np.ndarray, least: int = SHINGLE_WORDS) -> np.ndarray:
+    """Ends of the paragraphs of texts whose word hashes and word counts are given; every word lies in one.
 
-    ``paragraph`` is the number of the line in the text, from 0. Paragraphs
-    of fewer than ``min_words`` words hold no whole shingle by default, and stay. Null and
-    empty texts have no paragraphs. In each cluster the paragraph of the smallest
-    ``doc_id`` and number stays; of rows that repeat it, one stays.
+    Cuts depend on the ``REACH`` words around them alone, but for the first and last ``least`` words of a
+    text, which are never cut off by themselves.
+    """
+    owner = np.repeat(np.arange(len(counts)), counts)
+    place = np.arange(len(words)) + REACH * (owner + 1)
+    weight = np.full(len(words) + REACH * (len(counts) + 2), np.iinfo(np.uint64).max, np.uint64)
+    weight[place] = mix(words)
+    own = weight[place]
+    cut = np.ones(len(words), bool)
+    for k in range(1, REACH + 1):
+        cut &= (own < weight[place - k]) & (own <= weight[place + k])
+    last = np.cumsum(counts)
+    before = np.arange(len(words)) + 1 - (last - counts)[owner]
+    cut &= (before >= least) & (counts[owner] - before >= least)
+    cut[last[counts > 0] - 1] = True
+    return np.flatnonzero(cut) + 1
+
+
+def paragraph_shingles(texts: list[str], words: int) -> tuple[np.ndarray, ...]:
+    """Paragraphs of at least ``words`` words: text, number, first word, number of words, hash; and all their shingles.
+
+    The shingles of a paragraph are as many as its words, less ``words - 1``, and may repeat.
+    """
+    hashes, counts = word_hashes(texts)
+    ends = cut_paragraphs(hashes, counts, words)
+    sizes = np.diff(ends, prepend=0)
+    text = np.repeat(np.arange(len(counts)), counts)[ends - 1]
+    number = np.arange(len(ends)) - np.searchsorted(text, text)
+    first = ends - sizes - (np.cumsum(counts) - counts)[text]
+    padded = np.append(hashes, np.zeros(words, np.uint64))
+    joined = np.zeros(len(hashes), np.uint64)
+    for k in range(words):
+        joined = joined * np.uint64(0xD1342543DE82EF95) + padded[k:k + len(hashes)]
+    whole = np.arange(len(hashes)) + words <= np.repeat(ends, sizes)
+    joined, long_enough = mix(joined[whole]), sizes >= words
+    text, number, first, sizes = (x[long_enough] for x in (text, number, first, sizes))
+    starts = np.cumsum(sizes - words + 1) - (sizes - words + 1)
+    names = np.add.reduceat(mix(joined + np.uint64(1)), starts) if len(starts) else np.zeros(0, np.uint64)
+    return text, number, first, sizes, names, joined
+
+
+def duplicate_paragraphs(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+    """Every paragraph that has a near duplicate, with the place of the copy that stays.
+
+    Returns doc_id, paragraph (its number in the text), first_word, n_words, cluster, stays_doc_id, stays_first_word,
+    removed, and run_words: the words of all duplicate paragraphs next to each other, itself included. Texts of fewer
+    than ``words`` words, null and empty ones have no paragraphs. In each cluster the paragraph
+    of the smallest ``doc_id`` and place stays; of rows that repeat it, one stays. Other columns are ignored.
     """
     spark = docs.sparkSession
     prepare(spark)
     folder = run_dir(spark, "paragraphs")
     bands = bands_for(percent)
 
-    def paragraph_sets(batch: pa.RecordBatch) -> tuple[list, list[np.ndarray]]:
-        """(doc_id, place, words) and the shingles of all paragraphs that are long enough."""
-        places, lines = [], []
-        for name, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch, "text")):
-            for place, line in enumerate(text.split("\n")):
-                if len(line) >= 2 * min_words - 1 and (size := len(line.split())) >= min_words:
-                    places.append((name, place, size))
-                    lines.append(line)
-        found = [(p, s) for p, s in zip(places, shingle_sets(lines, words)) if len(s)]
-        return [p for p, _ in found], [s for _, s in found]
-
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 40
         for batch in slices(batches, "text"):
-            places, sets = paragraph_sets(batch)
-            if sets:
-                names, numbers, sizes = zip(*places)
-                whole = np.array([set_hash(s) for s in sets])
-                # of equal sets in a batch, the first is signed
-                firsts = np.unique(whole, return_index=True)[1].tolist()
-                drawn = min_hashes([sets[k] for k in firsts], bands * BAND_ROWS)
-                keys: list = [None] * len(sets)
-                sketches: list = [None] * len(sets)
-                for k, row, sketch in zip(firsts, band_keys(drawn, BAND_ROWS), odd_sketches(drawn)):
-                    keys[k], sketches[k] = row, sketch.tobytes()
+            text, paragraph, first, sizes, names, shingles = paragraph_shingles(texts_of(batch, "text"), words)
+            if len(names):
+                # of equal paragraphs in a batch, the first is signed
+                firsts = np.unique(names, return_index=True)[1]
+                signed = np.zeros(len(names), bool)
+                signed[firsts] = True
+                sets = np.split(shingles, np.cumsum(sizes - words + 1)[:-1])
+                drawn = min_hashes([s for s, f in zip(sets, signed.tolist()) if f], bands * BAND_ROWS)
+                keys, sketches = band_keys(drawn, BAND_ROWS), odd_sketches(drawn)
+                edges = np.append(0, np.cumsum(np.where(signed, bands, 0))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(number + np.arange(len(sets))), pa.array(names, pa.int64()), pa.array(numbers, pa.int32()),
-                     pa.array(sizes, pa.int32()), pa.array(whole.view(np.int64)), pa.array(keys, pa.list_(pa.int64())),
-                     pa.array(sketches, pa.binary())],
-                    ["id", "doc_id", "paragraph", "n_words", "whole", "bands", "sketch"])
-                number += len(sets)
+                    [pa.array(number + np.arange(len(names))), batch.column("doc_id").take(pa.array(text)),
+                     *[pa.array(x.astype(np.int32)) for x in (paragraph, first, sizes)], pa.array(names.view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(edges, mask=np.append(~signed, False)), pa.array(keys.ravel())),
+                     binary_pieces(sketches.ravel(), np.where(signed, sketches.shape[1], 0))],
+                    ["id", "doc_id", "paragraph", "first_word", "n_words", "whole", "bands", "sketch"])
+                number += len(names)
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The distinct sets of each batch; the hash of a set is its ``doc_id``."""
+        """The distinct sets of each batch; the hash of a paragraph is its ``doc_id``."""
         for batch in slices(batches, "text"):
-            sets = {set_hash(s): s for s in paragraph_sets(batch)[1]}
-            if sets:
-                yield pa.RecordBatch.from_arrays([pa.array(np.array(list(sets)).view(np.int64)),
-                                                  pa.array([s.tobytes() for s in sets.values()], pa.binary())], ["doc_id", "items"])
+            _, _, _, sizes, names, shingles = paragraph_shingles(texts_of(batch, "text"), words)
+            if len(names):
+                kept, which = np.unique(names, return_index=True)
+                owner = np.repeat(np.arange(len(names)), sizes - words + 1)
+                chosen = np.zeros(len(names), bool)
+                chosen[which] = True
+                owner, shingles = owner[chosen[owner]], shingles[chosen[owner]]
+                order = np.lexsort((shingles, owner))
+                owner, shingles = owner[order], shingles[order]
+                fresh = np.append(True, (np.diff(owner) != 0) | (shingles[1:] != shingles[:-1]))
+                held = np.bincount(owner[fresh], minlength=len(names))[chosen]
+                yield pa.RecordBatch.from_arrays([pa.array(names[chosen].view(np.int64)), binary_pieces(shingles[fresh], held)],
+                                                 ["doc_id", "items"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts.mapInArrow(sign, _PARAGRAPHS).write.parquet(f"{folder}/paragraphs")
-    stored = spark.read.schema(_PARAGRAPHS).parquet(f"{folder}/paragraphs")
-    signed = stored.filter("bands is not null").select(F.col("whole").alias("id"), "bands", "sketch")
+    known = spark.read.schema(_PARAGRAPHS).parquet(f"{folder}/paragraphs")
+    signed = known.filter("bands is not null").select(F.col("whole").alias("id"), "bands", "sketch")
     groups = connected_components(similar_sketches(signed, max_differing_bits(bands * BAND_ROWS, percent), repeated=True))
     sets = likely_members(texts.mapInArrow(full_sets, "doc_id long, items binary"), groups).dropDuplicates(["doc_id"])
     sets.join(groups, F.col("doc_id") == F.col("node")).select(
         F.col("component").alias("cluster"), F.col("doc_id").alias("id"), "items").write.parquet(f"{folder}/sets")
     parts = connected_components(linked_sets(spark.read.parquet(f"{folder}/sets"), percent))
-    repeated = stored.groupBy("whole").agg(F.count("*").alias("n")).filter("n > 1").join(
-        parts, F.col("whole") == F.col("node"), "left_anti").select("whole", F.col("whole").alias("component"))
-    parts = parts.select(F.col("node").alias("whole"), "component").union(repeated)
-    found = stored.select("id", "doc_id", "paragraph", "n_words", "whole").join(parts, "whole")
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "paragraph", "id")
-    first = found.groupBy("component").agg(F.min(place).alias("stays"))
-    return found.join(first, "component").select(
-        "doc_id", "paragraph", "n_words", F.col("component").alias("cluster"), F.col("stays.doc_id").alias("first_doc_id"),
-        (F.col("id") != F.col("stays.id")).alias("removed"))
+    repeated = known.groupBy("whole").agg(F.count("*").alias("n")).filter("n > 1").join(
+        parts, F.col("whole") == F.col("node"), "left_anti").select("whole", F.col("whole").alias("cluster"))
+    parts = stored(parts.select(F.col("node").alias("whole"), F.col("component").alias("cluster")).union(repeated), "clusters")
+    found = stored(known.drop("bands", "sketch").join(parts, "whole"), "found")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "paragraph", "id", "first_word")
+    first = stored(found.groupBy("cluster").agg(F.min(place).alias("stays")), "first")
+    # ids count the paragraphs of a task one by one, so neighbours of one text have consecutive ids
+    text = F.col("id") - F.col("paragraph")
+    run = F.col("paragraph") - F.row_number().over(Window.partitionBy("text").orderBy("paragraph"))
+    found = found.withColumn("text", text).withColumn("run", run)
+    return found.withColumn("run_words", F.sum("n_words").over(Window.partitionBy("text", "run"))).join(first, "cluster").select(
+        "doc_id", "paragraph", "first_word", "n_words", "cluster", F.col("stays.doc_id").alias("stays_doc_id"),
+        F.col("stays.first_word").alias("stays_first_word"), (F.col("id") != F.col("stays.id")).alias("removed"), "run_words")
 
 
 def remove_paragraphs(docs: DataFrame, duplicates: DataFrame) -> DataFrame:
-    """``docs`` (one row for each ``doc_id``) without the paragraphs that ``duplicates`` marks as removed."""
-    gone = (duplicates.filter("removed").groupBy(F.col("doc_id").alias("of"))
-            .agg(F.collect_set("paragraph").alias("gone")))
-    lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i))
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    return docs.join(gone, docs["doc_id"] == gone["of"], "left").select(
-        *[text.alias("text") if c == "text" else docs[f"`{c}`"] for c in docs.columns])
+    """``docs`` (one row for each ``doc_id``) without the paragraphs that ``duplicates`` marks as removed.
+
+    A paragraph goes with the white space behind it.
+    """
+    spark = docs.sparkSession
+    prepare(spark)
+    spans = F.array_sort(F.collect_set(F.struct("first_word", "n_words")))
+    gone = duplicates.filter("removed").groupBy("doc_id").agg(spans.alias("gone"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            out = []
+            for text, spans in zip(texts_of(batch, "text"), batch.column("gone").to_pylist()):
+                starts = [*[m.start() for m in _WORD.finditer(text)], len(text)]
+                kept, at = [], 0
+                for span in spans:
+                    kept.append(text[at:starts[span["first_word"]]])
+                    at = starts[span["first_word"] + span["n_words"]]
+                out.append("".join([*kept, text[at:]]))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.string())], ["of", "cut"])
+
+    changed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(gone, "doc_id").mapInArrow(cut, "of long, cut string")
+    return docs.join(changed, docs["doc_id"] == changed["of"], "left").select(
+        *[F.coalesce("cut", docs["text"]).alias("text") if c == "text" else docs[f"`{c}`"] for c in docs.columns])
