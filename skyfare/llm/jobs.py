@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import run_dir, stored
+from ..session import run_dir
 from . import (decontamination, lexical_search, near_duplicates, packing, page_text, paragraph_dedup, passage_classifier,
                quality_rules, suffix_dedup, token_files, tokenizer_alignment, url_reputation, warc)
 
@@ -87,12 +87,11 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def find_duplicate_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated passages: all duplicate paragraphs that cover 16 words or more with their neighbours.
 
-    Shorter repeats, such as headings, are written to a table of their own.
+    Short lines that repeat by themselves, such as headings, are written to a table of their own.
     """
-    found = stored(paragraph_dedup.duplicate_paragraphs(_table(spark, folder, "documents")), "duplicate_paragraphs")
-    long = F.col("run_words") >= paragraph_dedup.MIN_WORDS
-    found.filter(~long).write.parquet(f"{run_dir(spark, 'duplicate_paragraphs')}/short_repeats")
-    return found.filter(long)
+    documents = _table(spark, folder, "documents")
+    paragraph_dedup.repeated_short_lines(documents).write.parquet(f"{run_dir(spark, 'duplicate_paragraphs')}/short_lines")
+    return paragraph_dedup.duplicate_paragraphs(documents).filter(F.col("run_words") >= paragraph_dedup.MIN_WORDS)
 
 
 #: Rules for URLs that need no judgement, by host and path.

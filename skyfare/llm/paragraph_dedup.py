@@ -161,6 +161,39 @@ def duplicate_paragraphs(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
         F.col("stays.first_word").alias("stays_first_word"), (F.col("id") != F.col("stays.id")).alias("removed"), "run_words")
 
 
+def repeated_short_lines(docs: DataFrame, least: int = SHINGLE_WORDS, most: int = MIN_WORDS - 1) -> DataFrame:
+    """Whole lines of ``least`` to ``most`` words that occur more than once: (doc_id, line, n_words, cluster, copies, removed).
+
+    Headings, notices and the like: too short to count as a passage, and too common to delete unseen. Letter case
+    (A-Z) and white space do not matter. ``line`` is the number of the line in the text; the first
+    of the smallest ``doc_id`` stays. Null and empty texts have no lines.
+    """
+    prepare(docs.sparkSession)
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 40
+        for batch in slices(batches, "text"):
+            found = [(doc, k, line) for doc, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch, "text"))
+                     for k, line in enumerate(text.split("\n")) if len(line) >= 2 * least - 1]
+            hashes, counts = word_hashes([line for *_, line in found])
+            starts = np.cumsum(counts) - counts
+            place = np.arange(len(hashes)) - np.repeat(starts, counts)
+            sums = np.append(np.uint64(0), np.cumsum(mix(hashes + place.astype(np.uint64))))
+            names = (sums[starts + counts] - sums[starts]).view(np.int64)
+            good = np.flatnonzero((counts >= least) & (counts <= most))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(number + good), pa.array([found[k][0] for k in good.tolist()], pa.int64()),
+                 pa.array([found[k][1] for k in good.tolist()], pa.int32()), pa.array(counts[good].astype(np.int32)), pa.array(names[good])],
+                ["id", "doc_id", "line", "n_words", "cluster"])
+            number += len(found)
+
+    lines = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        name, "id long, doc_id long, line int, n_words int, cluster long"), "short_lines")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "line", "id")).alias("stays")
+    shared = stored(lines.groupBy("cluster").agg(F.count("*").alias("copies"), first).filter("copies > 1"), "repeated_lines")
+    return lines.join(shared, "cluster").select("doc_id", "line", "n_words", "cluster", "copies", (F.col("id") != F.col("stays.id")).alias("removed"))
+
+
 def remove_paragraphs(docs: DataFrame, duplicates: DataFrame) -> DataFrame:
     """``docs`` (one row for each ``doc_id``) without the paragraphs that ``duplicates`` marks as removed.
 
