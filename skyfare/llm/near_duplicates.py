@@ -113,10 +113,20 @@ def shared_buckets(bands: DataFrame) -> DataFrame:
             .mapInArrow(runs, "key long, chunk long, id long"))
 
 
-def similar_sketches(signatures: DataFrame, most_bits: int, repeated: bool = False) -> DataFrame:
-    """Links (a, b) that join the ids of ``signatures`` (id, bands, sketch) that share a band and a like sketch.
+def band_rows(signatures: DataFrame) -> DataFrame:
+    """A row (key, id) for each band of ``signatures`` (id, bands)."""
+    return signatures.select("id", F.posexplode("bands")).select(F.xxhash64("pos", "col").alias("key"), "id")
 
-    In a bucket of several chunks, only ids of one chunk are linked. With ``repeated``, equal rows may occur.
+
+def similar_sketches(signatures: DataFrame, most_bits: int) -> DataFrame:
+    """Links (a, b) that join the ids of ``signatures`` (id, bands, sketch) that share a band and a like sketch."""
+    return similar_in_buckets(shared_buckets(band_rows(signatures)), signatures.select("id", "sketch"), most_bits)
+
+
+def similar_in_buckets(buckets: DataFrame, sketches: DataFrame, most_bits: int) -> DataFrame:
+    """Links (a, b) that join the ids of each bucket (key, chunk, id) whose ``sketches`` (id, sketch) are alike.
+
+    In a bucket of several chunks, only ids of one chunk are linked.
     """
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
@@ -128,9 +138,7 @@ def similar_sketches(signatures: DataFrame, most_bits: int, repeated: bool = Fal
         linked = part != np.arange(len(ids))
         return pa.table({"a": ids[linked], "b": ids[part[linked]]})
 
-    bands = signatures.select("id", F.posexplode("bands")).select(F.xxhash64("pos", "col").alias("key"), "id")
-    sketches = signatures.select("id", "sketch").dropDuplicates(["id"]) if repeated else signatures.select("id", "sketch")
-    return (shared_buckets(bands).join(sketches, "id").groupBy("key", "chunk")
+    return (buckets.join(sketches, "id").groupBy("key", "chunk")
             .applyInArrow(compare, "a long, b long").distinct())
 
 

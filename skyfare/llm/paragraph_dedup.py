@@ -24,15 +24,16 @@ from ..session import run_dir, stored
 from .batches import binary_pieces, prepare, slices, texts_of
 from .components import connected_components
 from .hashing import min_hashes, mix, word_hashes
-from .near_duplicates import (MIN_PERCENT, SHINGLE_WORDS, band_keys, likely_members, linked_sets, max_differing_bits,
-                              odd_sketches, similar_sketches)
+from .near_duplicates import (MIN_PERCENT, SHINGLE_WORDS, band_keys, band_rows, likely_members, linked_sets, max_differing_bits,
+                              odd_sketches, shared_buckets, similar_in_buckets)
 
-#: A cut is the least hash among so many words before and after it: paragraphs have 9 words or more, 17 on average.
-REACH = 8
+#: A cut is the least hash among so many words before and after it: paragraphs have 13 words or more, 25 on average.
+REACH = 12
 #: Neighbouring duplicate paragraphs with fewer words in all are short repeats, such as headings.
 MIN_WORDS = 16
-RECALL = 0.999
+RECALL = 0.99
 BAND_ROWS = 3
+SKETCH_BITS = 128
 _PARAGRAPHS = "id long, doc_id long, paragraph int, first_word int, n_words int, whole long, bands array<long>, sketch binary"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -110,7 +111,7 @@ def duplicate_paragraphs(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
                 signed[firsts] = True
                 sets = np.split(shingles, np.cumsum(sizes - words + 1)[:-1])
                 drawn = min_hashes([s for s, f in zip(sets, signed.tolist()) if f], bands * BAND_ROWS)
-                keys, sketches = band_keys(drawn, BAND_ROWS), odd_sketches(drawn)
+                keys, sketches = band_keys(drawn, BAND_ROWS), odd_sketches(drawn, SKETCH_BITS)
                 edges = np.append(0, np.cumsum(np.where(signed, bands, 0))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(number + np.arange(len(names))), batch.column("doc_id").take(pa.array(text)),
@@ -141,7 +142,11 @@ def duplicate_paragraphs(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
     texts.mapInArrow(sign, _PARAGRAPHS).write.parquet(f"{folder}/paragraphs")
     known = spark.read.schema(_PARAGRAPHS).parquet(f"{folder}/paragraphs")
     signed = known.filter("bands is not null").select(F.col("whole").alias("id"), "bands", "sketch")
-    groups = connected_components(similar_sketches(signed, max_differing_bits(bands * BAND_ROWS, percent), repeated=True))
+    # few paragraphs share a band with another one, and only their sketches are moved
+    buckets = stored(shared_buckets(band_rows(signed)), "buckets")
+    sketches = likely_members(signed.select(F.col("id").alias("doc_id"), "sketch"), buckets.select(F.col("id").alias("node"))).select(
+        F.col("doc_id").alias("id"), "sketch").dropDuplicates(["id"])
+    groups = connected_components(similar_in_buckets(buckets, sketches, max_differing_bits(bands * BAND_ROWS, percent, SKETCH_BITS)))
     sets = likely_members(texts.mapInArrow(full_sets, "doc_id long, items binary"), groups).dropDuplicates(["doc_id"])
     sets.join(groups, F.col("doc_id") == F.col("node")).select(
         F.col("component").alias("cluster"), F.col("doc_id").alias("id"), "items").write.parquet(f"{folder}/sets")
