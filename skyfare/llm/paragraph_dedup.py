@@ -3,9 +3,9 @@
 A repeated passage often lies inside a longer line, or spans several. So paragraphs are cut where the
 words themselves decide, wherever lines end: a passage is cut in the same way in every text that holds it.
 Each paragraph's word shingles give MinHash bands; their number is tuned so that similar
-paragraphs almost surely share one. Paragraphs that share a band and have like sketches form loose
-groups, and inside a group the exact Jaccard similarity of the full sets decides, however
-large the group is. Components of links are clusters, of which the first paragraph stays.
+paragraphs almost surely share one. Paragraphs that share bands form loose groups, and inside a
+group the exact Jaccard similarity of the full sets decides, however large the group is.
+Components of links are clusters, of which the first paragraph stays.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ from ..session import run_dir, stored
 from .batches import binary_pieces, prepare, slices, texts_of
 from .components import connected_components
 from .hashing import min_hashes, mix, word_hashes
-from .near_duplicates import (MIN_PERCENT, SHINGLE_WORDS, band_keys, band_rows, likely_members, linked_sets, max_differing_bits,
-                              odd_sketches, shared_buckets, similar_in_buckets)
+from .near_duplicates import MIN_PERCENT, SHINGLE_WORDS, band_keys, likely_members, linked_sets, shared_buckets
 
 #: A cut is the least hash among so many words before and after it: paragraphs have 13 words or more, 25 on average.
 REACH = 12
@@ -33,8 +32,9 @@ REACH = 12
 MIN_WORDS = 16
 RECALL = 0.99
 BAND_ROWS = 3
-SKETCH_BITS = 128
-_PARAGRAPHS = "id long, doc_id long, paragraph int, first_word int, n_words int, whole long, bands array<long>, sketch binary"
+#: Groups of at most so many paragraphs are compared together with others, in lots of about ``LOT``.
+SMALL, LOT = 32, 256
+_PARAGRAPHS = "id long, doc_id long, paragraph int, first_word int, n_words int, whole long, bands array<long>"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -111,14 +111,13 @@ def duplicate_paragraphs(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
                 signed[firsts] = True
                 sets = np.split(shingles, np.cumsum(sizes - words + 1)[:-1])
                 drawn = min_hashes([s for s, f in zip(sets, signed.tolist()) if f], bands * BAND_ROWS)
-                keys, sketches = band_keys(drawn, BAND_ROWS), odd_sketches(drawn, SKETCH_BITS)
+                keys = band_keys(drawn, BAND_ROWS)
                 edges = np.append(0, np.cumsum(np.where(signed, bands, 0))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(number + np.arange(len(names))), batch.column("doc_id").take(pa.array(text)),
                      *[pa.array(x.astype(np.int32)) for x in (paragraph, first, sizes)], pa.array(names.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(edges, mask=np.append(~signed, False)), pa.array(keys.ravel())),
-                     binary_pieces(sketches.ravel(), np.where(signed, sketches.shape[1], 0))],
-                    ["id", "doc_id", "paragraph", "first_word", "n_words", "whole", "bands", "sketch"])
+                     pa.ListArray.from_arrays(pa.array(edges, mask=np.append(~signed, False)), pa.array(keys.ravel()))],
+                    ["id", "doc_id", "paragraph", "first_word", "n_words", "whole", "bands"])
                 number += len(names)
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,20 +140,21 @@ def duplicate_paragraphs(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts.mapInArrow(sign, _PARAGRAPHS).write.parquet(f"{folder}/paragraphs")
     known = spark.read.schema(_PARAGRAPHS).parquet(f"{folder}/paragraphs")
-    signed = known.filter("bands is not null").select(F.col("whole").alias("id"), "bands", "sketch")
-    # few paragraphs share a band with another one, and only their sketches are moved
-    buckets = stored(shared_buckets(band_rows(signed)), "buckets")
-    sketches = likely_members(signed.select(F.col("id").alias("doc_id"), "sketch"), buckets.select(F.col("id").alias("node"))).select(
-        F.col("doc_id").alias("id"), "sketch").dropDuplicates(["id"])
-    groups = connected_components(similar_in_buckets(buckets, sketches, max_differing_bits(bands * BAND_ROWS, percent, SKETCH_BITS)))
+    bands_of = known.filter("bands is not null").select(F.col("whole").alias("id"), F.posexplode("bands"))
+    buckets = stored(shared_buckets(bands_of.select(F.xxhash64("pos", "col").alias("key"), "id")), "buckets")
+    least = buckets.groupBy("key").agg(F.min("id").alias("b"))
+    groups = connected_components(buckets.join(least, "key").select(F.col("id").alias("a"), "b"))
     sets = likely_members(texts.mapInArrow(full_sets, "doc_id long, items binary"), groups).dropDuplicates(["doc_id"])
-    sets.join(groups, F.col("doc_id") == F.col("node")).select(
-        F.col("component").alias("cluster"), F.col("doc_id").alias("id"), "items").write.parquet(f"{folder}/sets")
-    parts = connected_components(linked_sets(spark.read.parquet(f"{folder}/sets"), percent))
+    sets = stored(sets.join(groups, F.col("doc_id") == F.col("node")).select("component", F.col("doc_id").alias("id"), "items"), "sets")
+    # most groups are tiny; comparing many of them at once can only find more true links
+    sizes = sets.groupBy("component").agg(F.count("*").alias("size"))
+    lot = F.pmod(F.xxhash64("component"), F.lit(1 + sets.count() // LOT))
+    cluster = F.when(F.col("size") <= SMALL, lot).otherwise(F.col("component"))
+    parts = connected_components(linked_sets(stored(sets.join(sizes, "component").select(cluster.alias("cluster"), "id", "items"), "lots"), percent))
     repeated = known.groupBy("whole").agg(F.count("*").alias("n")).filter("n > 1").join(
         parts, F.col("whole") == F.col("node"), "left_anti").select("whole", F.col("whole").alias("cluster"))
     parts = stored(parts.select(F.col("node").alias("whole"), F.col("component").alias("cluster")).union(repeated), "clusters")
-    found = stored(known.drop("bands", "sketch").join(parts, "whole"), "found")
+    found = stored(known.drop("bands").join(parts, "whole"), "found")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "paragraph", "id", "first_word")
     first = stored(found.groupBy("cluster").agg(F.min(place).alias("stays")), "first")
     # ids count the paragraphs of a task one by one, so neighbours of one text have consecutive ids
