@@ -348,24 +348,34 @@ def model_summary(rows: DataFrame) -> DataFrame:
 
 
 
-def _omnibus_z(n: Column, skew: Column, kurt: Column) -> tuple[Column, Column]:
-    """Normal scores of the skewness (D'Agostino) and kurtosis (Anscombe-Glynn) tests."""
-    y = skew * F.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
-    w2 = F.sqrt(2 * (beta2 - 1)) - 1
-    delta = 1 / F.sqrt(0.5 * F.ln(w2))
-    alpha = F.sqrt(2.0 / (w2 - 1))
-    z_skew = delta * F.asinh(y / alpha)
-    mean = 3.0 * (n - 1) / (n + 1)
-    var = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
-    x = (kurt - mean) / F.sqrt(var)
-    root_beta1 = (6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
-                  * F.sqrt((6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3))))
-    a = 6.0 + 8.0 / root_beta1 * (2.0 / root_beta1 + F.sqrt(1 + 4.0 / (root_beta1 * root_beta1)))
-    denom = 1 + x * F.sqrt(2 / (a - 4.0))
-    term2 = F.signum(denom) * F.pow((1 - 2.0 / a) / F.abs(denom), F.lit(1 / 3.0))
-    z_kurt = ((1 - 2 / (9.0 * a)) - term2) / F.sqrt(2 / (9.0 * a))
-    return z_skew, z_kurt
+def normal_score_of_skewness(n: Column, skewness: Column) -> Column:
+    """Standard normal score of the sample skewness of ``n`` normal values (D'Agostino, 1970).
+
+    Its law is taken as a Johnson curve, the inverse hyperbolic sine of a normal value, with
+    the variance and kurtosis that the skewness of normal samples has.
+    """
+    variance = 6 * (n - 2) / ((n + 1) * (n + 3))
+    kurtosis = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    spread = F.sqrt(2 * kurtosis - 2) - 1
+    return F.asinh(skewness / F.sqrt(variance) * F.sqrt((spread - 1) / 2)) / F.sqrt(F.ln(spread) / 2)
+
+
+def normal_score_of_kurtosis(n: Column, kurtosis: Column) -> Column:
+    """Standard normal score of the sample kurtosis of ``n`` normal values (Anscombe and Glynn, 1983).
+
+    Its law is taken as that of a shifted and scaled 1/X, with X chi-squared. The degrees of freedom
+    are those that give 1/X the skewness 4 sqrt(2 (df - 4)) / (df - 6) which the kurtosis of normal samples has.
+    The cube root of X / df is close to normal with mean 1 - 2/(9 df) and variance 2/(9 df) (Wilson and Hilferty).
+    """
+    mean = 3 * (n - 1) / (n + 1)
+    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
+    skewness_squared = (216 * (n + 3) * (n + 5) * (n * n - 5 * n + 2) * (n * n - 5 * n + 2)
+                        / (n * (n - 2) * (n - 3) * (n + 7) * (n + 7) * (n + 9) * (n + 9)))
+    df = 6 + 8 * (2 + F.sqrt(4 + skewness_squared)) / skewness_squared
+    # 1/X has mean 1/(df - 2) and standard deviation sqrt(2/(df - 4))/(df - 2)
+    inverse = (1 + (kurtosis - mean) / F.sqrt(variance) * F.sqrt(2 / (df - 4))) / (df - 2)
+    share = 2 / (9 * df)
+    return (1 - share - F.cbrt(F.try_divide(F.lit(1.0), inverse * df))) / F.sqrt(share)
 
 
 def residual_diagnostics(rows: DataFrame, seed: int = 0) -> DataFrame:
@@ -397,7 +407,7 @@ def residual_diagnostics(rows: DataFrame, seed: int = 0) -> DataFrame:
         F.skewness("e").alias("skew"), (F.kurtosis("e") + F.lit(3.0)).alias("kurtosis"))
     n = F.col("n").cast("double")
     jb = n / 6 * (F.col("skew") * F.col("skew") + (F.col("kurtosis") - 3) * (F.col("kurtosis") - 3) / 4)
-    z_skew, z_kurt = _omnibus_z(n, F.col("skew"), F.col("kurtosis"))
+    z_skew, z_kurt = normal_score_of_skewness(n, F.col("skew")), normal_score_of_kurtosis(n, F.col("kurtosis"))
     omnibus = z_skew * z_skew + z_kurt * z_kurt
     enough = F.col("n") >= F.lit(8)
     return (moments.join(steps, ROUTE, "inner")

@@ -82,7 +82,7 @@ def hourly_capture_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Offer messages per topic and broker hour, counted as a stream."""
     out = run_dir(spark, "hourly_counts")
     aggregates.run_upserts(aggregates.hourly_capture_counts(stream_table(spark, folder, MESSAGES)),
-                           f"{out}/counts", f"{out}/checkpoint")
+                           f"{out}/counts", f"{out}/checkpoint", ["topic", "hour_start"])
     return read_upserts(spark, f"{out}/counts", ["topic", "hour_start"])
 
 
@@ -95,7 +95,7 @@ def hourly_counts_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
 
     def count(messages: DataFrame) -> None:
         counts = aggregates.hourly_counts_with_watermark(aggregates.with_captured_at(messages), event_time="captured_at")
-        aggregates.run_upserts(counts, f"{out}/counts", f"{out}/checkpoint")
+        aggregates.run_upserts(counts, f"{out}/counts", f"{out}/checkpoint", ["topic", "window_start", "window_end"])
 
     replay_by_arrival(read_table(spark, folder, MESSAGES), count)
     return read_upserts(spark, f"{out}/counts", ["topic", "window_start", "window_end"])
@@ -127,7 +127,7 @@ def dedupe_offer_messages_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct offer messages with their first timestamp and copy count, kept as a stream."""
     out = run_dir(spark, "dedupe_messages")
     aggregates.run_upserts(aggregates.message_copies(stream_table(spark, folder, MESSAGES)),
-                           f"{out}/copies", f"{out}/checkpoint")
+                           f"{out}/copies", f"{out}/checkpoint", ["topic", "key", "value"])
     return aggregates.decode_copies(read_upserts(spark, f"{out}/copies", ["topic", "key", "value"]))
 
 
@@ -135,7 +135,7 @@ def streaming_cheapest_fare(spark: SparkSession, folder: str) -> DataFrame:
     """Running cheapest eligible fare per route and flight date of the offer stream."""
     out = run_dir(spark, "cheapest_stream")
     aggregates.run_upserts(aggregates.running_cheapest_fare(stream_table(spark, folder, MESSAGES)),
-                           f"{out}/fares", f"{out}/checkpoint")
+                           f"{out}/fares", f"{out}/checkpoint", [*ROUTE, "flight_date"])
     return read_upserts(spark, f"{out}/fares", [*ROUTE, "flight_date"])
 
 
@@ -143,7 +143,7 @@ def approx_distinct_snapshots_stream(spark: SparkSession, folder: str) -> DataFr
     """Estimated searches per topic and capture day, from sketches kept in stream state."""
     out = run_dir(spark, "snapshot_sketch")
     aggregates.run_upserts(aggregates.distinct_snapshots_sketch(stream_table(spark, folder, MESSAGES)),
-                           f"{out}/sketch", f"{out}/checkpoint")
+                           f"{out}/sketch", f"{out}/checkpoint", ["topic", "capture_date"])
     return read_upserts(spark, f"{out}/sketch", ["topic", "capture_date"])
 
 
@@ -153,7 +153,7 @@ def stream_route_model_sums(spark: SparkSession, folder: str) -> DataFrame:
     write_training_csv(history.build_training_set_from_history(read_table(spark, folder, "fare_offers")),
                        f"{out}/training")
     rows = spark.readStream.schema(TRAINING_SCHEMA).options(**csv_read_options()).csv(f"{out}/training")
-    aggregates.run_upserts(aggregates.route_model_sums(rows), f"{out}/sums", f"{out}/checkpoint")
+    aggregates.run_upserts(aggregates.route_model_sums(rows), f"{out}/sums", f"{out}/checkpoint", ROUTE)
     sums = read_upserts(spark, f"{out}/sums", ROUTE)
     return model.solve_normal_equations(sums).select(*ROUTE, "b_price", "b_lag", "n")
 

@@ -16,9 +16,9 @@ from skyfare.sources.bus import epoch_micros_of_local, landable_offers
 from skyfare.streaming.sinks import run_until_caught_up, upsert_sink
 
 
-def run_upserts(aggregate: DataFrame, path: str, checkpoint: str) -> None:
-    """Run an update-mode aggregate until caught up, upserting changed keys under ``path``."""
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert_sink(path, checkpoint))
+def run_upserts(aggregate: DataFrame, path: str, checkpoint: str, keys: list[str]) -> None:
+    """Run an update-mode aggregate until caught up, upserting the rows of changed ``keys`` under ``path``."""
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert_sink(path, checkpoint, keys))
     run_until_caught_up(writer, checkpoint)
 
 

@@ -161,27 +161,20 @@ def test_current_model_is_newest_and_repeats_count_once(spark):
     assert cur == {("MAD", "LCG"): 0.2, ("LCG", "MAD"): 0.3}
 
 
-def _omnibus_numpy(e):
-    """D'Agostino-Pearson K^2 written out with NumPy, as published."""
-    n = len(e)
-    m = e - e.mean()
-    b1 = (m ** 3).mean() / (m ** 2).mean() ** 1.5
-    b2 = (m ** 4).mean() / (m ** 2).mean() ** 2
-    y = b1 * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1 + math.sqrt(2 * (beta2 - 1))
-    delta = 1 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1))
-    zs = delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1))
-    e_ = 3.0 * (n - 1) / (n + 1)
-    var = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (b2 - e_) / math.sqrt(var)
-    sb1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / sb1 * (2.0 / sb1 + math.sqrt(1 + 4.0 / sb1 ** 2))
-    denom = 1 + x * math.sqrt(2 / (a - 4.0))
-    t2 = math.copysign(1, denom) * ((1 - 2.0 / a) / abs(denom)) ** (1 / 3.0)
-    zk = (1 - 2 / (9.0 * a) - t2) / math.sqrt(2 / (9.0 * a))
-    return zs * zs + zk * zk, b1, b2
+def test_normal_scores_of_the_published_example_and_of_normal_samples(spark):
+    """62 cholesterol values of skewness 1.02 and kurtosis 4.58 have scores 3.14 and 2.21 (D'Agostino et al., 1990)."""
+    from pyspark.sql import functions as F
+    scores = lambda n, s, k: (model.normal_score_of_skewness(n, s), model.normal_score_of_kurtosis(n, k))
+    row = spark.range(1).select(*scores(F.lit(62.0), F.lit(1.02), F.lit(4.58))).first()
+    assert row[0] == pytest.approx(3.14, abs=0.01) and row[1] == pytest.approx(2.21, abs=0.01)
+
+    e = np.random.default_rng(3).normal(size=(20000, 50))
+    m = e - e.mean(axis=1, keepdims=True)
+    s, k = ((m ** p).mean(axis=1) / (m ** 2).mean(axis=1) ** (p / 2) for p in (3, 4))
+    samples = spark.createDataFrame(list(zip(s.tolist(), k.tolist())), "s double, k double")
+    z = np.array(samples.select(*scores(F.lit(50.0), F.col("s"), F.col("k"))).collect())
+    assert np.abs(z.mean(axis=0)).max() < 0.03 and np.abs(z.std(axis=0) - 1).max() < 0.03
+    assert (np.abs(z) > 1.96).mean(axis=0) == pytest.approx([0.05, 0.05], abs=0.01)
 
 
 def test_residual_diagnostics_match_numpy(spark):
@@ -200,7 +193,11 @@ def test_residual_diagnostics_match_numpy(spark):
     e = y - x @ coef
     ordered = e[np.argsort(np.array(order), kind="stable")]
     dw = float(np.sum(np.diff(ordered) ** 2) / np.sum(e ** 2))
-    k2, s, k = _omnibus_numpy(e)
+    m = e - e.mean()
+    s, k = ((m ** p).mean() / (m ** 2).mean() ** (p / 2) for p in (3, 4))
+    z = spark.range(1).select(model.normal_score_of_skewness(F.lit(float(n)), F.lit(float(s))),
+                              model.normal_score_of_kurtosis(F.lit(float(n)), F.lit(float(k)))).first()
+    k2 = z[0] ** 2 + z[1] ** 2
     jb = n / 6 * (s * s + (k - 3) ** 2 / 4)
     assert d["durbin_watson"] == pytest.approx(dw, rel=1e-9)
     assert d["jarque_bera"] == pytest.approx(jb, rel=1e-6)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyfare.operators import advice, history, model
 from skyfare.sources import bus, schemas
 from skyfare.sources.tables import read_table, stream_table
-from skyfare.streaming import aggregates, landing, pages
+from skyfare.streaming import aggregates, landing, pages, sinks
 from skyfare.streaming import advice as advice_stream
 from skyfare.streaming.replay import replay_by_arrival
 from skyfare.streaming.sinks import merge_sink, read_batches, read_merged, read_upserts, run_until_caught_up
@@ -52,14 +52,14 @@ def test_new_files_are_picked_up_once(spark, small, tmp_path):
     _copy_table(small, "offer_messages", folder)
     out = str(tmp_path)
     aggregates.run_upserts(aggregates.message_copies(stream_table(spark, str(folder), "offer_messages")),
-                           f"{out}/c", f"{out}/ck")
+                           f"{out}/c", f"{out}/ck", ["topic", "key", "value"])
     one = read_upserts(spark, f"{out}/c", ["topic", "key", "value"])
     copies_once = one.agg(F.sum("copies")).collect()[0][0]
     # A second file with the same messages: every copy count doubles, nothing else changes.
     sub = folder / "offer_messages.parquet"
     shutil.copy(sub, folder / "more.parquet")
     reader = (spark.readStream.schema(read_table(spark, small, "offer_messages").schema).parquet(str(folder)))
-    aggregates.run_upserts(aggregates.message_copies(reader), f"{out}/c2", f"{out}/ck2")
+    aggregates.run_upserts(aggregates.message_copies(reader), f"{out}/c2", f"{out}/ck2", ["topic", "key", "value"])
     two = read_upserts(spark, f"{out}/c2", ["topic", "key", "value"])
     assert two.agg(F.sum("copies")).collect()[0][0] == 2 * copies_once
     assert two.count() == one.count()
@@ -70,7 +70,7 @@ def test_new_files_are_picked_up_once(spark, small, tmp_path):
 def test_running_cheapest_fare_equals_batch(spark, medium, tmp_path):
     out = str(tmp_path)
     aggregates.run_upserts(aggregates.running_cheapest_fare(stream_table(spark, medium, "offer_messages")),
-                           f"{out}/f", f"{out}/ck")
+                           f"{out}/f", f"{out}/ck", ["origin", "destination", "flight_date"])
     got = read_upserts(spark, f"{out}/f", ["origin", "destination", "flight_date"])
     want = aggregates.running_cheapest_fare(read_table(spark, medium, "offer_messages"))
     assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == want.count()
@@ -84,8 +84,8 @@ def test_model_sums_equal_batch_fit(spark, medium, tmp_path):
     write_training_csv(rows.repartition(6), f"{out}/train")
     stream = (spark.readStream.schema(TRAINING_SCHEMA).options(**csv_read_options())
               .option("maxFilesPerTrigger", "2").csv(f"{out}/train"))
-    aggregates.run_upserts(aggregates.route_model_sums(stream), f"{out}/s", f"{out}/ck")
-    aggregates.run_upserts(aggregates.route_model_sums(stream), f"{out}/s", f"{out}/ck")
+    aggregates.run_upserts(aggregates.route_model_sums(stream), f"{out}/s", f"{out}/ck", ["origin", "destination"])
+    aggregates.run_upserts(aggregates.route_model_sums(stream), f"{out}/s", f"{out}/ck", ["origin", "destination"])
     assert spark.read.parquet(f"{out}/s").select("batch_id").distinct().count() >= 2
     streamed = {(r["origin"], r["destination"]): r for r in model.solve_normal_equations(
         read_upserts(spark, f"{out}/s", ["origin", "destination"])).collect()}
@@ -204,8 +204,8 @@ def test_running_aggregates_are_independent_of_batching(spark, small, tmp_path):
                 .option("recursiveFileLookup", "true").parquet(str(folder)))
 
     out = str(tmp_path)
-    aggregates.run_upserts(aggregates.running_cheapest_fare(stream()), f"{out}/f", f"{out}/ckf")
-    aggregates.run_upserts(aggregates.message_copies(stream()), f"{out}/c", f"{out}/ckc")
+    aggregates.run_upserts(aggregates.running_cheapest_fare(stream()), f"{out}/f", f"{out}/ckf", ["origin", "destination", "flight_date"])
+    aggregates.run_upserts(aggregates.message_copies(stream()), f"{out}/c", f"{out}/ckc", ["topic", "key", "value"])
     assert spark.read.parquet(f"{out}/f").select("batch_id").distinct().count() >= 3
     fares = read_upserts(spark, f"{out}/f", ["origin", "destination", "flight_date"])
     want = aggregates.running_cheapest_fare(messages)
@@ -216,6 +216,37 @@ def test_running_aggregates_are_independent_of_batching(spark, small, tmp_path):
     assert copies.exceptAll(want_copies.select(*copies.columns)).count() == 0
 
 
+def test_history_of_running_aggregates_is_bounded_and_survives_a_failed_merge(spark, small, tmp_path, monkeypatch):
+    """With three batches kept, eight batches leave three of them and two merged tables."""
+    monkeypatch.setattr(sinks, "KEPT_BATCHES", 3)
+    table = read_table(spark, small, "offer_messages")
+    rows = table.limit(80).collect()
+    messages = spark.createDataFrame(rows, table.schema)
+    for i in range(8):
+        spark.createDataFrame(rows[i::8], table.schema).coalesce(1).write.parquet(f"{tmp_path}/m/part{i}")
+    stream = (spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(f"{tmp_path}/m"))
+    keys, out, merge = ["topic", "hour_start"], f"{tmp_path}/counts", sinks._newest
+    failures = iter([False, True])
+
+    def fail_once(changes, keys):
+        if next(failures, False):
+            raise OSError("lost while merging")
+        return merge(changes, keys)
+
+    run = lambda: aggregates.run_upserts(aggregates.hourly_capture_counts(stream), out, f"{tmp_path}/ck", keys)
+    monkeypatch.setattr(sinks, "_newest", fail_once)
+    with pytest.raises(Exception, match="lost while merging"):
+        run()  # in the second merge
+    monkeypatch.setattr(sinks, "_newest", merge)
+    assert read_upserts(spark, out, keys).agg(F.sum("messages")).first()[0] == 60  # six batches of ten
+    run()
+    got, want = read_upserts(spark, out, keys), aggregates.hourly_capture_counts(messages)
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+    parts = {r[0] for r in spark.read.parquet(out).select("part").distinct().collect()}
+    assert parts <= {"batch0", "batch1", "batch2", "merged0", "merged1"}
+
+
 def test_two_checkpoints_into_one_output_keep_both_inputs(spark, small, tmp_path):
     from skyfare.operators import publish
     messages, captures = (read_table(spark, small, n) for n in ("offer_messages", "page_captures"))
@@ -238,9 +269,9 @@ def test_two_checkpoints_into_one_output_keep_both_inputs(spark, small, tmp_path
 def test_running_aggregate_refuses_a_second_checkpoint(spark, small, tmp_path):
     out = str(tmp_path)
     counts = aggregates.hourly_capture_counts(stream_table(spark, small, "offer_messages"))
-    aggregates.run_upserts(counts, f"{out}/c", f"{out}/ck1")
+    aggregates.run_upserts(counts, f"{out}/c", f"{out}/ck1", ["topic", "hour_start"])
     with pytest.raises(Exception, match="another checkpoint"):
-        aggregates.run_upserts(counts, f"{out}/c", f"{out}/ck2")
+        aggregates.run_upserts(counts, f"{out}/c", f"{out}/ck2", ["topic", "hour_start"])
 
 
 def test_replay_republishes_the_offers_of_each_page(spark, small, tmp_path):
@@ -291,7 +322,7 @@ def test_late_message_is_dropped_and_one_on_time_is_kept(spark, tmp_path):
 
     def count(messages):
         counts = aggregates.hourly_counts_with_watermark(aggregates.with_captured_at(messages), event_time="captured_at")
-        aggregates.run_upserts(counts, f"{tmp_path}/c", f"{tmp_path}/ck")
+        aggregates.run_upserts(counts, f"{tmp_path}/c", f"{tmp_path}/ck", ["topic", "window_start", "window_end"])
 
     replay_by_arrival(spark.createDataFrame(rows, MESSAGES), count, period="day")
     got = read_upserts(spark, f"{tmp_path}/c", ["topic", "window_start", "window_end"]).collect()
