@@ -3,8 +3,8 @@
 The benchmark is compiled into blocks in the shared folder. Each task turns its
 documents into word numbers of a block's vocabulary, orders the suffixes of that
 shard (only those that begin with enough benchmark words to hold a window) and
-finds every benchmark suffix in them by binary search. Neighbouring hits on the
-same diagonal join to the longest verbatim matches. Documents are never shuffled
+finds every distinct benchmark suffix in them by binary search. Each hit is then followed
+through the item for as long as the words agree. Documents are never shuffled
 and the benchmark may be of any size: blocks are searched one after the other.
 """
 
@@ -28,6 +28,8 @@ from .token_files import make_folder, shared_file
 
 WINDOW = 10
 BLOCK_WORDS = 2_000_000
+#: Bytes of text that are searched for one block before the next block is loaded.
+GROUP_BYTES = 64 << 20
 #: Lower-cases A-Z and turns all other ASCII characters but digits and letters into blanks.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 _MATCHES = "array<struct<item_id:string,item_start:long,start:long,length:long>>"
@@ -39,14 +41,17 @@ def words_of(text: str) -> list[bytes]:
 
 
 class Block(NamedTuple):
-    """A part of the benchmark: its words by number, and each window's place in the sorted order."""
+    """A part of the benchmark: its words by number, its distinct windows in sorted order, and where they lie."""
 
     vocabulary: dict[bytes, int]
     items: list[str]
-    keys: np.ndarray
+    keys: np.ndarray  # word numbers of each distinct window, filled up with 0
     lengths: np.ndarray
-    item: np.ndarray
-    place: np.ndarray
+    windows: np.ndarray  # the windows of all items in text order, as numbers of distinct windows
+    edges: np.ndarray  # where each item's windows start, and the end
+    holders: np.ndarray  # items of each distinct window, window by window
+    first: np.ndarray  # the window's first place in that item, as an index of ``windows``
+    holder_edges: np.ndarray
 
 
 def _rows(numbers: np.ndarray, window: int) -> np.ndarray:
@@ -57,21 +62,28 @@ def _rows(numbers: np.ndarray, window: int) -> np.ndarray:
 def compile_block(items: list[tuple[str, list[bytes]]], window: int) -> Block:
     """Number the words and list the windows of all items; an item of fewer words is one window."""
     vocabulary: dict[bytes, int] = {}
-    rows, lengths, item, place = [], [], [], []
-    for k, (_, words) in enumerate(items):
-        numbers = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in words]
-        size = min(window, len(numbers))
-        for at in range(len(numbers) - size + 1):
-            rows.append(numbers[at:at + size] + [0] * (window - size))
-            lengths.append(size)
-            item.append(k)
-            place.append(at)
-    return Block(vocabulary, [name for name, _ in items], np.array(rows, np.uint32).reshape(-1, window),
-                 *(np.array(x, np.int64) for x in (lengths, item, place)))
+    rows, counts = [], []
+    for _, words in items:
+        numbers = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words], np.uint32)
+        numbers = np.pad(numbers, (0, max(0, window - len(numbers))))
+        rows.append(np.lib.stride_tricks.sliding_window_view(numbers, window))
+        counts.append(len(rows[-1]))
+    every = np.concatenate(rows)
+    _, at, windows = np.unique(_rows(every, window), return_index=True, return_inverse=True)
+    holding, first = np.unique(windows * len(items) + np.repeat(np.arange(len(items)), counts), return_index=True)
+    return Block(vocabulary, [name for name, _ in items], every[at], np.count_nonzero(every[at], axis=1), windows,
+                 np.cumsum([0, *counts]), holding % len(items), first,
+                 np.searchsorted(holding, np.arange(len(at) + 1) * len(items)))
+
+
+def _spread(low: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers ``low``, ``low + 1``, ... of each range of ``counts`` numbers, one range after the other."""
+    ends = np.cumsum(counts)
+    return np.repeat(low - ends + counts, counts) + np.arange(int(ends[-1]) if len(ends) else 0)
 
 
 def search(block: Block, numbers: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of windows in a shard: (place in the shard, number of the window) of every occurrence.
+    """Places of windows in a shard: (place in the shard, number of the distinct window) of every occurrence.
 
     ``numbers`` has 0 for words outside the benchmark and between documents.
     """
@@ -88,26 +100,81 @@ def search(block: Block, numbers: np.ndarray, window: int) -> tuple[np.ndarray,
     above = block.keys.copy()
     above[np.arange(len(above)), block.lengths - 1] += 1
     low = np.searchsorted(ordered, _rows(block.keys, window))
-    high = np.searchsorted(ordered, _rows(above, window))
-    found = high - low
-    ends = np.cumsum(found)
-    rank = np.repeat(low - ends + found, found) + np.arange(int(ends[-1]) if len(ends) else 0)
-    return at[order[rank]], np.repeat(np.arange(len(found)), found)
-
-
-def longest_matches(block: Block, place: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Join hits of consecutive windows of an item: (item, place in the item, place in the shard, length)."""
-    item, start = block.item[window], block.place[window]
-    order = np.lexsort((place, place - start, item))
-    item, start, place, size = item[order], start[order], place[order], block.lengths[window][order]
-    first = np.ones(len(order), bool)
-    first[1:] = (np.diff(item) != 0) | (np.diff(place) != 1) | (np.diff(start) != 1)
-    begin = np.flatnonzero(first)
-    last = np.append(begin[1:], len(order)) - 1 if len(order) else begin
-    return item[begin], start[begin], place[begin], place[last] - place[begin] + size[last]
-
-
-@lru_cache(maxsize=2)
+    found = np.searchsorted(ordered, _rows(above, window)) - low
+    return at[order[_spread(low, found)]], np.repeat(np.arange(len(found)), found)
+
+
+def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
+    """How many elements agree from the start on, looking little further than that."""
+    done, step, n = 0, 64, min(len(a), len(b))
+    while done < n:
+        differ = np.flatnonzero(a[done:min(n, done + step)] != b[done:min(n, done + step)])
+        if len(differ):
+            return done + int(differ[0])
+        done, step = done + step, 2 * step
+    return n
+
+
+def verbatim_matches(block: Block, place: np.ndarray, window: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """Follow hits through the items: (item, place in the item, place in the shard, length in words).
+
+    A match starts at the item's first place of its first window and runs as far as the words agree. The next
+    one starts with the next window, so the matches cover every hit, and text that
+    repeats itself on both sides does not give a match for each pair of places.
+    """
+    counts = np.diff(block.holder_edges)[window]
+    holder = _spread(block.holder_edges[window], counts)
+    item, place, window = block.holders[holder], np.repeat(place, counts), np.repeat(window, counts)
+    order = np.lexsort((place, item))
+    item, place, window, first = item[order], place[order], window[order], block.first[holder[order]]
+    breaks = np.flatnonzero((np.diff(item) != 0) | (np.diff(place) != 1)) + 1
+    matches = []
+    for at, end in zip([0, *breaks.tolist()], [*breaks.tolist(), len(item)]):
+        while at < end:
+            k, start = int(item[at]), int(first[at])
+            n = _agreeing(window[at:end], block.windows[start:block.edges[k + 1]])
+            matches.append((k, start - int(block.edges[k]), int(place[at]), n - 1 + int(block.lengths[window[at]])))
+            at += n
+    return matches
+
+
+class _Shard:
+    """A batch of documents and what has been found in it so far."""
+
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        self.batch = batch
+        self.found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
+        self.change = self.starts = self.lengths = None
+
+    def look_for(self, block: Block | None, window: int) -> None:
+        words: list[bytes] = []
+        ends = np.empty(self.batch.num_rows, np.int64)
+        for k, text in enumerate(texts_of(self.batch, "row.text")):
+            words += words_of(text)
+            ends[k] = len(words)
+            words.append(b"")  # keeps matches within a document
+        if self.change is None:
+            self.starts = np.concatenate([[0], ends[:-1] + 1])
+            self.lengths, self.change = ends - self.starts, np.zeros(len(words) + 1, np.int64)
+        if block is None:
+            return
+        numbers = np.fromiter(map(block.vocabulary.get, words, repeat(0)), np.uint32, len(words))
+        for item, item_start, place, size in verbatim_matches(block, *search(block, numbers, window)):
+            self.change[place] += 1
+            self.change[place + size] -= 1
+            document = int(np.searchsorted(ends, place, "right"))
+            self.found[document].append({"item_id": block.items[item], "item_start": item_start,
+                                         "start": place - int(self.starts[document]), "length": size})
+
+    def result(self) -> pa.RecordBatch:
+        hits = np.add.reduceat((np.cumsum(self.change) > 0).astype(np.int64), self.starts)
+        kind = pa.list_(pa.struct([("item_id", pa.string()), *((c, pa.int64()) for c in ("item_start", "start", "length"))]))
+        return pa.RecordBatch.from_arrays(
+            [self.batch.column("row"), pa.array(self.lengths), pa.array(hits), pa.array(self.found, kind)],
+            ["row", "n_words", "n_hit", "matches"])
+
+
+@lru_cache(maxsize=1)
 def _load_block(path: str) -> Block:
     with shared_file(path, "r") as stream:
         return Block(*pickle.loads(stream.read()))
@@ -118,9 +185,10 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
 
     ``docs`` has a column ``text``; ``benchmark`` has ``item_id`` and ``text``.
     Returns the struct ``row`` with all columns of ``docs``, ``n_words``,
-    ``n_hit`` (words inside any occurrence of a window) and ``matches``, the
-    longest verbatim matches in words. Null and empty texts have no words and
-    match nothing; repeated items are reported under each of their ids.
+    ``n_hit`` (words inside any occurrence of a window) and ``matches``, verbatim
+    matches in words that cover all hits. Null and empty texts have no words and
+    match nothing; repeated documents are each judged alike; repeated items are reported
+    under each of their ids. A text of any length is searched as a whole, in one task.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -151,30 +219,20 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
     paths = sorted(r.path for r in spark.read.schema("path string").parquet(f"{folder}/list").collect())
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def searched(group: list[_Shard]) -> Iterator[pa.RecordBatch]:
+            for block in map(_load_block, paths) if paths else [None]:
+                for shard in group:
+                    shard.look_for(block, window)
+            return (shard.result() for shard in group)
+
+        group, size = [], 0
         for batch in slices(batches, "row.text"):
-            words: list[bytes] = []
-            ends = np.empty(batch.num_rows, np.int64)
-            for k, text in enumerate(texts_of(batch, "row.text")):
-                words += words_of(text)
-                ends[k] = len(words)
-                words.append(b"")  # keeps matches within a document
-            starts = np.concatenate([[0], ends[:-1] + 1])
-            change = np.zeros(len(words) + 1, np.int64)
-            found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-            for block in map(_load_block, paths):
-                numbers = np.fromiter(map(block.vocabulary.get, words, repeat(0)), np.uint32, len(words))
-                item, item_start, place, size = longest_matches(block, *search(block, numbers, window))
-                np.add.at(change, place, 1)
-                np.add.at(change, place + size, -1)
-                document = np.searchsorted(ends, place, "right")
-                for d, i, s, p, n in zip(*(x.tolist() for x in (document, item, item_start, place - starts[document],
-                                                                 size))):
-                    found[d].append({"item_id": block.items[i], "item_start": s, "start": p, "length": n})
-            hits = np.add.reduceat((np.cumsum(change) > 0).astype(np.int64), starts)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(ends - starts), pa.array(hits), pa.array(found, pa.list_(pa.struct(
-                    [("item_id", pa.string()), *((c, pa.int64()) for c in ("item_start", "start", "length"))])))],
-                ["row", "n_words", "n_hit", "matches"])
+            group.append(_Shard(batch))
+            size += batch.nbytes
+            if size >= GROUP_BYTES:
+                yield from searched(group)
+                group, size = [], 0
+        yield from searched(group)
 
     rows = docs.select(whole_row(docs))
     return rows.mapInArrow(match, with_fields(rows, f"n_words long, n_hit long, matches {_MATCHES}"))

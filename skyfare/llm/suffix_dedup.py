@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -147,8 +148,14 @@ def _repeated_in_bucket(table: pa.Table) -> pa.Table:
 
 
 def valid_text(column: str) -> Column:
-    """The bytes as text, without characters that a cut has split."""
-    return F.replace(F.make_valid_utf8(F.col(column).cast("string")), F.lit("\ufffd"), F.lit(""))
+    """The bytes as text, without characters that a cut has split.
+
+    Split characters become U+FFFD and go. Those that the text itself holds are escaped meanwhile.
+    """
+    lost, escape = "\ufffd", "\ufdd0"
+    replaced = lambda text, pairs: reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), pairs, text)
+    escaped = replaced(F.col(column).cast("string"), [(escape, escape + "0"), (lost, escape + "1")])
+    return replaced(F.make_valid_utf8(escaped), [(lost, ""), (escape + "1", lost), (escape + "0", escape)])
 
 
 def remove_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
