@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame. ``run`` writes
 every stage's result as Parquet under the shared folder and hands it to the next
 one, so that a lost executor or a stopped run costs one stage at most.
+
+Rows may hold nulls in any column, ids may be missing or repeated and rows may repeat: every
+stage judges row by row, except that one row stays of each group of equal or similar texts.
+Documents without words fail the quality rules, so no later stage sees them from ``run``; on their own the
+other stages keep them. No documents give no pieces.
 """
 
 from __future__ import annotations
@@ -15,11 +20,11 @@ from skyfare.session import run_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    measures = quality_rules.measure(docs)
+    """Drop documents that the quality rules reject. They are measured once and stored with their measures."""
     stored = f"{run_dir(spark, 'quality')}/measures"
-    measures.withColumn("row", F.struct("row.doc_id", "row.lang")).write.parquet(stored)
-    thresholds = quality_rules.choose_thresholds(spark.read.parquet(stored), spark.read.parquet(f"{folder}/labels.parquet"))
+    quality_rules.measure(docs).write.parquet(stored)
+    measures = spark.read.parquet(stored)
+    thresholds = quality_rules.choose_thresholds(measures, spark.read.parquet(f"{folder}/labels.parquet"))
     return quality_rules.judge(measures, thresholds).filter("kept").select("row.*")
 
 
