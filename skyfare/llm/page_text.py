@@ -2,10 +2,11 @@
 
 Pages are ordered by host and URL path, so that a page's neighbours are the
 pages with the nearest URLs of its host. Elements that mark menus, headers,
-footers, adverts, forms and the like are dropped. Where a page marks its article,
-the article is the text. Where it does not, its text lines are aligned with those of its
-nearest two neighbours by their longest common subsequence, and lines that both
-share are deleted: those come from the site's template. Neighbours that are copies of the page tell nothing
+footers, adverts, forms and the like are dropped. The other text lines of every page are aligned with those
+of its nearest two neighbours by their longest common subsequence. Lines that both
+share come from the site's template; the others are the page's own. The text is what holds own lines: whole
+articles where the page marks such, so that a sentence told on other pages too stays in its story while teasers
+and notices that recur go, and single lines elsewhere. Neighbours that are copies of the page tell nothing
 about the template and are passed over.
 """
 
@@ -44,10 +45,10 @@ _KEPT_ROWS = 256
 
 
 class Page(NamedTuple):
-    """The text lines of a page outside dropped elements, and those of its article if it marks one."""
+    """The text lines of a page outside dropped elements, and the number of the innermost article around each, or 0."""
 
     lines: list[str]
-    article: list[str] | None
+    articles: list[int]
 
 
 class _Blocks(HTMLParser):
@@ -56,17 +57,17 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[str] = []
-        self.article: list[str] | None = None
+        self.articles: list[int] = []
         self._open: list[tuple[str, bool, bool]] = []  # (tag, drops its text, is an article)
-        self._dropping = self._articles = 0
+        self._dropping = self._seen = 0
+        self._around = [0]  # the numbers of the open articles
         self._parts: list[str] = []
 
     def end_block(self) -> None:
         if self._parts:
             if line := _SPACE.sub(" ", "".join(self._parts)).strip():
                 self.lines.append(line)
-                if self._articles:
-                    self.article.append(line)
+                self.articles.append(self._around[-1])
             self._parts = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -92,14 +93,15 @@ class _Blocks(HTMLParser):
             self.end_block()
         self._open.append((tag, drops, article))
         self._dropping += drops
-        self._articles += article
-        if article and self.article is None:
-            self.article = []
+        if article:
+            self._seen += 1
+            self._around.append(self._seen)
 
     def _close(self, depth: int) -> None:
         for _, drops, article in self._open[depth:]:
             self._dropping -= drops
-            self._articles -= article
+            if article:
+                self._around.pop()
         del self._open[depth:]
 
     def handle_endtag(self, tag: str) -> None:
@@ -131,7 +133,7 @@ def parse_page(html: str) -> Page:
     blocks.feed(html)
     blocks.close()
     blocks.end_block()
-    return Page(blocks.lines, blocks.article)
+    return Page(blocks.lines, blocks.articles)
 
 
 def shared_lines(page: list[str], other: list[str]) -> set[int]:
@@ -176,10 +178,8 @@ def shared_lines(page: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def main_text(page: Page, neighbours: Iterable[Page]) -> str:
-    """The article, or the lines that the first two of ``neighbours`` which are no copies do not both share."""
-    if page.article:
-        return "\n".join(page.article)
+def template_lines(page: Page, neighbours: Iterable[Page]) -> set[int]:
+    """Places of the lines that ``page`` shares with each of the first two of ``neighbours`` which are no copies of it."""
     size, template = sum(map(len, page.lines)), []
     for other in neighbours:
         shared = shared_lines(page.lines, other.lines)
@@ -187,8 +187,17 @@ def main_text(page: Page, neighbours: Iterable[Page]) -> str:
             template.append(shared)
         if len(template) == 2:
             break
-    dropped = set.intersection(*template) if template else set()
-    return "\n".join(line for i, line in enumerate(page.lines) if i not in dropped)
+    return set.intersection(*template) if template else set()
+
+
+def main_text(page: Page, neighbours: Iterable[Page]) -> str:
+    """The articles in which ``page`` differs from its ``neighbours``, or such lines if none is in an article.
+
+    If all articles of a page recur on its neighbours, they stay.
+    """
+    template = template_lines(page, neighbours)
+    own = {n for i, n in enumerate(page.articles) if n and i not in template} or set(page.articles) - {0}
+    return "\n".join(line for i, (line, n) in enumerate(zip(page.lines, page.articles)) if (n in own if own else i not in template))
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:

@@ -55,6 +55,15 @@ def test_template_goes_and_shared_sentences_stay(spark):
     assert got[12] == got[1] and got[13] == "" and got[14] == "Social policy\nPrices"
 
 
+def test_articles_that_recur_go_and_the_story_stays_whole(spark):
+    site = ("<main><article><h2>Read also</h2><p>The teaser</p></article><article><h1>Story {0}</h1><p>Told by all</p>"
+            "<p>What only page {0} tells, at some length</p></article></main>")
+    got = _texts(spark, [(k, f"http://h/{k}", site.format(k)) for k in range(5)])
+    assert got == {k: f"Story {k}\nTold by all\nWhat only page {k} tells, at some length" for k in range(5)}
+    same = "<div>Only page {0} has this long line beside its article</div><article>Closed today</article>"
+    assert set(_texts(spark, [(k, f"http://h/{k}", same.format(k)) for k in range(5)]).values()) == {"Closed today"}
+
+
 def test_articles_are_found_without_their_marks(spark):
     pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet"))
     rows = [(r.page_id, r.url, r.html or "") for r in pages.collect()]
