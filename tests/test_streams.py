@@ -143,6 +143,16 @@ def test_archive_hours_and_restart(spark, tmp_path):
     assert back.filter(F.col("html").isNull()).count() == 1
 
 
+def test_archive_has_one_file_for_each_topic_and_hour(spark, small, tmp_path):
+    captures = read_table(spark, small, "page_captures")
+    for _ in range(6):
+        captures.coalesce(1).write.mode("append").parquet(str(tmp_path / "raw"))
+    pages.archive_raw_pages(spark.readStream.schema(captures.schema).parquet(str(tmp_path / "raw")), f"{tmp_path}/arch", f"{tmp_path}/ck")
+    back = pages.read_archive(spark, f"{tmp_path}/arch")
+    assert back.count() == 6 * captures.count()
+    assert len(back.inputFiles()) == back.select(*pages.ARCHIVE_PARTITIONS).distinct().count()
+
+
 def test_ingest_offers_and_raw_modes_restart_cleanly(spark, small, tmp_path):
     out = str(tmp_path)
     for _ in range(2):
