@@ -4,7 +4,8 @@ A repeated passage often lies inside a longer line, or spans several. So paragra
 words themselves decide, wherever lines end: a passage is cut in the same way in every text that holds it.
 Each paragraph's word shingles give MinHash bands; their number is tuned so that similar
 paragraphs almost surely share one. Paragraphs that share bands form loose groups, and inside a
-group the exact Jaccard similarity of the full sets decides, however large the group is.
+group the exact Jaccard similarity of the full sets decides. A large group, which common phrases hold together, is
+first split by the rare shingles that similar paragraphs must share.
 Components of links are clusters, of which the first paragraph stays.
 """
 
@@ -24,7 +25,7 @@ from ..session import run_dir, stored
 from .batches import binary_pieces, prepare, slices, texts_of
 from .components import connected_components
 from .hashing import min_hashes, mix, word_hashes
-from .near_duplicates import MIN_PERCENT, SHINGLE_WORDS, band_keys, likely_members, linked_sets, shared_buckets
+from .near_duplicates import BLOCK, MIN_PERCENT, SHINGLE_WORDS, band_keys, likely_members, linked_sets, shared_buckets
 
 #: A cut is the least hash among so many words before and after it: paragraphs have 13 words or more, 25 on average.
 REACH = 12
@@ -87,6 +88,37 @@ def paragraph_shingles(texts: list[str], words: int) -> tuple[np.ndarray, ...]:
     return text, number, first, sizes, names, joined
 
 
+def rare_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """Groups (component, id, items) of ``sets``, so that similar sets of a component share at least one.
+
+    Two sets that share ``percent`` per cent miss few items of each other. So they have one in common among their
+    rarest items, if each gives one more than it may miss. Every such item is a group.
+    """
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "items"):
+            items = [np.frombuffer(x, np.int64) for x in batch.column("items").to_pylist()]
+            owner = pa.array(np.repeat(np.arange(len(items)), [len(x) for x in items]))
+            yield pa.RecordBatch.from_arrays([*[batch.column(c).take(owner) for c in ("component", "id")], pa.array(np.concatenate(items))],
+                                             ["component", "id", "item"])
+
+    spelt = stored(sets.mapInArrow(spell, "component long, id long, item long"), "spelt")
+    counts = spelt.groupBy("component", "item").agg(F.count("*").alias("n"))
+    ordered = F.array_sort(F.collect_list(F.struct("n", "item")))
+    given = F.size("all") - F.floor((F.size("all") * percent + 99) / 100).cast("int") + 1
+    rare = (spelt.join(counts, ["component", "item"]).groupBy("component", "id").agg(ordered.alias("all"))
+            .select("component", "id", F.explode(F.slice("all", F.lit(1), given)).alias("rare")).filter("rare.n > 1"))
+    return rare.select(F.xxhash64("component", "rare.item").alias("component"), "id").join(sets.select("id", "items"), "id").select(
+        "component", "id", "items")
+
+
+def in_lots(sets: DataFrame) -> DataFrame:
+    """The groups of ``sets`` (component, id, items) as clusters; many tiny ones make one, which can only find more true links."""
+    sizes = sets.groupBy("component").agg(F.count("*").alias("size"))
+    lot = F.pmod(F.xxhash64("component"), F.lit(1 + sets.count() // LOT))
+    cluster = F.when(F.col("size") <= SMALL, lot).otherwise(F.col("component"))
+    return stored(sets.join(sizes, "component").select(cluster.alias("cluster"), "id", "items").dropDuplicates(["cluster", "id"]), "lots")
+
+
 def duplicate_paragraphs(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """Every paragraph that has a near duplicate, with the place of the copy that stays.
 
@@ -146,11 +178,10 @@ def duplicate_paragraphs(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
     groups = connected_components(buckets.join(least, "key").select(F.col("id").alias("a"), "b"))
     sets = likely_members(texts.mapInArrow(full_sets, "doc_id long, items binary"), groups).dropDuplicates(["doc_id"])
     sets = stored(sets.join(groups, F.col("doc_id") == F.col("node")).select("component", F.col("doc_id").alias("id"), "items"), "sets")
-    # most groups are tiny; comparing many of them at once can only find more true links
-    sizes = sets.groupBy("component").agg(F.count("*").alias("size"))
-    lot = F.pmod(F.xxhash64("component"), F.lit(1 + sets.count() // LOT))
-    cluster = F.when(F.col("size") <= SMALL, lot).otherwise(F.col("component"))
-    parts = connected_components(linked_sets(stored(sets.join(sizes, "component").select(cluster.alias("cluster"), "id", "items"), "lots"), percent))
+    large = stored(sets.groupBy("component").agg(F.count("*").alias("size")).filter(F.col("size") > BLOCK).select("component"), "large")
+    split = stored(rare_groups(sets.join(large, "component", "left_semi"), percent), "split")
+    links = linked_sets(in_lots(sets.join(large, "component", "left_anti")), percent)
+    parts = connected_components(links.union(linked_sets(in_lots(split), percent)))
     repeated = known.groupBy("whole").agg(F.count("*").alias("n")).filter("n > 1").join(
         parts, F.col("whole") == F.col("node"), "left_anti").select("whole", F.col("whole").alias("cluster"))
     parts = stored(parts.select(F.col("node").alias("whole"), F.col("component").alias("cluster")).union(repeated), "clusters")
