@@ -28,6 +28,8 @@ BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # the fast encoder takes quadratic time for parts as long as these
 _LONG_PART, _LONG_BLANK = 2000, re.compile(r"\s{2000}")
+#: Bytes of text that are aligned at once; the arrays made of them take many times as much memory.
+SLICE = 2 << 20
 _SLICES = ("slice long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
            "digests array<string>, links binary, pairs binary, counts binary")
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
@@ -135,8 +137,9 @@ def shared_ends(a: np.ndarray, b: np.ndarray, lows: np.ndarray, highs: np.ndarra
         found = cut >= 0
         shared[cut[found]] = True
         # between the middle and the cut there is none, nor to the right of a middle whose cut lies to the left
-        lows, highs = (np.concatenate([lows[found], cut[right] + 1]),
-                       np.concatenate([np.where(right, middle, cut)[found], highs[right]]))
+        both = np.stack([found, right], axis=1)
+        lows, highs = (np.stack([lows, cut + 1], axis=1)[both],
+                       np.stack([np.where(right, middle, cut), highs], axis=1)[both])
     return shared
 
 
@@ -161,9 +164,12 @@ def align(texts: list[str], first: ByteTokenizer, second: PieceTokenizer) -> dic
     a_group, b_group = np.cumsum(a_cut) - a_cut, np.searchsorted(cuts, b_ends)
     b_cut = np.diff(b_group, append=len(cuts)) > 0
     # every stretch between neighbouring ends of either list is the overlap of one pair
-    ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
-    ends = ends[np.diff(ends, prepend=-1) > 0]
-    pairs = a[np.searchsorted(a_ends, ends)] * len(second.table.sizes) + b[np.searchsorted(b_ends, ends)]
+    marks = np.zeros(a_ends[-1] + 1 if len(a) else 0, np.uint8)
+    marks[a_ends] = 1
+    marks[b_ends] |= 2
+    ends = np.flatnonzero(marks)
+    of_a, of_b = marks[ends] & 1, marks[ends] >> 1
+    pairs = a[np.cumsum(of_a, dtype=np.int64) - of_a] * len(second.table.sizes) + b[np.cumsum(of_b, dtype=np.int64) - of_b]
 
     def per_text(numbers: np.ndarray) -> np.ndarray:
         out = np.zeros(len(texts), np.int64)
@@ -208,7 +214,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str | None = None, piece_token
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = _load(ByteTokenizer, paths[0]), _load(PieceTokenizer, paths[1])
         number = TaskContext.get().partitionId() << 40
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             found = align(texts_of(batch, "text"), first, second)
             pairs, links, counts = np.unique(found.pop("pairs"), return_inverse=True, return_counts=True)
             row = {"slice": number, "doc_ids": batch.column("doc_id").to_pylist(), **{k: v.tolist() for k, v in found.items()},
@@ -235,7 +241,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str | None = None, piece_token
         return pa.table({"doc_id": pa.array(part["doc_ids"], pa.int64()), **{c: pa.array(part[c], pa.int64()) for c in ("n_a", "n_b", "n_groups", "n_links")},
                          "n_best": np.diff(best), "count_sum": np.diff(count), "groups_sha256": pa.array(part["digests"], pa.string())})
 
-    parts = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, _SLICES), "slices")
+    parts = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, _SLICES), "slices", group_rows=8)
     pairs = parts.select("slice", "pairs", "counts").mapInArrow(spread, "slice long, pair long, n long")
     partner = (F.col("pair") % n_pieces).alias("second")
     counts = stored(pairs.groupBy("pair").agg(F.sum("n").alias("count")).select("pair", "count", partner), "pairs")
