@@ -34,6 +34,8 @@ from .token_files import make_folder, shared_file
 
 DEPTH, GRAM, STEP = 200, 64, 16
 SHARD_BYTES = 24 << 20
+#: Texts examined at once. A pass holds some fifty bytes for each byte of text.
+PART_BYTES = 512 << 10
 _REPEATED = "shard long, bucket long, same binary, mixed binary"
 _PLACE_BITS = np.uint64(28)
 
@@ -113,7 +115,7 @@ def removed_bytes(repeated: np.ndarray, n: int, depth: int = DEPTH) -> np.ndarra
 
 def _read_shard(path: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     with shared_file(path, "r") as stream:
-        for batch in pa.ipc.open_stream(stream):
+        for batch in slices(pa.ipc.open_stream(stream), "row.text", PART_BYTES):
             parts = [t.encode("utf-8", "surrogatepass") for t in texts_of(batch, "row.text")]
             yield batch, np.frombuffer(b"".join(parts), np.uint8), np.array([len(p) for p in parts], np.int64)
 
