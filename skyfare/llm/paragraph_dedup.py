@@ -35,6 +35,8 @@ RECALL = 0.99
 BAND_ROWS = 3
 #: Groups of at most so many paragraphs are compared together with others, in lots of about ``LOT``.
 SMALL, LOT = 32, 256
+#: Bits of a place in the table that counts the shingles of large groups: 4 MB, whatever the size of the corpus.
+COUNT_BITS = 20
 _PARAGRAPHS = "id long, doc_id long, paragraph int, first_word int, n_words int, whole long, bands array<long>"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -92,23 +94,40 @@ def rare_groups(sets: DataFrame, percent: int) -> DataFrame:
     """Groups (component, id, items) of ``sets``, so that similar sets of a component share at least one.
 
     Two sets that share ``percent`` per cent miss few items of each other. So they have one in common among their
-    rarest items, if each gives one more than it may miss. Every such item is a group.
+    rarest items, if each gives one more than it may miss. Every such item is a group. Any order that all
+    sets keep finds the same links, so items are ordered by a table of fixed size, in which several may share a count.
     """
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shift = np.uint64(64 - COUNT_BITS)
+
+    def keys_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """One key for each item of a component, and the number of items of each set."""
+        items = [np.frombuffer(x, np.uint64) for x in batch.column("items").to_pylist()]
+        sizes = np.array([len(x) for x in items], np.int64)
+        return mix(np.concatenate(items) + np.repeat(mix(batch.column("component").to_numpy().view(np.uint64)), sizes)), sizes
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "items"):
+            slot, n = np.unique(keys_of(batch)[0] >> shift, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array(n)], ["slot", "n"])
+
+    several = sets.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).filter("n > 1").toArrow()
+    seen = np.ones(1 << COUNT_BITS, np.int32)
+    seen[several.column("slot").to_numpy()] = np.minimum(several.column("n").to_numpy(), np.iinfo(np.int32).max)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "items"):
-            items = [np.frombuffer(x, np.int64) for x in batch.column("items").to_pylist()]
-            owner = pa.array(np.repeat(np.arange(len(items)), [len(x) for x in items]))
-            yield pa.RecordBatch.from_arrays([*[batch.column(c).take(owner) for c in ("component", "id")], pa.array(np.concatenate(items))],
-                                             ["component", "id", "item"])
-
-    spelt = stored(sets.mapInArrow(spell, "component long, id long, item long"), "spelt")
-    counts = spelt.groupBy("component", "item").agg(F.count("*").alias("n"))
-    ordered = F.array_sort(F.collect_list(F.struct("n", "item")))
-    given = F.size("all") - F.floor((F.size("all") * percent + 99) / 100).cast("int") + 1
-    rare = (spelt.join(counts, ["component", "item"]).groupBy("component", "id").agg(ordered.alias("all"))
-            .select("component", "id", F.explode(F.slice("all", F.lit(1), given)).alias("rare")).filter("rare.n > 1"))
-    return rare.select(F.xxhash64("component", "rare.item").alias("component"), "id").join(sets.select("id", "items"), "id").select(
-        "component", "id", "items")
+            keys, sizes = keys_of(batch)
+            owner, n = np.repeat(np.arange(len(sizes)), sizes), seen[keys >> shift]
+            order = np.lexsort((keys, n, owner))
+            place = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            given = sizes - (sizes * percent + 99) // 100 + 1
+            rare = order[(place < given[owner]) & (n[order] > 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[rare].view(np.int64)), batch.column("id").take(pa.array(owner[rare]))],
+                                             ["component", "id"])
+
+    rare = stored(sets.mapInArrow(pick, "component long, id long"), "rare")
+    shared = rare.groupBy("component").agg(F.count("*").alias("n")).filter("n > 1")
+    return rare.join(shared, "component", "left_semi").join(sets.select("id", "items"), "id").select("component", "id", "items")
 
 
 def in_lots(sets: DataFrame) -> DataFrame:
