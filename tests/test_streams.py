@@ -315,6 +315,23 @@ def test_message_rules_at_their_edges(spark, tmp_path):
         assert bus.late_offer_messages(_message(spark, [good], at=at)).count() == late
 
 
+def test_landing_keeps_text_of_quarantined_messages_only(spark, tmp_path, monkeypatch):
+    good = json.dumps({n: "x" for n in landing.OFFER_FIELDS}).encode()
+    messages = _message(spark, [good, good, b"[1]", b"{}", None])
+    messages = messages.union(messages.limit(1).withColumn("topic", F.lit("no route")))
+    frame, kept = type(messages), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self: kept.append(self) or persist(self))
+    landing.land_batch(messages, 0, f"{tmp_path}/t", f"{tmp_path}/q")
+    assert not {"key", "value"} & set(kept[0].columns)
+    assert kept[0].filter("reason is null and raw_value is not null").count() == 0
+    assert sorted(tuple(r) for r in landing.read_landed(spark, f"{tmp_path}/t").select("origin", "destination", "price").collect()) == [
+        ("", "", "x"), ("AAA", "BBB", "x"), ("AAA", "BBB", "x")]
+    assert [tuple(r) for r in landing.read_quarantine(spark, f"{tmp_path}/q").orderBy("offset").collect()] == [
+        ("live-AAA-BBB-json", 0, 2, "bad_json", "[1]"), ("live-AAA-BBB-json", 0, 3, "missing_field", "{}"),
+        ("live-AAA-BBB-json", 0, 4, "null_value", None)]
+
+
 def _offer_message(k: int, key: str, value: dict, arrived: str):
     """A made-up offer message of route A-B."""
     return ("live-A-B-json", 0, k, dt.datetime.fromisoformat(f"{arrived}+00:00"), json.dumps({"key": key}).encode(), json.dumps(value).encode())
