@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import shutil
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyfare.operators import advice, history, model
+from skyfare.session import session_setting
 from skyfare.sources import bus, schemas
 from skyfare.sources.tables import read_table, stream_table
 from skyfare.streaming import aggregates, landing, pages, sinks
@@ -173,7 +175,6 @@ def test_ingest_offers_and_raw_modes_restart_cleanly(spark, small, tmp_path):
 
 
 def test_catalog_table_sees_partitions_after_each_landing(spark, small, tmp_path):
-    import uuid
     out = str(tmp_path)
     name = f"offers_{uuid.uuid4().hex[:8]}"
     landing.create_offer_table(spark, name, f"{out}/t")
@@ -332,6 +333,32 @@ def test_landing_keeps_text_of_quarantined_messages_only(spark, tmp_path, monkey
         ("live-AAA-BBB-json", 0, 4, "null_value", None)]
 
 
+def _stage_tasks(spark, read):
+    """How many tasks the stages of each job have that ``read`` starts."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted by a test")
+    read()
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    return [[tracker.getStageInfo(s).numTasks for s in tracker.getJobInfo(job).stageIds] for job in tracker.getJobIdsForGroup(group)]
+
+
+def test_landed_table_is_listed_in_one_job(spark, tmp_path):
+    fields = {n: "x" for n in landing.OFFER_FIELDS}
+    messages = _message(spark, [json.dumps(fields | {"flight_date": day}).encode() for day in ("", "2/3", "2026-02-01", "x")])
+    topics = ["live-AAA-BBB-json", "live-AAA-B {%}-json", "live-A[*]-BBB-json", "no route"]
+    table = messages.drop("topic").crossJoin(spark.createDataFrame([(t,) for t in topics], "topic string"))
+    landing.land_batch(table.limit(0), 0, f"{tmp_path}/t", f"{tmp_path}/q")
+    assert landing.read_landed(spark, f"{tmp_path}/t").count() == 0
+    landing.land_batch(table, 1, f"{tmp_path}/t", f"{tmp_path}/q")
+    with session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "3"):
+        jobs = _stage_tasks(spark, lambda: landing.read_landed(spark, f"{tmp_path}/t"))
+        landed = landing.read_landed(spark, f"{tmp_path}/t")
+    assert len(jobs) == 1
+    want = bus.landable_offers(table).fillna("", ["origin", "destination"])
+    assert landed.count() == 16 and landed.exceptAll(want).count() == 0
+
+
 def _offer_message(k: int, key: str, value: dict, arrived: str):
     """A made-up offer message of route A-B."""
     return ("live-A-B-json", 0, k, dt.datetime.fromisoformat(f"{arrived}+00:00"), json.dumps({"key": key}).encode(), json.dumps(value).encode())
