register_offer_table: list many partitions of the offer table in a task

Symptom: The query on the offer table spent 8 of its 28 seconds on listing folders before it read a row.
Evidence: Spark starts a task for each partition of a catalog table to list its files: 5,897 of the 7,409 tasks of register_offer_table for 444,717 messages, with next to no work in each.
Fix: Run the query with four listing tasks for each core and store its result, one row for each partition, as the setting must hold while the query is planned and run.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1067 -> 780 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 7.65 -> 0.72 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 2746 -> 2386 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 45.88 -> 4.23 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 894 -> 552 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 7.65 -> 0.72 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyfare.functions.offers import OFFER_FIELDS, ROUTE, parse_date
 from skyfare.operators import advice, history, model, publish
-from skyfare.session import run_dir, spread_partitioned_write, stored
+from skyfare.session import few_listing_tasks, run_dir, spread_partitioned_write, stored
 from skyfare.sources import schemas
 from skyfare.sources.bus import landable_offers
 from skyfare.sources.tables import read_table, stream_table
@@ -47,8 +47,10 @@ def register_offer_table(spark: SparkSession, folder: str) -> DataFrame:
     landing.create_offer_table(spark, name, f"{out}/offers")
     landing.land_offers(stream_table(spark, folder, MESSAGES, landing.FILES_PER_BATCH), f"{out}/offers",
                         f"{out}/quarantine", f"{out}/checkpoint", after=landing.refresh_offer_table(spark, name))
-    return (spark.table(name).groupBy(*ROUTE, "flight_date").agg(F.count(F.lit(1)).alias("offers"))
-            .select(*ROUTE, parse_date("flight_date").alias("flight_date"), "offers"))
+    offers = (spark.table(name).groupBy(*ROUTE, "flight_date").agg(F.count(F.lit(1)).alias("offers"))
+              .select(*ROUTE, parse_date("flight_date").alias("flight_date"), "offers"))
+    with few_listing_tasks(spark):
+        return stored(offers, "offer_counts")
 
 
 def _published(spark: SparkSession, topic: str) -> DataFrame:

@@ -84,6 +84,12 @@ def spread_partitioned_write(spark: SparkSession):
     return session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", MIN_WRITE_PARTITION)
 
 
+def few_listing_tasks(spark: SparkSession):
+    """Let each task list many partitions of a catalog table inside the block; Spark starts one for each partition."""
+    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                           str(4 * spark.sparkContext.defaultParallelism))
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

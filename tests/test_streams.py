@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyfare.operators import advice, history, model
+from skyfare.plans import streams
 from skyfare.session import session_setting
 from skyfare.sources import bus, schemas
 from skyfare.sources.tables import read_table, stream_table
@@ -359,6 +360,12 @@ def test_landed_table_is_listed_in_one_job(spark, tmp_path):
     assert landed.count() == 16 and landed.exceptAll(want).count() == 0
 
 
+def test_offer_table_lists_many_partitions_in_a_task(spark, medium):
+    found = []
+    jobs = _stage_tasks(spark, lambda: found.extend(streams.register_offer_table(spark, medium).collect()))
+    assert max(n for stages in jobs for n in stages) <= 4 * spark.sparkContext.defaultParallelism < len(found)
+
+
 def _offer_message(k: int, key: str, value: dict, arrived: str):
     """A made-up offer message of route A-B."""
     return ("live-A-B-json", 0, k, dt.datetime.fromisoformat(f"{arrived}+00:00"), json.dumps({"key": key}).encode(), json.dumps(value).encode())
